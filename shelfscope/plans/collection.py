@@ -53,7 +53,7 @@ def field_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) over crawl_items.
 
-_LINK_KEY = """CASE WHEN link IS NULL THEN NULL ELSE
+LINK_KEY_SQL = """CASE WHEN link IS NULL THEN NULL ELSE
   lower(regexp_extract(regexp_extract(link, '^[^?#]*', 0), '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*', 0)) ||
   substr(regexp_extract(link, '^[^?#]*', 0),
          length(regexp_extract(regexp_extract(link, '^[^?#]*', 0), '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*', 0)) + 1)
@@ -61,7 +61,7 @@ _LINK_KEY = """CASE WHEN link IS NULL THEN NULL ELSE
 
 LINK_DEDUP_SQL = f"""
 WITH k AS (
-  SELECT CASE WHEN link IS NOT NULL THEN 'link:' || ({_LINK_KEY})
+  SELECT CASE WHEN link IS NOT NULL THEN 'link:' || ({LINK_KEY_SQL})
               ELSE 'content:' || md5(to_json([name, release_date, final_price_number_discount::VARCHAR,
                    final_price_number_original::VARCHAR, review_summary, developer, publisher, game_tag,
                    description, minimum_ram, minimum_rom, minimum_cpu])) END AS item_key,
@@ -82,7 +82,7 @@ GROUP BY crawled_at, link, name, release_date, final_price_number_discount,
 """
 
 CATALOG_STATE_SQL = f"""
-WITH r AS (SELECT ({_LINK_KEY}) AS link, doc_id, crawled_at, name, final_price_number_discount,
+WITH r AS (SELECT ({LINK_KEY_SQL}) AS link, doc_id, crawled_at, name, final_price_number_discount,
                   final_price_number_original, review_summary, publisher
            FROM crawl_items WHERE link IS NOT NULL),
 w AS (SELECT *, row_number() OVER (PARTITION BY link ORDER BY crawled_at DESC, doc_id DESC) AS i,
@@ -95,7 +95,7 @@ FROM w WHERE i = 1
 """
 
 TOP_PUBLISHERS_SQL = f"""
-WITH p AS (SELECT publisher, count(*) AS documents, count(DISTINCT ({_LINK_KEY})) AS distinct_links
+WITH p AS (SELECT publisher, count(*) AS documents, count(DISTINCT ({LINK_KEY_SQL})) AS distinct_links
            FROM crawl_items WHERE publisher IS NOT NULL GROUP BY publisher),
 r AS (SELECT CAST(row_number() OVER (ORDER BY documents DESC, publisher ASC) AS INTEGER) AS rank, *
       FROM p)
@@ -103,7 +103,7 @@ SELECT rank, publisher, documents, distinct_links FROM r WHERE rank <= 10
 """
 
 PRICE_CHANGES_SQL = f"""
-WITH r AS (SELECT ({_LINK_KEY}) AS link, doc_id, crawled_at, final_price_number_discount AS new_price
+WITH r AS (SELECT ({LINK_KEY_SQL}) AS link, doc_id, crawled_at, final_price_number_discount AS new_price
            FROM crawl_items WHERE link IS NOT NULL),
 w AS (SELECT *, lag(new_price) OVER (PARTITION BY link ORDER BY crawled_at, doc_id) AS previous_price,
              row_number() OVER (PARTITION BY link ORDER BY crawled_at, doc_id) AS i
