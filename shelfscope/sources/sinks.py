@@ -12,10 +12,10 @@ import math
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shelfscope.schemas import CSV_FEED_ORDER, ITEM_FIELDS, ITEM_SCHEMA
+from shelfscope.session import ensure_checkpoint_dir
 
 # CSV options that keep values exactly: no trimming, quotes doubled, NULL as
 # an empty field.
@@ -168,8 +168,11 @@ def sink_documents(items: DataFrame, collection: DocumentCollection, key: str =
     reason = F.when(F.col("_id").isNull(), F.lit("missing_id")) \
         .when(F.col("_stored").isNotNull() | (F.col("_nth") > 1), F.lit("duplicate_id")) \
         .when(F.col("_size") > collection.max_document_bytes, F.lit("too_large"))
+    # The decision reads the collection that is about to be written, so it is
+    # materialized first: a cached plan would be recomputed after the write.
+    ensure_checkpoint_dir(spark)
     decided = staged.withColumn("reason", reason).drop("_size", "_nth", "_stored") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint(eager=True)
     written = decided.filter(F.col("reason").isNull()).drop("reason")
     collection.write(written)
     refused = decided.filter(F.col("reason").isNotNull())
