@@ -12,7 +12,7 @@ import math
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfscope.schemas import CSV_FEED_ORDER, ITEM_FIELDS, ITEM_SCHEMA
 from shelfscope.session import ensure_checkpoint_dir
@@ -155,10 +155,15 @@ def sink_documents(items: DataFrame, collection: DocumentCollection, key: str =
     oversized document. The rest are written in one append.
     """
     spark = items.sparkSession
-    docs = items.select(F.col(key).alias("_id"), *ITEM_FIELDS)
-    size = F.length(F.encode(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), "UTF-8"))
-    first_in_batch = F.row_number().over(Window.partitionBy("_id").orderBy(F.lit(1)))
-    staged = docs.withColumns({"_size": size, "_nth": first_in_batch})
+    docs = items.select(F.col(key).alias("_id"), *ITEM_FIELDS) \
+        .withColumn("_rid", F.monotonically_increasing_id())
+    size = F.length(F.encode(F.to_json(F.struct(*[c for c in docs.columns if c != "_rid"]),
+                                       {"ignoreNullFields": "false"}), "UTF-8"))
+    # The first row of each _id in input order is the one the store would
+    # accept; found with a partial aggregate, so a much repeated id does not
+    # gather its rows in one task.
+    first = docs.groupBy("_id").agg(F.min("_rid").alias("_first"))
+    staged = docs.join(first, "_id", "left").withColumn("_size", size)
     existing = collection.read(spark)
     if existing is not None:
         stored_ids = existing.select(F.col("_id").alias("_stored")).distinct()
@@ -166,12 +171,13 @@ def sink_documents(items: DataFrame, collection: DocumentCollection, key: str =
     else:
         staged = staged.withColumn("_stored", F.lit(None).cast("string"))
     reason = F.when(F.col("_id").isNull(), F.lit("missing_id")) \
-        .when(F.col("_stored").isNotNull() | (F.col("_nth") > 1), F.lit("duplicate_id")) \
+        .when(F.col("_stored").isNotNull() | (F.col("_rid") != F.col("_first")), F.lit("duplicate_id")) \
         .when(F.col("_size") > collection.max_document_bytes, F.lit("too_large"))
     # The decision reads the collection that is about to be written, so it is
     # materialized first: a cached plan would be recomputed after the write.
     ensure_checkpoint_dir(spark)
-    decided = staged.withColumn("reason", reason).drop("_size", "_nth", "_stored") \
+    decided = staged.withColumn("reason", reason) \
+        .drop("_size", "_rid", "_first", "_stored") \
         .checkpoint(eager=True)
     written = decided.filter(F.col("reason").isNull()).drop("reason")
     collection.write(written)
