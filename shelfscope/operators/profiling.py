@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from shelfscope.functions import is_unicode_blank, link_key
+from shelfscope.functions import is_unicode_blank, link_key, utc_day
 from shelfscope.schemas import ITEM_FIELDS, PRICE_FIELDS
 
 
@@ -32,14 +32,32 @@ def top_publishers(items: DataFrame, n: int = 10) -> DataFrame:
 def price_change_history(items: DataFrame) -> DataFrame:
     """Every change of a game's final price between consecutive crawls of
     its link key (ordered by crawl time, ties by doc_id); NULL against a
-    value is a change."""
+    value is a change.
+
+    Consecutive rows are compared within (link, UTC crawl day) windows, so a
+    link crawled very often is spread over its days; the first crawl of a
+    day is compared with the last crawl of the link's previous crawl day,
+    taken from a per-day summary (one row per link and day).
+    """
     rows = items.filter(F.col("link").isNotNull()).select(
         link_key(F.col("link")).alias("link"), "doc_id", "crawled_at",
+        utc_day(F.col("crawled_at")).alias("_day"),
         F.col("final_price_number_discount").alias("new_price"))
-    w = Window.partitionBy("link").orderBy("crawled_at", "doc_id")
-    with_prev = rows.select("*", F.lag("new_price").over(w).alias("previous_price"),
-                            F.row_number().over(w).alias("_i"))
-    return with_prev.filter((F.col("_i") > 1) & ~F.col("previous_price").eqNullSafe(F.col("new_price"))) \
+    in_day = Window.partitionBy("link", "_day").orderBy("crawled_at", "doc_id")
+    staged = rows.select("*", F.lag("new_price").over(in_day).alias("_prev_in_day"),
+                         F.row_number().over(in_day).alias("_i"))
+    last_of_day = rows.groupBy("link", "_day").agg(
+        F.max_by(F.struct(F.col("new_price").alias("p")), F.struct("crawled_at", "doc_id")).alias("_last"))
+    by_day = Window.partitionBy("link").orderBy("_day")
+    carried = last_of_day.select(
+        "link", "_day", F.lag(F.col("_last.p")).over(by_day).alias("_carried"),
+        F.lag("_day").over(by_day).isNotNull().alias("_has_prev_day"))
+    joined = staged.join(carried, ["link", "_day"])
+    previous = F.when(F.col("_i") > 1, F.col("_prev_in_day")).otherwise(F.col("_carried"))
+    has_previous = (F.col("_i") > 1) | F.col("_has_prev_day")
+    return joined.select("link", "doc_id", "crawled_at", previous.alias("previous_price"), "new_price",
+                         has_previous.alias("_has")) \
+        .filter(F.col("_has") & ~F.col("previous_price").eqNullSafe(F.col("new_price"))) \
         .select("link", "doc_id", "crawled_at", "previous_price", "new_price")
 
 
