@@ -86,7 +86,7 @@ def refresh_warehouse_tables(spark: SparkSession, items: DataFrame, root: str,
     ``database``; returns the table names. Other tables are untouched."""
     tables = run_etl(items)
     cleaned = tables.pop("cleaned").persist(StorageLevel.MEMORY_AND_DISK)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/_database'")
     names = {}
     for name, cols in WAREHOUSE_COLUMNS.items():
         full = f"{database}.{name}"
