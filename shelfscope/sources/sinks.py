@@ -96,8 +96,9 @@ def export_json_arrays(items: DataFrame, path: str, items_per_file: int = 100_00
     """Files each holding one JSON array of item objects (nulls kept).
 
     Items are spread over ceil(n / items_per_file) shards by a hash of their
-    content, and each shard becomes one array in one file, so no file or task
-    grows with the whole input. Writes nothing for an empty input.
+    content and position, so even many identical items spread evenly, and
+    each shard becomes one array in one file: no file or task grows with the
+    whole input. Writes nothing for an empty input.
     """
     cols = columns or ITEM_FIELDS
     n = items.count()
@@ -105,7 +106,7 @@ def export_json_arrays(items: DataFrame, path: str, items_per_file: int = 100_00
         return False
     shards = max(1, math.ceil(n / items_per_file))
     obj = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-    shard = F.pmod(F.xxhash64(*cols), F.lit(shards))
+    shard = F.pmod(F.xxhash64(*cols, F.monotonically_increasing_id()), F.lit(shards))
     arrays = (items.select(shard.alias("shard"), obj.alias("o"))
               .repartition(shards, "shard")
               .groupBy("shard").agg(F.concat(F.lit("["), F.array_join(F.collect_list("o"), ","),
