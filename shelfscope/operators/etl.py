@@ -22,14 +22,23 @@ from shelfscope.schemas import WAREHOUSE_COLUMNS
 def clean_items(items: DataFrame, key: str = "doc_id", seed: int = 42,
                 unicode: bool = False, cpu_whole_word: bool = False,
                 date_default: str | None = "01/01/2025", units: bool = False,
-                publisher_ids: str = "row", imputed_flags: bool = False) -> DataFrame:
+                publisher_ids: str = "row", imputed_flags: bool = False,
+                dedup_on=None) -> DataFrame:
     """One wide, cleaned row per surviving item, with ``game_id``.
 
     Options keep the warehouse's rules by default and offer corrections:
     ``unicode`` keeps non-Latin letters, ``cpu_whole_word`` cuts processor
     lines only at the word ``or``, ``units`` converts MB/TB sizes,
-    ``publisher_ids="publisher"`` gives one id per publisher.
+    ``publisher_ids="publisher"`` gives one id per publisher, and
+    ``dedup_on`` (a list of columns) keeps one item per value of those
+    columns, the one with the largest key, since a repeated crawl appends
+    every game again. By default nothing is de-duplicated.
     """
+    if dedup_on:
+        rest = [c for c in items.columns if c not in dedup_on]
+        items = items.groupBy(*dedup_on).agg(
+            F.max_by(F.struct(*rest), F.col(key)).alias("_kept")) \
+            .select(*dedup_on, "_kept.*").select(*items.columns)
     survivors = clean_text_fields(items, unicode=unicode)
     keyed = assign_game_ids(survivors, order_by=key, per=publisher_ids)
     cleaned = with_cpu_tier(keyed, cpu_whole_word)

@@ -11,9 +11,49 @@ TREND_LABELS = {0: "Popular & Cheap", 1: "Premium / Hardcore", 2: "Sale Driven"}
 OTHER_LABEL = "Other"
 
 
-def label_trends(segments: DataFrame, labels=None, cluster: str = "cluster") -> DataFrame:
-    """Add ``trend_label``, a function of the segment number alone."""
+def renumber_by_centers(centers) -> dict:
+    """Segment renumbering that makes the labels describe their segments.
+
+    ``centers`` are (price, discount) points, one per segment number. The
+    segment with the highest price becomes 1 (premium); of the rest, the
+    one with the highest discount becomes 2 (sale driven); of the rest, the
+    one with the lowest price becomes 0 (popular and cheap); any others keep
+    the remaining numbers in their original order. Returns {old: new}.
+    """
+    left = list(range(len(centers)))
+    mapping = {}
+    if not left:
+        return mapping
+    premium = max(left, key=lambda i: (centers[i][0], -i))
+    mapping[premium] = 1
+    left.remove(premium)
+    if left:
+        sale = max(left, key=lambda i: (centers[i][1], -i))
+        mapping[sale] = 2
+        left.remove(sale)
+    if left:
+        cheap = min(left, key=lambda i: (centers[i][0], i))
+        mapping[cheap] = 0
+        left.remove(cheap)
+    free = [n for n in range(len(centers)) if n not in mapping.values()]
+    for old, new in zip(sorted(left), free):
+        mapping[old] = new
+    return mapping
+
+
+def label_trends(segments: DataFrame, labels=None, cluster: str = "cluster",
+                 renumber: dict | None = None) -> DataFrame:
+    """Add ``trend_label``, a function of the segment number alone.
+
+    By default the label follows the segment number as the business has
+    always mapped it, whatever the segment holds. Pass ``renumber`` (see
+    ``renumber_by_centers``) to renumber segments by their centers first.
+    """
     labels = labels or TREND_LABELS
+    if renumber:
+        remap = F.create_map(*[x for k, v in renumber.items() for x in (F.lit(k), F.lit(v))])
+        segments = segments.withColumn(cluster, F.coalesce(F.try_element_at(remap, F.col(cluster)),
+                                                           F.col(cluster)).cast("int"))
     mapping = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
     return segments.withColumn(
         "trend_label", F.coalesce(F.try_element_at(mapping, F.col(cluster)), F.lit(OTHER_LABEL)))

@@ -43,3 +43,13 @@ def test_ids_do_not_depend_on_partitioning(spark, sf001):
     a = {tuple(r) for r in assign_game_ids(items).collect()}
     b = {tuple(r) for r in assign_game_ids(items.repartition(13, F.rand(7))).collect()}
     assert a == b
+
+
+def test_clean_up_can_keep_one_item_per_link(spark, odd):
+    from shelfscope.operators.etl import clean_items
+    from shelfscope.sources.tables import crawl_items
+    items = crawl_items(spark, odd)
+    once = clean_items(items, dedup_on=["link"])
+    kept = once.select("link").collect()
+    assert len(kept) == len({r["link"] for r in kept})
+    assert once.count() <= clean_items(items).count()

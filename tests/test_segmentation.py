@@ -104,3 +104,18 @@ def test_trend_labels_and_reports(spark):
               for r in trends.trend_by_publisher(labelled, companies).collect()}
     assert by_pub[("P", "Popular & Cheap")] == (2, 1)
     assert by_pub[("P", "Premium / Hardcore")] == (1, 2)
+
+
+def test_renumber_by_centers():
+    # (price, discount) centers: 0 cheap, 1 premium, 2 sale, 3 middle.
+    centers = [(5.0, 0.05), (70.0, 0.05), (30.0, 0.80), (35.0, 0.30)]
+    assert trends.renumber_by_centers(centers) == {1: 1, 2: 2, 0: 0, 3: 3}
+    shuffled = [centers[2], centers[0], centers[3], centers[1]]
+    assert trends.renumber_by_centers(shuffled) == {3: 1, 0: 2, 1: 0, 2: 3}
+
+
+def test_labels_after_renumbering(spark):
+    df = spark.createDataFrame([("a", 0), ("b", 3)], "game_id string, cluster int")
+    out = trends.label_trends(df, renumber={3: 1, 0: 2, 1: 0, 2: 3})
+    assert {r["game_id"]: (r["cluster"], r["trend_label"]) for r in out.collect()} == \
+        {"a": (2, "Sale Driven"), "b": (1, "Premium / Hardcore")}
