@@ -32,13 +32,18 @@ def clean_items(items: DataFrame, key: str = "doc_id", seed: int = 42,
     ``publisher_ids="publisher"`` gives one id per publisher, and
     ``dedup_on`` (a list of columns) keeps one item per value of those
     columns, the one with the largest key, since a repeated crawl appends
-    every game again. By default nothing is de-duplicated.
+    every game again; items with a NULL in those columns are all kept. By
+    default nothing is de-duplicated.
     """
     if dedup_on:
         rest = [c for c in items.columns if c not in dedup_on]
-        items = items.groupBy(*dedup_on).agg(
+        complete = F.lit(True)
+        for c in dedup_on:
+            complete = complete & F.col(c).isNotNull()
+        kept = items.filter(complete).groupBy(*dedup_on).agg(
             F.max_by(F.struct(*rest), F.col(key)).alias("_kept")) \
             .select(*dedup_on, "_kept.*").select(*items.columns)
+        items = kept.unionByName(items.filter(~complete))
     survivors = clean_text_fields(items, unicode=unicode)
     keyed = assign_game_ids(survivors, order_by=key, per=publisher_ids)
     cleaned = with_cpu_tier(keyed, cpu_whole_word)

@@ -50,6 +50,8 @@ def test_clean_up_can_keep_one_item_per_link(spark, odd):
     from shelfscope.sources.tables import crawl_items
     items = crawl_items(spark, odd)
     once = clean_items(items, dedup_on=["link"])
-    kept = once.select("link").collect()
-    assert len(kept) == len({r["link"] for r in kept})
+    kept = [r["link"] for r in once.select("link").collect() if r["link"] is not None]
+    assert len(kept) == len(set(kept))
+    survivors_without_link = clean_items(items).filter("link IS NULL").count()
+    assert once.filter("link IS NULL").count() == survivors_without_link
     assert once.count() <= clean_items(items).count()
