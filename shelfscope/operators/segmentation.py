@@ -116,11 +116,15 @@ def fit_segments(df: DataFrame, columns, k: int = 4, seed: int = 42, max_iter: i
     convention on top.
     """
     z_cols = [f"_z_{c}" for c in columns]
-    scaled, scaling = standardize(df, columns, z_cols)
+    # The input is read once for the statistics and once to lay it out.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    scaled, scaling = standardize(source, columns, z_cols)
     laid = stable_layout(scaled, scaling.count, rows_per_partition)
     vec = VectorAssembler(inputCols=z_cols, outputCol="_features", handleInvalid="skip").transform(laid)
     # k-means passes over the training frame once per iteration.
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    vec.count()
+    source.unpersist()
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
                    predictionCol=out, initMode="k-means||", initSteps=2).fit(vec)
     assigned = model.transform(vec).drop("_features", *z_cols) \

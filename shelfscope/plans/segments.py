@@ -104,24 +104,30 @@ def label_trends(spark: SparkSession, folder: str, target: str | None = None) ->
     return spark.read.parquet(path)
 
 
+def _trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled segments for the trend reports: the stored assignments,
+    labelled on the fly."""
+    return trend_ops.label_trends(segment_catalog(spark, folder))
+
+
 def games_per_trend(spark: SparkSession, folder: str) -> DataFrame:
     """KPI: games per trend label."""
-    return trend_ops.games_per_trend(label_trends(spark, folder))
+    return trend_ops.games_per_trend(_trends(spark, folder))
 
 
 def trend_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Games per genre and trend with the trend's share of the genre."""
-    return trend_ops.trend_by_genre(label_trends(spark, folder))
+    return trend_ops.trend_by_genre(_trends(spark, folder))
 
 
 def trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Games per release year and trend, with share and yearly change."""
-    return trend_ops.trend_by_year(label_trends(spark, folder), warehouse(spark, folder)["games"])
+    return trend_ops.trend_by_year(_trends(spark, folder), warehouse(spark, folder)["games"])
 
 
 def trend_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
     """Games per publisher and trend, with share and rank."""
-    return trend_ops.trend_by_publisher(label_trends(spark, folder),
+    return trend_ops.trend_by_publisher(_trends(spark, folder),
                                         warehouse(spark, folder)["game_companies"])
 
 
@@ -130,7 +136,7 @@ def cluster_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     t = warehouse(spark, folder)
     view = view_ops.clustering_view(view_ops.games_full(
         t["games"], t["game_companies"], t["game_details"], t["system_requirements"]))
-    clusters = trend_ops.game_clusters(label_trends(spark, folder))
+    clusters = trend_ops.game_clusters(_trends(spark, folder))
     dash = trend_ops.cluster_dashboard(clusters, view)
     dash.createOrReplaceTempView("vw_game_clusters_dashboard")
     return spark.table("vw_game_clusters_dashboard")
