@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfscope.operators import segmentation as seg_ops, trends as trend_ops, views as view_ops
 from shelfscope.session import run_dir
+from shelfscope.sources.sinks import publish_table
 from shelfscope.sources.tables import warehouse
 
 # Fixed segment centers in original units: (original price, discount ratio).
@@ -40,14 +41,14 @@ def _fit(spark: SparkSession, folder: str, k: int = 4, seed: int = 42):
 
 
 def segment_catalog(spark: SparkSession, folder: str, target: str | None = None,
-                    k: int = 4, seed: int = 42) -> DataFrame:
-    """Fit four segments on price and discount, store each game's segment in
-    the ``ml_game_clusters`` table and report centers and sizes."""
+                    k: int = 4, seed: int = 42, table: str = "ml_game_clusters") -> DataFrame:
+    """Fit four segments on price and discount, replace the ``table`` of
+    each game's segment and report centers and sizes."""
     seg = _fit(spark, folder, k, seed)
-    path = target or run_dir(spark, "ml_game_clusters")
-    seg.assignments.select(*SEGMENT_COLUMNS).write.mode("errorifexists").parquet(path)
+    publish_table(seg.assignments.select(*SEGMENT_COLUMNS), table,
+                  target or run_dir(spark, "segments"))
     seg.release()
-    stored = spark.read.parquet(path)
+    stored = spark.table(table)
     seg.assignments = stored
     seg_ops.report_segments(seg)
     return stored
@@ -95,13 +96,13 @@ def price_review_segments(spark: SparkSession, folder: str, k: int = 4, seed: in
     return spark.read.parquet(path)
 
 
-def label_trends(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def label_trends(spark: SparkSession, folder: str, target: str | None = None,
+                 table: str = "game_trends") -> DataFrame:
     """Segment assignments with their business trend label, stored as the
-    ``game_trends`` table."""
+    ``table`` of game trends (replacing an earlier one)."""
     labelled = trend_ops.label_trends(segment_catalog(spark, folder))
-    path = target or run_dir(spark, "game_trends")
-    labelled.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    publish_table(labelled, table, target or run_dir(spark, "trends"))
+    return spark.table(table)
 
 
 def _trends(spark: SparkSession, folder: str) -> DataFrame:

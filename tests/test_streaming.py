@@ -90,3 +90,31 @@ def test_page_stream_equals_batch(spark, sf001, scratch):
         f"{scratch}/out")
     want = extraction.extract_catalog(store_pages(spark, sf001))
     assert rows(got) == rows(want)
+
+
+def test_csv_record_split_across_batches(spark, scratch):
+    # Feed lines made up for the test; the second record's quoted
+    # description spans three lines that arrive in three different batches.
+    lines = [
+        ("f.csv", 1, 'A,,1,2,R,D,P,plain,T,RAM,ROM,CPU'),
+        ("f.csv", 2, 'B,,1,2,R,D,P,"first'),
+        ("f.csv", 3, 'second'),
+        ("f.csv", 4, 'third",T,RAM,ROM,CPU'),
+        ("f.csv", 5, 'C,,1,2,R,D,P,"never closed'),
+        ("g.jl", 1, '{"name": "J"}'),
+    ]
+    src = f"{scratch}/src"
+    schema = "line_id long, file string, line_no long, line string"
+    for i, batch in enumerate([lines[:2], lines[2:3], lines[3:]]):
+        rows = [(j, f, n, t) for j, (f, n, t) in enumerate(batch)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/part{i}")
+        name = [x for x in os.listdir(f"{src}/part{i}") if x.endswith(".parquet")][0]
+        os.link(f"{src}/part{i}/{name}", f"{src}/item_feed_{i:03d}.parquet")
+    out = feeds.feed_ingest_stream(
+        spark, table_stream(spark, src, "item_feed", spark.createDataFrame([], schema).schema,
+                            files_per_batch=1), f"{scratch}/out")
+    got = {(r["file"], r["line_no"]): r for r in out.collect()}
+    assert set(got) == {("f.csv", 1), ("f.csv", 2), ("g.jl", 1)}
+    assert got[("f.csv", 2)]["description"] == "first\nsecond\nthird"
+    rejected = feeds.feed_rows(spark, f"{scratch}/out").filter("reason IS NOT NULL").collect()
+    assert [(r["file"], r["line_no"], r["reason"]) for r in rejected] == [("f.csv", 5, "unclosed_quote")]
