@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from shelfscope.functions import is_unicode_blank, link_key, utc_day
+from shelfscope.functions import (
+    is_unicode_blank, link_key, normalize_review, review_score, utc_day,
+)
 from shelfscope.schemas import ITEM_FIELDS, PRICE_FIELDS
 
 
@@ -29,10 +31,10 @@ def top_publishers(items: DataFrame, n: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "publisher", "documents", "distinct_links")
 
 
-def price_change_history(items: DataFrame) -> DataFrame:
-    """Every change of a game's final price between consecutive crawls of
-    its link key (ordered by crawl time, ties by doc_id); NULL against a
-    value is a change.
+def field_change_history(items: DataFrame, field: str, previous: str, new: str) -> DataFrame:
+    """Every change of ``field`` between consecutive crawls of a game's link
+    key (ordered by crawl time, ties by doc_id); NULL against a value is a
+    change, NULL against NULL is not.
 
     Consecutive rows are compared within (link, UTC crawl day) windows, so a
     link crawled very often is spread over its days; the first crawl of a
@@ -41,24 +43,38 @@ def price_change_history(items: DataFrame) -> DataFrame:
     """
     rows = items.filter(F.col("link").isNotNull()).select(
         link_key(F.col("link")).alias("link"), "doc_id", "crawled_at",
-        utc_day(F.col("crawled_at")).alias("_day"),
-        F.col("final_price_number_discount").alias("new_price"))
+        utc_day(F.col("crawled_at")).alias("_day"), F.col(field).alias(new))
     in_day = Window.partitionBy("link", "_day").orderBy("crawled_at", "doc_id")
-    staged = rows.select("*", F.lag("new_price").over(in_day).alias("_prev_in_day"),
+    staged = rows.select("*", F.lag(new).over(in_day).alias("_prev_in_day"),
                          F.row_number().over(in_day).alias("_i"))
     last_of_day = rows.groupBy("link", "_day").agg(
-        F.max_by(F.struct(F.col("new_price").alias("p")), F.struct("crawled_at", "doc_id")).alias("_last"))
+        F.max_by(F.struct(F.col(new).alias("v")), F.struct("crawled_at", "doc_id")).alias("_last"))
     by_day = Window.partitionBy("link").orderBy("_day")
     carried = last_of_day.select(
-        "link", "_day", F.lag(F.col("_last.p")).over(by_day).alias("_carried"),
+        "link", "_day", F.lag(F.col("_last.v")).over(by_day).alias("_carried"),
         F.lag("_day").over(by_day).isNotNull().alias("_has_prev_day"))
     joined = staged.join(carried, ["link", "_day"])
-    previous = F.when(F.col("_i") > 1, F.col("_prev_in_day")).otherwise(F.col("_carried"))
+    prev = F.when(F.col("_i") > 1, F.col("_prev_in_day")).otherwise(F.col("_carried"))
     has_previous = (F.col("_i") > 1) | F.col("_has_prev_day")
-    return joined.select("link", "doc_id", "crawled_at", previous.alias("previous_price"), "new_price",
+    return joined.select("link", "doc_id", "crawled_at", prev.alias(previous), new,
                          has_previous.alias("_has")) \
-        .filter(F.col("_has") & ~F.col("previous_price").eqNullSafe(F.col("new_price"))) \
-        .select("link", "doc_id", "crawled_at", "previous_price", "new_price")
+        .filter(F.col("_has") & ~F.col(previous).eqNullSafe(F.col(new))) \
+        .select("link", "doc_id", "crawled_at", previous, new)
+
+
+def price_change_history(items: DataFrame) -> DataFrame:
+    """Every change of a game's listed final price between consecutive crawls."""
+    return field_change_history(items, "final_price_number_discount", "previous_price", "new_price")
+
+
+def review_change_history(items: DataFrame) -> DataFrame:
+    """Every change of a game's review summary between consecutive crawls,
+    with the 1-5 score before and after (a popularity trend per game)."""
+    changes = field_change_history(items, "review_summary", "previous_review", "new_review")
+    return changes.withColumns({
+        "previous_score": review_score(normalize_review(F.col("previous_review"))),
+        "new_score": review_score(normalize_review(F.col("new_review"))),
+    })
 
 
 def field_quality_profile(items: DataFrame, fields=None) -> DataFrame:

@@ -46,6 +46,11 @@ def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.price_change_history(crawl_items(spark, folder))
 
 
+def review_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review-summary change between consecutive crawls of a game."""
+    return profiling.review_change_history(crawl_items(spark, folder))
+
+
 def field_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, blank and distinct values per item field."""
     return profiling.field_quality_profile(crawl_items(spark, folder))
@@ -113,6 +118,29 @@ FROM w WHERE i > 1 AND previous_price IS DISTINCT FROM new_price
 """
 
 
+REVIEW_CHANGES_SQL = f"""
+WITH r AS (SELECT ({LINK_KEY_SQL}) AS link, doc_id, crawled_at, review_summary AS new_review
+           FROM crawl_items WHERE link IS NOT NULL),
+w AS (SELECT *, lag(new_review) OVER (PARTITION BY link ORDER BY crawled_at, doc_id) AS previous_review,
+             row_number() OVER (PARTITION BY link ORDER BY crawled_at, doc_id) AS i
+      FROM r),
+c AS (SELECT link, doc_id, crawled_at, previous_review, new_review
+      FROM w WHERE i > 1 AND previous_review IS DISTINCT FROM new_review)
+SELECT *,
+  CAST(CASE WHEN previous_review IS NULL OR contains(previous_review, 'user reviews') OR contains(previous_review, 'Mix') THEN 2
+       WHEN lower(previous_review) LIKE '%overwhelmingly positive%' THEN 5
+       WHEN lower(previous_review) LIKE '%very positive%' THEN 4
+       WHEN lower(previous_review) LIKE '%mostly positive%' THEN 3
+       WHEN lower(previous_review) LIKE '%mixed%' THEN 2 ELSE 1 END AS INTEGER) AS previous_score,
+  CAST(CASE WHEN new_review IS NULL OR contains(new_review, 'user reviews') OR contains(new_review, 'Mix') THEN 2
+       WHEN lower(new_review) LIKE '%overwhelmingly positive%' THEN 5
+       WHEN lower(new_review) LIKE '%very positive%' THEN 4
+       WHEN lower(new_review) LIKE '%mostly positive%' THEN 3
+       WHEN lower(new_review) LIKE '%mixed%' THEN 2 ELSE 1 END AS INTEGER) AS new_score
+FROM c
+"""
+
+
 def _profile_sql(field: str, numeric: bool) -> str:
     blank = "0" if numeric else f"count(*) FILTER (WHERE regexp_full_match({field}, '\\s*'))"
     return (f"SELECT '{field}' AS field, count(*) AS total, count(*) - count({field}) AS nulls, "
