@@ -3,6 +3,8 @@ keyed layout of the analytic rows, the SQL views and the daily refresh."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -86,12 +88,16 @@ def refresh_warehouse_tables(spark: SparkSession, items: DataFrame, root: str,
     ``database``; returns the table names. Other tables are untouched."""
     tables = run_etl(items)
     cleaned = tables.pop("cleaned").persist(StorageLevel.MEMORY_AND_DISK)
+    # Clean once; the four projections are then written as concurrent jobs
+    # that all read the cached rows.
+    cleaned.count()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/_database'")
-    names = {}
-    for name, cols in WAREHOUSE_COLUMNS.items():
-        full = f"{database}.{name}"
-        sinks.publish_table(cleaned.select(*cols), full, root)
-        names[name] = full
+    names = {name: f"{database}.{name}" for name in WAREHOUSE_COLUMNS}
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        done = [pool.submit(sinks.publish_table, cleaned.select(*cols), names[name], root)
+                for name, cols in WAREHOUSE_COLUMNS.items()]
+        for f in done:
+            f.result()
     cleaned.unpersist()
     return names
 
