@@ -42,16 +42,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for job output, from ``spark.checkpoint.dir``.
 
     Jobs that write tables, exports or streaming state put them below this
-    folder unless the caller names a target. Raises when it is not set, since
-    a machine-local fallback would break on a multi-node cluster.
+    folder unless the caller names a target. When the setting is unset, a
+    work folder below the session's warehouse directory (where the cluster
+    keeps its tables) is used and recorded as the checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach, or pass an explicit output folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_shelfscope_work"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
