@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shelfscope.operators import cleaning, segmentation, views as view_ops
 from shelfscope.operators.etl import run_etl
 from shelfscope.plans.cleaning import CLEANED_TEXT_FIELDS_SQL, VALID_ITEMS_SQL
-from shelfscope.plans.views import GAMES_FULL_SQL
+from shelfscope.plans.views import CLUSTERING_VIEW_SQL, GAMES_FULL_SQL, TAG_YEAR_DASHBOARD_SQL
 from shelfscope.schemas import CSV_FEED_ORDER, GAMES_FULL_COLUMNS, ITEM_FIELDS, WAREHOUSE_COLUMNS
 from shelfscope.session import run_dir
 from shelfscope.sources import sinks
@@ -185,3 +185,11 @@ SELECT table_name, c AS rows FROM n,
 """
 
 KEYED_LAYOUT_SQL = GAMES_FULL_SQL
+
+REGISTERED_VIEW_COUNTS_SQL = f"""
+SELECT 'vw_games_full' AS view_name, (SELECT count(*) FROM ({GAMES_FULL_SQL}) f) AS rows
+UNION ALL
+SELECT 'vw_game_clustering', (SELECT count(*) FROM ({CLUSTERING_VIEW_SQL}) c)
+UNION ALL
+SELECT 'vw_game_dashboard', (SELECT count(*) FROM ({TAG_YEAR_DASHBOARD_SQL}) d)
+"""
