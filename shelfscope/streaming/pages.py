@@ -2,39 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import extraction as ex
-from shelfscope.streaming.common import batch_folders, committed, run_available, table_stream, write_once
-
-CANDIDATE_SCHEMA = "page_no int, page_id bigint, url string, fetched_at timestamp"
+from shelfscope.streaming.common import batch_folders, run_available, table_stream, write_once
 
 
 def extract_pages_batch(spark: SparkSession, root: str, pages: DataFrame, batch_id: int,
                         template: str = ex.LISTING_URL) -> None:
-    """Parse one micro-batch of fetched pages once: listing entries (with
-    their page's fetch metadata) and detail fields are stored per batch."""
-    marker = f"{root}/details/batch={batch_id}"
-    if committed(spark, marker):
-        return
-    listing = pages.filter(ex.listing_page_number(F.col("url"), template).isNotNull())
-    write_once(ex.listing_candidates(listing, template), f"{root}/listing_pages/batch={batch_id}")
-    write_once(ex.parse_listings(listing.filter((F.col("http_status") == 200) & F.col("html").isNotNull())),
-               f"{root}/entries/batch={batch_id}")
-    write_once(ex.parse_details(ex.detail_candidates(pages)), marker)
+    """Parse one micro-batch of fetched pages once (listing fetches, their
+    entries and detail pages, tagged by kind) and store the parsed rows
+    under the batch id."""
+    write_once(ex.parse_store_pages(pages, template=template, materialize=False),
+               f"{root}/parsed/batch={batch_id}")
 
 
 def current_items(spark: SparkSession, root: str, first: int = 1, last: int = 179) -> DataFrame:
     """Items from everything parsed so far. Entries whose detail page has not
-    arrived yet are paired as soon as a later batch brings it."""
-    def read(name, schema):
-        paths = [p for _, p in batch_folders(spark, f"{root}/{name}")]
-        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    candidates = read("listing_pages", CANDIDATE_SCHEMA)
-    entries = read("entries", ex.ENTRY_SCHEMA)
-    details = read("details", ex.DETAIL_SCHEMA)
-    chosen = ex.choose_listing_pages(candidates, first, last)
-    return ex.build_catalog(ex.restrict_to(entries, chosen, first, last), ex.latest_per_url(details))
+    arrived yet are paired as soon as a later batch brings it, and a newer
+    fetch of a listing or detail page replaces an older one."""
+    paths = [p for _, p in batch_folders(spark, f"{root}/parsed")]
+    parsed = spark.read.schema(ex.PARSED_SCHEMA).parquet(*paths) if paths \
+        else spark.createDataFrame([], ex.PARSED_SCHEMA)
+    return ex.build_catalog(ex.entries_of_chosen(parsed, first, last), ex.details_of(parsed))
 
 
 def extract_pages_stream(spark: SparkSession, pages: DataFrame, root: str,

@@ -80,3 +80,11 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     full = views.games_full(t["games"], t["game_companies"], t["game_details"], t["system_requirements"])
     plan = plan_of(views.top_games_per_tag(views.clustering_view(full)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from shelfscope import cli
+    cli.main(["plans.views.tag_year_dashboard", sf001, f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() == views.tag_year_dashboard(
+        views.clustering_view(views.games_full(*[warehouse(spark, sf001)[n] for n in (
+            "games", "game_companies", "game_details", "system_requirements")]))).count()
