@@ -118,3 +118,34 @@ def test_csv_record_split_across_batches(spark, scratch):
     assert got[("f.csv", 2)]["description"] == "first\nsecond\nthird"
     rejected = feeds.feed_rows(spark, f"{scratch}/out").filter("reason IS NOT NULL").collect()
     assert [(r["file"], r["line_no"], r["reason"]) for r in rejected] == [("f.csv", 5, "unclosed_quote")]
+
+
+def test_streams_resume_after_a_stop_with_new_files(spark, sf001, scratch):
+    items_src, feed_src = f"{scratch}/items", f"{scratch}/feed"
+    staging = f"{scratch}/staging"
+    split_table(crawl_items(spark, sf001), f"{staging}/items", "crawl_items", 4, ["loaded_at", "doc_id"])
+    split_table(item_feed(spark, sf001), f"{staging}/feed", "item_feed", 5, ["file", "line_no"])
+    os.makedirs(items_src)
+    os.makedirs(feed_src)
+
+    def arrive(kind, name, parts):
+        for i in parts:
+            os.link(f"{staging}/{kind}/{name}_{i:03d}.parquet", f"{scratch}/{kind}/{name}_{i:03d}.parquet")
+
+    items_schema, feed_schema = crawl_items(spark, sf001).schema, item_feed(spark, sf001).schema
+    arrive("items", "crawl_items", [0, 1])
+    arrive("feed", "item_feed", [0, 1, 2])
+    catalog.catalog_upsert_stream(spark, table_stream(spark, items_src, "crawl_items", items_schema, 1),
+                                  f"{scratch}/cat")
+    feeds.feed_ingest_stream(spark, table_stream(spark, feed_src, "item_feed", feed_schema, 1),
+                             f"{scratch}/fd")
+    arrive("items", "crawl_items", [2, 3])
+    arrive("feed", "item_feed", [3, 4])
+    cat = catalog.catalog_upsert_stream(spark, table_stream(spark, items_src, "crawl_items", items_schema, 1),
+                                        f"{scratch}/cat")
+    fed = feeds.feed_ingest_stream(spark, table_stream(spark, feed_src, "item_feed", feed_schema, 1),
+                                   f"{scratch}/fd")
+    assert rows(cat) == rows(collection.upsert_catalog(spark, sf001, catalog_root=f"{scratch}/whole"))
+    js = feed_plans.read_json_feed(spark, sf001, target=f"{scratch}/j").withColumn("feed", F.lit("jsonl"))
+    cs = feed_plans.read_csv_feed(spark, sf001, target=f"{scratch}/c").withColumn("feed", F.lit("csv"))
+    assert rows(fed) == rows(js.select(*fed.columns).unionByName(cs.select(*fed.columns)))
