@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.sources.catalog_store import merge_batch, read_catalog
-from shelfscope.streaming.common import run_available, table_stream
+from shelfscope.streaming.common import run_available, run_continuously, table_stream
 
 
 def catalog_upsert_stream(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -15,11 +15,20 @@ def catalog_upsert_stream(spark: SparkSession, documents: DataFrame, root: str)
     The merge keeps the latest crawl per link, so documents that arrive
     late, after newer crawls of the same link, never overwrite them.
     """
+    run_available(_writer(documents, root), f"{root}/_checkpoint")
+    return read_catalog(spark, f"{root}/catalog")
+
+
+def _writer(documents: DataFrame, root: str):
     catalog_root = f"{root}/catalog"
-    writer = documents.writeStream.foreachBatch(
+    return documents.writeStream.foreachBatch(
         lambda batch, batch_id: merge_batch(batch.sparkSession, catalog_root, batch, batch_id))
-    run_available(writer, f"{root}/_checkpoint")
-    return read_catalog(spark, catalog_root)
+
+
+def start_catalog_upsert(documents: DataFrame, root: str, every: str = "1 minute"):
+    """Run the catalog merge continuously; read the current catalog with
+    ``read_catalog(spark, root + "/catalog")``."""
+    return run_continuously(_writer(documents, root), f"{root}/_checkpoint", every)
 
 
 def stream_catalog_upsert(spark: SparkSession, folder: str, root: str,

@@ -54,3 +54,9 @@ def run_available(stream_writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable)."""
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
+
+
+def run_continuously(stream_writer, checkpoint: str, every: str = "1 minute"):
+    """Start the query with a micro-batch every ``every`` and return it; stop
+    it with ``query.stop()``. The same checkpoint resumes where it left off."""
+    return stream_writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfscope.functions import link_key, utc_day
-from shelfscope.streaming.common import batch_folders, run_available, table_stream, write_once
+from shelfscope.streaming.common import (
+    batch_folders, run_available, run_continuously, table_stream, write_once,
+)
 
 LATENESS = "14 days"
 
@@ -20,6 +22,11 @@ def daily_counts_stream(spark: SparkSession, documents: DataFrame, root: str,
     key is its latest update. Rows more than ``lateness`` behind the latest
     crawl time seen may be dropped by the watermark; all others count.
     """
+    run_available(_writer(documents, root, lateness), f"{root}/_checkpoint")
+    return current_daily_counts(spark, f"{root}/updates")
+
+
+def _writer(documents: DataFrame, root: str, lateness: str):
     per_key = (documents.select("crawled_at", link_key(F.col("link")).alias("link_key"))
                .withWatermark("crawled_at", lateness)
                .groupBy(F.window("crawled_at", "1 day").alias("day"), "link_key")
@@ -31,8 +38,14 @@ def daily_counts_stream(spark: SparkSession, documents: DataFrame, root: str,
                                 "documents", F.lit(batch_id).alias("batch_id")),
                    f"{updates}/batch={batch_id}")
 
-    run_available(per_key.writeStream.outputMode("update").foreachBatch(store), f"{root}/_checkpoint")
-    return current_daily_counts(spark, updates)
+    return per_key.writeStream.outputMode("update").foreachBatch(store)
+
+
+def start_daily_counts(documents: DataFrame, root: str, lateness: str = LATENESS,
+                       every: str = "1 minute"):
+    """Run the day counts continuously; read them with
+    ``current_daily_counts(spark, root + "/updates")``."""
+    return run_continuously(_writer(documents, root, lateness), f"{root}/_checkpoint", every)
 
 
 def current_daily_counts(spark: SparkSession, updates: str) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfscope.sources.feeds import (
     CSV_SUFFIX, classify_csv_records, classify_json_lines, csv_records,
 )
 from shelfscope.streaming.common import (
-    batch_folders, committed, run_available, table_stream, write_once,
+    batch_folders, committed, run_available, run_continuously, table_stream, write_once,
 )
 
 PENDING_SCHEMA = "file string, line_no bigint, line string"
@@ -71,13 +71,22 @@ def feed_rows(spark: SparkSession, root: str, final: bool = True) -> DataFrame:
 def feed_ingest_stream(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Typed items from a stream of feed lines; rejects stay in the stored
     rows with their reason (the quarantine)."""
-    writer = lines.writeStream.foreachBatch(
-        lambda batch, batch_id: ingest_feed_batch(batch.sparkSession, root, batch, batch_id))
-    run_available(writer, f"{root}/_checkpoint")
+    run_available(_writer(lines, root), f"{root}/_checkpoint")
     return feed_rows(spark, root).filter(F.col("reason").isNull()) \
         .select("feed", "file", "line_no", *CSV_FEED_ORDER)
 
 
+def _writer(lines: DataFrame, root: str):
+    return lines.writeStream.foreachBatch(
+        lambda batch, batch_id: ingest_feed_batch(batch.sparkSession, root, batch, batch_id))
+
+
+def start_feed_ingest(lines: DataFrame, root: str, every: str = "1 minute"):
+    """Tail the feed continuously; read the rows so far with
+    ``feed_rows(spark, root, final=False)`` (open records stay pending)."""
+    return run_continuously(_writer(lines, root), f"{root}/_checkpoint", every)
+
+
 def stream_feed_ingest(spark: SparkSession, folder: str, root: str,
                        files_per_batch: int | None = None) -> DataFrame:
     return feed_ingest_stream(

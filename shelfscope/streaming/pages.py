@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import extraction as ex
-from shelfscope.streaming.common import batch_folders, run_available, table_stream, write_once
+from shelfscope.streaming.common import (
+    batch_folders, run_available, run_continuously, table_stream, write_once,
+)
 
 
 def extract_pages_batch(spark: SparkSession, root: str, pages: DataFrame, batch_id: int,
@@ -29,12 +31,21 @@ def current_items(spark: SparkSession, root: str, first: int = 1, last: int = 17
 
 def extract_pages_stream(spark: SparkSession, pages: DataFrame, root: str,
                          first: int = 1, last: int = 179) -> DataFrame:
-    writer = pages.writeStream.foreachBatch(
-        lambda batch, batch_id: extract_pages_batch(batch.sparkSession, root, batch, batch_id))
-    run_available(writer, f"{root}/_checkpoint")
+    run_available(_writer(pages, root), f"{root}/_checkpoint")
     return current_items(spark, root, first, last)
 
 
+def _writer(pages: DataFrame, root: str):
+    return pages.writeStream.foreachBatch(
+        lambda batch, batch_id: extract_pages_batch(batch.sparkSession, root, batch, batch_id))
+
+
+def start_extract_pages(pages: DataFrame, root: str, every: str = "1 minute"):
+    """Parse pages continuously as they are fetched; read the items so far
+    with ``current_items(spark, root)``."""
+    return run_continuously(_writer(pages, root), f"{root}/_checkpoint", every)
+
+
 def stream_extract_pages(spark: SparkSession, folder: str, root: str,
                          files_per_batch: int | None = None) -> DataFrame:
     return extract_pages_stream(

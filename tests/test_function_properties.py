@@ -82,6 +82,18 @@ def py_link_key(t):
     return head.lower() + base[len(head):]
 
 
+def py_canonical_link(t):
+    if t is None:
+        return None
+    base = re.match(r"[^?#]*", t).group()
+    head = re.match(r"[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*", base)
+    head = head.group() if head else ""
+    q = re.match(r"[^?#]*\?([^#]*)", t)
+    query = q.group(1) if q else ""
+    tail = "?" + "&".join(sorted(query.split("&"), key=lambda x: x.encode())) if query else ""
+    return head.lower() + base[len(head):] + tail
+
+
 CASES = [
     (fx.parse_price, py_parse_price),
     (fx.normalize_release_date, py_release),
@@ -89,6 +101,7 @@ CASES = [
     (fx.extract_quantity, py_quantity),
     (fx.strip_symbols, py_strip),
     (fx.link_key, py_link_key),
+    (fx.canonical_link, py_canonical_link),
 ]
 
 

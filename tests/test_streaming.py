@@ -149,3 +149,17 @@ def test_streams_resume_after_a_stop_with_new_files(spark, sf001, scratch):
     js = feed_plans.read_json_feed(spark, sf001, target=f"{scratch}/j").withColumn("feed", F.lit("jsonl"))
     cs = feed_plans.read_csv_feed(spark, sf001, target=f"{scratch}/c").withColumn("feed", F.lit("csv"))
     assert rows(fed) == rows(js.select(*fed.columns).unionByName(cs.select(*fed.columns)))
+
+
+def test_continuous_catalog_merge(spark, sf001, scratch):
+    src = f"{scratch}/src"
+    split_table(crawl_items(spark, sf001), src, "crawl_items", 2, ["loaded_at", "doc_id"])
+    q = catalog.start_catalog_upsert(
+        table_stream(spark, src, "crawl_items", crawl_items(spark, sf001).schema, 1), f"{scratch}/out",
+        every="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = read_catalog(spark, f"{scratch}/out/catalog")
+    assert rows(got) == rows(collection.upsert_catalog(spark, sf001, catalog_root=f"{scratch}/whole"))
