@@ -119,15 +119,12 @@ def impute_missing(items: DataFrame, key: str = "doc_id", seed: int = 42,
         "final_price_number_discount": "discount_imputed",
         "final_price_number_original": "original_imputed", "game_tag": "tag_imputed",
     }
-    updates = {}
-    if flags:
-        updates.update({flag: F.col(c).isNull() for c, flag in flag_names.items()})
+    # All expressions read ``base``, so the flags see the values before filling.
+    updates = {flag: F.col(c).isNull() for c, flag in flag_names.items()} if flags else {}
     for c, (low, high, scale) in FILL_RANGES.items():
         updates[c] = F.coalesce(F.col(c), keyed_uniform(k, c, low, high, scale, seed))
     updates["game_tag"] = F.coalesce(F.col("game_tag"), keyed_choice(k, "game_tag", FILL_TAGS, seed))
-    # Flags must read the unfilled values, so they are computed first.
-    out = base.withColumns({f: v for f, v in updates.items() if f.endswith("_imputed")})
-    return out.withColumns({c: v for c, v in updates.items() if not c.endswith("_imputed")})
+    return base.withColumns(updates)
 
 
 # Completeness rules of the crawler, in the order they are checked.
