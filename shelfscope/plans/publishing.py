@@ -12,7 +12,7 @@ from shelfscope.operators import cleaning, segmentation, views as view_ops
 from shelfscope.operators.etl import run_etl
 from shelfscope.plans.cleaning import CLEANED_TEXT_FIELDS_SQL, VALID_ITEMS_SQL
 from shelfscope.plans.views import CLUSTERING_VIEW_SQL, GAMES_FULL_SQL, TAG_YEAR_DASHBOARD_SQL
-from shelfscope.schemas import CSV_FEED_ORDER, GAMES_FULL_COLUMNS, ITEM_FIELDS, WAREHOUSE_COLUMNS
+from shelfscope.schemas import GAMES_FULL_COLUMNS, ITEM_FIELDS, WAREHOUSE_COLUMNS
 from shelfscope.session import run_dir
 from shelfscope.sources import sinks
 from shelfscope.sources.tables import crawl_items, warehouse
