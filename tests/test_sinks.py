@@ -92,3 +92,13 @@ def test_register_views_are_queryable(spark, sf001):
     counts = {r["view_name"]: r["rows"] for r in publishing.register_views(spark, sf001).collect()}
     assert counts["vw_games_full"] == spark.sql("SELECT * FROM vw_games_full").count()
     assert set(counts) == {"vw_games_full", "vw_game_clustering", "vw_game_dashboard"}
+
+
+def test_daily_refresh_rerun_gives_same_tables(spark, sf001, scratch):
+    first = sorted(map(tuple, publishing.run_daily_refresh(
+        spark, sf001, target=f"{scratch}/a", database="daily_test").collect()), key=str)
+    games = sorted(map(tuple, spark.table("daily_test.games").collect()), key=str)
+    second = sorted(map(tuple, publishing.run_daily_refresh(
+        spark, sf001, target=f"{scratch}/b", database="daily_test").collect()), key=str)
+    assert first == second
+    assert sorted(map(tuple, spark.table("daily_test.games").collect()), key=str) == games
