@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfscope import functions as fx
 
-TOKENS = ["19,99€", "1.234", ",", ".", "$", "₫", "Free", " ", "5", "12", "0", "Mar", "mar", "Feb",
+TOKENS = ["Mix", "Mixed", "mixed", "user reviews", "user review", "Very Positive", "very positive",
+          "Overwhelmingly Positive", "Mostly Positive", "Positive", "Negative", "19,99€", "1.234", ",", ".", "$", "₫", "Free", " ", "5", "12", "0", "Mar", "mar", "Feb",
           "March", ", ", "2020", "0000", "30", "31", "29", "(", ")", "or", "Core", "i7", "i9", "Ryzen 7",
           "ryzen 9", "GB", "MB", "RAM", "\t", "\n", "é", "™", "株", "https://", "HTTPS://", "Store.Example.com",
           "/app/1/", "?", "#", "&", "=", "a", "Z"]
@@ -94,7 +95,24 @@ def py_canonical_link(t):
     return head.lower() + base[len(head):] + tail
 
 
+def py_review(t):
+    if t is None or "user reviews" in t or "Mix" in t:
+        return "Mixed"
+    return t
+
+
+def py_score(t):
+    low = (t or "").lower()
+    for text, score in (("overwhelmingly positive", 5), ("very positive", 4), ("mostly positive", 3),
+                        ("mixed", 2)):
+        if text in low:
+            return score
+    return 1
+
+
 CASES = [
+    (fx.normalize_review, py_review),
+    (lambda c: fx.review_score(fx.normalize_review(c)), lambda t: py_score(py_review(t))),
     (fx.parse_price, py_parse_price),
     (fx.normalize_release_date, py_release),
     (fx.cpu_tier, py_cpu),
@@ -109,4 +127,4 @@ CASES = [
 @given(values=BATCH)
 def test_rules_match_python(spark, values):
     for expr, ref in CASES:
-        assert run(spark, values, expr) == [ref(v) for v in values], expr.__name__
+        assert run(spark, values, expr) == [ref(v) for v in values], ref.__name__
