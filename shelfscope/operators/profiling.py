@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shelfscope.functions import (
-    is_unicode_blank, link_key, normalize_review, review_score, utc_day,
+    is_unicode_blank, link_key, normalize_review, review_score,
 )
 from shelfscope.schemas import ITEM_FIELDS, PRICE_FIELDS
 
@@ -36,26 +36,28 @@ def field_change_history(items: DataFrame, field: str, previous: str, new: str)
     key (ordered by crawl time, ties by doc_id); NULL against a value is a
     change, NULL against NULL is not.
 
-    Consecutive rows are compared within (link, UTC crawl day) windows, so a
-    link crawled very often is spread over its days; the first crawl of a
-    day is compared with the last crawl of the link's previous crawl day,
-    taken from a per-day summary (one row per link and day).
+    Consecutive rows are compared within (link, crawl hour) windows, so a
+    link crawled very often is spread over its hours; the first crawl of an
+    hour is compared with the last crawl of the link's previous crawl hour,
+    taken from a per-hour summary (one row per link and hour, so a link's
+    summary rows are bounded by the hours its crawls span).
     """
+    hour = F.floor(F.unix_micros(F.col("crawled_at")) / F.lit(3_600_000_000))
     rows = items.filter(F.col("link").isNotNull()).select(
         link_key(F.col("link")).alias("link"), "doc_id", "crawled_at",
-        utc_day(F.col("crawled_at")).alias("_day"), F.col(field).alias(new))
-    in_day = Window.partitionBy("link", "_day").orderBy("crawled_at", "doc_id")
-    staged = rows.select("*", F.lag(new).over(in_day).alias("_prev_in_day"),
-                         F.row_number().over(in_day).alias("_i"))
-    last_of_day = rows.groupBy("link", "_day").agg(
+        hour.alias("_slot"), F.col(field).alias(new))
+    in_slot = Window.partitionBy("link", "_slot").orderBy("crawled_at", "doc_id")
+    staged = rows.select("*", F.lag(new).over(in_slot).alias("_prev_in_slot"),
+                         F.row_number().over(in_slot).alias("_i"))
+    last_of_slot = rows.groupBy("link", "_slot").agg(
         F.max_by(F.struct(F.col(new).alias("v")), F.struct("crawled_at", "doc_id")).alias("_last"))
-    by_day = Window.partitionBy("link").orderBy("_day")
-    carried = last_of_day.select(
-        "link", "_day", F.lag(F.col("_last.v")).over(by_day).alias("_carried"),
-        F.lag("_day").over(by_day).isNotNull().alias("_has_prev_day"))
-    joined = staged.join(carried, ["link", "_day"])
-    prev = F.when(F.col("_i") > 1, F.col("_prev_in_day")).otherwise(F.col("_carried"))
-    has_previous = (F.col("_i") > 1) | F.col("_has_prev_day")
+    by_slot = Window.partitionBy("link").orderBy("_slot")
+    carried = last_of_slot.select(
+        "link", "_slot", F.lag(F.col("_last.v")).over(by_slot).alias("_carried"),
+        F.lag("_slot").over(by_slot).isNotNull().alias("_has_prev_slot"))
+    joined = staged.join(carried, ["link", "_slot"])
+    prev = F.when(F.col("_i") > 1, F.col("_prev_in_slot")).otherwise(F.col("_carried"))
+    has_previous = (F.col("_i") > 1) | F.col("_has_prev_slot")
     return joined.select("link", "doc_id", "crawled_at", prev.alias(previous), new,
                          has_previous.alias("_has")) \
         .filter(F.col("_has") & ~F.col(previous).eqNullSafe(F.col(new))) \
