@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result.
 
-    spark-submit --py-files shelfscope.zip -m shelfscope.cli \\
+    spark-submit --py-files shelfscope.zip shelfscope/cli.py \\
         plans.views.tag_year_dashboard /data/catalog /data/out/tag_year
 
 The job is named by its module path below ``shelfscope`` and called with the
