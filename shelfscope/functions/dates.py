@@ -23,13 +23,20 @@ def store_date(c: Column) -> Column:
     return F.when(c.rlike(_STORE_DATE) & (month > 0), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
-def normalize_release_date(c: Column, default: str | None = "01/01/2025") -> Column:
+def normalize_release_date(c: Column, default: str | None = "01/01/2025",
+                           formats=()) -> Column:
     """Rewrite a store release text as ``dd/MM/yyyy``.
 
     ``5 Mar, 2020`` becomes ``05/03/2020``; anything unknown, including
     NULL, ``Coming soon`` and impossible days, becomes ``default``.
+    ``formats`` adds Spark datetime patterns tried in order on texts the
+    store shape does not match, e.g. ``["MMM d, yyyy", "d MMMM, yyyy"]`` to
+    read ``Aug 21, 2012`` and full month names instead of defaulting them.
     """
-    formatted = F.date_format(store_date(c), "dd/MM/yyyy")
+    parsed = store_date(c)
+    for fmt in formats:
+        parsed = F.coalesce(parsed, F.try_to_date(c, fmt))
+    formatted = F.date_format(parsed, "dd/MM/yyyy")
     return formatted if default is None else F.coalesce(formatted, F.lit(default))
 
 

@@ -86,8 +86,9 @@ def with_normalized_review(items: DataFrame) -> DataFrame:
     return items.withColumns({"review_summary": norm, "review_score": review_score(norm)})
 
 
-def with_normalized_date(items: DataFrame, default: str | None = "01/01/2025") -> DataFrame:
-    norm = normalize_release_date(F.col("release_date"), default)
+def with_normalized_date(items: DataFrame, default: str | None = "01/01/2025",
+                         formats=()) -> DataFrame:
+    norm = normalize_release_date(F.col("release_date"), default, formats)
     return items.withColumns({"release_date": norm, "release_year": release_year(norm)})
 
 

@@ -23,7 +23,7 @@ def clean_items(items: DataFrame, key: str = "doc_id", seed: int = 42,
                 unicode: bool = False, cpu_whole_word: bool = False,
                 date_default: str | None = "01/01/2025", units: bool = False,
                 publisher_ids: str = "row", imputed_flags: bool = False,
-                dedup_on=None) -> DataFrame:
+                dedup_on=None, date_formats=()) -> DataFrame:
     """One wide, cleaned row per surviving item, with ``game_id``.
 
     Options keep the warehouse's rules by default and offer corrections:
@@ -33,7 +33,8 @@ def clean_items(items: DataFrame, key: str = "doc_id", seed: int = 42,
     ``dedup_on`` (a list of columns) keeps one item per value of those
     columns, the one with the largest key, since a repeated crawl appends
     every game again; items with a NULL in those columns are all kept. By
-    default nothing is de-duplicated.
+    default nothing is de-duplicated. ``date_formats`` adds release-date
+    patterns read before the unknown-date default applies.
     """
     if dedup_on:
         rest = [c for c in items.columns if c not in dedup_on]
@@ -48,7 +49,7 @@ def clean_items(items: DataFrame, key: str = "doc_id", seed: int = 42,
     keyed = assign_game_ids(survivors, order_by=key, per=publisher_ids)
     cleaned = with_cpu_tier(keyed, cpu_whole_word)
     cleaned = cleaned.withColumn("review_summary", normalize_review(F.col("review_summary")))
-    cleaned = with_normalized_date(cleaned, date_default)
+    cleaned = with_normalized_date(cleaned, date_default, date_formats)
     cleaned = with_hardware_sizes(cleaned, units)
     cleaned = impute_missing(cleaned, key=key, seed=seed, flags=imputed_flags)
     return cleaned

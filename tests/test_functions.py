@@ -119,3 +119,11 @@ def test_keyed_draws_are_repeatable_and_in_range(spark):
 def test_rounded_mean_half_up(spark, digits, values, expected):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     assert df.select(fx.rounded_mean(F.col("x"), digits)).first()[0] == expected
+
+
+def test_release_dates_with_extra_formats(spark):
+    texts = ["Aug 21, 2012", "5 March, 2020", "5 Mar, 2020", "Coming soon", "Feb 30, 2019"]
+    got = one_col(spark, texts, lambda c: fx.normalize_release_date(
+        c, formats=["MMM d, yyyy", "d MMMM, yyyy"]))
+    assert got == ["21/08/2012", "05/03/2020", "05/03/2020", "01/01/2025", "01/01/2025"]
+    assert one_col(spark, ["Coming soon"], lambda c: fx.normalize_release_date(c, default=None)) == [None]
