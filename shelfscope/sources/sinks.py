@@ -89,14 +89,15 @@ def export_csv(items: DataFrame, path: str, columns=None) -> bool:
     return True
 
 
-def export_json_arrays(items: DataFrame, path: str, items_per_file: int = 100_000,
+def export_json_arrays(items: DataFrame, path: str, items_per_file: int = 10_000,
                        columns=None) -> bool:
     """Files each holding one JSON array of item objects (nulls kept).
 
     Items are spread over ceil(n / items_per_file) shards by a hash of their
     content and position, so even many identical items spread evenly, and
     each shard becomes one array in one file: no file or task grows with the
-    whole input. Writes nothing for an empty input.
+    whole input (10,000 items with long descriptions stay in the tens of
+    megabytes). Writes nothing for an empty input.
     """
     cols = columns or ITEM_FIELDS
     n = items.count()
