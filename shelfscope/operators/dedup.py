@@ -17,36 +17,29 @@ CATALOG_FIELDS = ["name", "final_price_number_discount", "final_price_number_ori
                   "review_summary", "publisher"]
 
 
-def content_fingerprint(cols) -> "F.Column":
+def content_fingerprint(df: DataFrame, cols) -> "F.Column":
     """SHA-256 of the listed columns' values, NULL kept distinct from ``""``.
 
-    Timestamps are fingerprinted at full microsecond precision.
+    Timestamps enter at full microsecond precision (their JSON text would
+    keep only milliseconds), so rows that differ by microseconds differ.
     """
-    parts = []
-    for c in cols:
-        parts.append(F.col(c))
+    types = dict(df.dtypes)
+    parts = [F.unix_micros(F.col(c)).alias(c) if types[c].startswith("timestamp") else F.col(c)
+             for c in cols]
     return F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}), 256)
 
 
-def _micros_struct(df: DataFrame, cols):
-    out = []
-    for c in cols:
-        dtype = dict(df.dtypes)[c]
-        out.append(F.unix_micros(F.col(c)).alias(c) if dtype.startswith("timestamp") else F.col(c))
-    return F.sha2(F.to_json(F.struct(*out), {"ignoreNullFields": "false"}), 256)
-
-
-def item_key(link: str = "link") -> "F.Column":
+def item_key(items: DataFrame, link: str = "link") -> "F.Column":
     """``link:<link key>``, or ``content:<fingerprint of the 12 fields>``
     for items stored without a link."""
     return F.when(F.col(link).isNotNull(), F.concat(F.lit("link:"), link_key(F.col(link)))) \
-        .otherwise(F.concat(F.lit("content:"), content_fingerprint(ITEM_FIELDS)))
+        .otherwise(F.concat(F.lit("content:"), content_fingerprint(items, ITEM_FIELDS)))
 
 
 def dedup_items(items: DataFrame) -> DataFrame:
     """One document per game: the latest crawl (ties to the larger doc_id)
     per item key, with the group's size and first crawl time."""
-    keyed = items.select(item_key().alias("item_key"), "doc_id", "crawled_at")
+    keyed = items.select(item_key(items).alias("item_key"), "doc_id", "crawled_at")
     latest = F.max_by(F.struct("doc_id", "crawled_at"), F.struct("crawled_at", "doc_id"))
     return keyed.groupBy("item_key").agg(
         latest.alias("w"), F.min("crawled_at").alias("first_crawled_at"),
@@ -58,7 +51,7 @@ def drop_repeated(items: DataFrame, ignore=("doc_id", "loaded_at")) -> DataFrame
     """One row per group of documents equal in every column but ``ignore``:
     the earliest loaded (ties to the smaller doc_id), with the group size."""
     compared = [c for c in items.columns if c not in ignore]
-    keyed = items.select(_micros_struct(items, compared).alias("_fp"), "doc_id", "loaded_at")
+    keyed = items.select(content_fingerprint(items, compared).alias("_fp"), "doc_id", "loaded_at")
     first = F.min_by(F.struct("doc_id", "loaded_at"), F.struct("loaded_at", "doc_id"))
     return keyed.groupBy("_fp").agg(first.alias("w"), F.count(F.lit(1)).alias("repeats")) \
         .select("w.doc_id", "w.loaded_at", "repeats")
