@@ -102,3 +102,24 @@ def test_daily_refresh_rerun_gives_same_tables(spark, sf001, scratch):
         spark, sf001, target=f"{scratch}/b", database="daily_test").collect()), key=str)
     assert first == second
     assert sorted(map(tuple, spark.table("daily_test.games").collect()), key=str) == games
+
+
+def test_export_feeds_job_reads_back_every_item(spark, sf001, scratch):
+    from shelfscope.operators.cleaning import validate_items
+    from shelfscope.sources.tables import crawl_items
+    n = validate_items(crawl_items(spark, sf001)).count()
+    out = {r["format"]: (r["items"], r["files"]) for r in
+           publishing.export_feeds(spark, sf001, target=f"{scratch}/x").collect()}
+    assert out["csv"][0] == n and out["json"][0] == n
+    assert out["csv"][1] >= 1 and out["json"][1] >= 1
+
+
+def test_sink_documents_job_accounts_for_every_item(spark, sf001, scratch):
+    from shelfscope.operators.cleaning import validate_items
+    from shelfscope.sources.tables import crawl_items
+    n = validate_items(crawl_items(spark, sf001)).count()
+    coll = sinks.DocumentCollection(f"{scratch}/docs")
+    first = {r["outcome"]: r["documents"] for r in publishing.sink_documents(spark, sf001, coll).collect()}
+    assert first == {"written": n}
+    again = {r["outcome"]: r["documents"] for r in publishing.sink_documents(spark, sf001, coll).collect()}
+    assert again == {"duplicate_id": n}
