@@ -163,3 +163,18 @@ def test_continuous_catalog_merge(spark, sf001, scratch):
         q.stop()
     got = read_catalog(spark, f"{scratch}/out/catalog")
     assert rows(got) == rows(collection.upsert_catalog(spark, sf001, catalog_root=f"{scratch}/whole"))
+
+
+def test_catalog_merge_recovers_from_a_crash_mid_batch(spark, sf001, scratch):
+    items = crawl_items(spark, sf001)
+    first, second = items.randomSplit([0.5, 0.5], seed=11)
+    root = f"{scratch}/cat"
+    merge_batch(spark, root, first, 0)
+    # A crash after the ledger of batch 1 was written and while its catalog
+    # version was half written (no commit marker).
+    second.select("doc_id").write.parquet(f"{root}/ledger/batch=1")
+    os.makedirs(f"{root}/version=1")
+    open(f"{root}/version=1/part-partial.parquet", "w").close()
+    assert merge_batch(spark, root, second, 1)
+    want = collection.upsert_catalog(spark, sf001, catalog_root=f"{scratch}/whole")
+    assert rows(read_catalog(spark, root)) == rows(want)
