@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
-from shelfscope.session import run_dir
+from shelfscope.session import run_dir, shuffle_partitions
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -18,6 +18,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner join of rows to one fact row per ``key``, spread for hot groups.
+
+    ``size`` is a column of ``groups`` with the number of rows of each. Groups
+    with a thousandth of all rows are a thousand at most; only their keys are
+    broadcast, and their rows and a copy of their facts are spread over as
+    many parts as there are shuffle partitions. ``groups`` is read three
+    times, so it should be a stored table.
+    """
+    parts = shuffle_partitions(rows.sparkSession)
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    hot = F.col(size) * 1000 >= total
+    keys = groups.where(hot).select(F.col(key).alias("_key"), F.lit(True).alias("_hot"))
+    spread = (rows.join(F.broadcast(keys), F.col(key) == F.col("_key"), "left")
+              .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*rows.columns), F.lit(parts))).otherwise(0).cast("int"))
+              .drop("_key", "_hot"))
+    copies = groups.withColumn("_salt", F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(parts - 1)))
+                                                  .otherwise(F.array(F.lit(0)))))
+    return spread.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from shelfscope.llm.common import free_name, stored
+from shelfscope.llm.common import free_name, join_groups, stored
 
 #: Bits of the filter: 16 MB. Beyond some 20 million documents more and more
 #: unique digests reach the grouping; raise it to the memory that tasks have.
@@ -130,9 +130,9 @@ def duplicate_groups(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFra
                   .withColumn("row", F.monotonically_increasing_id()), "document_digests")
     rows = _flagged(rows, "digest", "maybe", filter_bits)
     repeated = rows.where("maybe")
-    groups = repeated.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
-                                            F.count(F.lit(1)).alias("group_size"))
-    found = repeated.join(groups, "digest").select(
+    groups = stored(repeated.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
+                                                   F.count(F.lit(1)).alias("group_size")), "duplicate_groups")
+    found = join_groups(repeated, groups, "digest", "group_size").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "digest")
     unique = rows.where("NOT maybe").select(

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfscope.llm import bpe, exact_dedup, url_rules
+from shelfscope.llm import bpe, exact_dedup, ngram_join, quality, url_rules
 from shelfscope.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -46,3 +46,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The site rule that decides on each page, and its verdict."""
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of near copies that each document belongs to."""
+    return ngram_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def grade_model(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> quality.GradeModel:
+    """The grades that the folder's ratings teach."""
+    labels = read_table(spark, folder, "labels")
+    ratings = labels.select("doc_id", quality.safe_quality_grade(F.col("quality"), F.col("toxic")).alias("grade"))
+    return quality.train_grades(read_table(spark, folder, "documents") if docs is None else docs, ratings, 3)
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of each document, and whether it is selected."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return quality.grade_documents(docs, grade_model(spark, folder)).select(
+        "doc_id", "expected_grade", "top_probability", (F.col("top_probability") >= 0.5).alias("accepted"))
