@@ -60,7 +60,7 @@ def text_features(texts: list[str | None]):
     for text in texts:
         words = (text or "").split()
         numbered.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
-    slots = np.array([(0, 0), *known.slots], np.int64)
+    slots = np.array(known.slots, np.int64).reshape(-1, 2)
     for numbers in numbered:
         if not len(numbers):
             yield np.zeros(0, np.int64), np.zeros(0)
