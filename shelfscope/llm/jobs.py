@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfscope.llm import bpe, exact_dedup, ngram_join, quality, url_rules
+from shelfscope.llm import bpe, decontamination, exact_dedup, ngram_join, quality, url_rules
 from shelfscope.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -65,3 +65,8 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return quality.grade_documents(docs, grade_model(spark, folder)).select(
         "doc_id", "expected_grade", "top_probability", (F.col("top_probability") >= 0.5).alias("accepted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds, with its edit distance."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
