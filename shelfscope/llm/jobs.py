@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfscope.llm import bpe, decontamination, exact_dedup, ngram_join, quality, url_rules
+from shelfscope.llm import bpe, decontamination, exact_dedup, ngram_join, page_text, quality, training_order, url_rules
 from shelfscope.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -70,3 +70,16 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds, with its edit distance."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each fetched page and its length."""
+    return page_text.extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def training_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, key: int = 1) -> DataFrame:
+    """The corpus as token sequences in training order."""
+    ranks = _ranks(tokenizer_dir)
+    sequences = training_order.token_sequences(read_table(spark, folder, "documents"), ranks, bpe.SPLIT_PATTERN,
+                                               end_id=len(ranks))
+    return training_order.training_order(sequences, key)
