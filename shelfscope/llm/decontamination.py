@@ -12,8 +12,8 @@ edits apart end up a small Hamming distance apart. Hence the steps
    meets an item in an equi-join when one of the samples agrees;
 4. the edit distance decides.
 
-With the default ``WALKS`` and ``SAMPLES``, over 95 % of windows at the
-largest allowed distance agree with their item in some sample, and practically
+With the default ``WALKS`` and ``SAMPLES``, some nine tenths of windows at the
+largest allowed distance agree with their item in some sample, and nearly
 all closer ones.
 """
 
@@ -160,22 +160,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edit_percent: int = 10) ->
                 keys = sampled_walks(own, benchmark.sizes[[item for _, item in part]])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array([at for at, _ in part])),
+                     pa.array([item for _, item in part], pa.int32()),
                      pa.array([t.decode("utf-8", "ignore") for t in own]),
-                     pa.array(keys.tolist(), pa.list_(pa.int64()))], names=["doc_id", "passage", "keys"])
+                     pa.array(keys.tolist(), pa.list_(pa.int64()))], names=["doc_id", "place", "passage", "keys"])
 
-    windows = (docs.select("doc_id", "text").mapInArrow(embed, f"doc_id {id_type}, passage string, keys array<bigint>")
-               .select("doc_id", "passage", F.posexplode("keys").alias("sample", "key")))
-    texts = shared.value.texts
-    keys = [sampled_walks([t], np.array([len(t)]))[0].tolist() for t in texts]
+    windows = (docs.select("doc_id", "text")
+               .mapInArrow(embed, f"doc_id {id_type}, place int, passage string, keys array<bigint>")
+               .select("doc_id", "place", "passage", F.posexplode("keys").alias("sample", "key")))
+    keys = [(at, sample, key) for at, text in enumerate(shared.value.texts)
+            for sample, key in enumerate(sampled_walks([text], np.array([len(text)]))[0].tolist())]
     item_type = items.schema["item_id"].dataType.simpleString()
-    item_keys = spark.createDataFrame([(i, t.decode("utf-8", "ignore"), k) for (i, _), t, k in zip(rows, texts, keys)],
-                                      f"item_id {item_type}, item string, keys array<bigint>")
-    limit = F.floor(F.length("item") * max_edit_percent / 100).cast("int")
-    return (windows.join(item_keys.select("item_id", "item", F.posexplode("keys").alias("sample", "key")),
-                         ["sample", "key"])
-            .select("doc_id", "item_id", "passage", "item").distinct()
-            .withColumn("edits", F.levenshtein("passage", "item")).where(F.col("edits") <= limit)
-            .groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits")))
+    item_keys = spark.createDataFrame(keys, "place int, sample int, key bigint")
+    item_texts = spark.createDataFrame([(at, row[0], text.decode("utf-8", "ignore"))
+                                        for at, (row, text) in enumerate(zip(rows, shared.value.texts))],
+                                       f"place int, item_id {item_type}, item string")
+    # Several samples of a window can agree; it is compared once.
+    agreeing = windows.join(item_keys, ["place", "sample", "key"]).groupBy("doc_id", "place", "passage").count()
+    limit = F.floor(F.length("item") * max_edit_percent / 100)
+    return (agreeing.join(item_texts, "place").withColumn("edits", F.levenshtein("passage", "item"))
+            .where(F.col("edits") <= limit).groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits")))
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame, max_edit_percent: int = 10) -> DataFrame:
