@@ -17,20 +17,21 @@ from __future__ import annotations
 
 import base64
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
-from shelfscope.llm.common import ranges
+from shelfscope.llm.common import binary_column, ranges
 from shelfscope.session import shuffle_partitions
 
 #: The split pattern that belongs to the rank files of this vocabulary family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPACES = re.compile(r"\s\s")
-_PIECES = re.compile(r"\s+|\S+")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -69,6 +70,26 @@ def _unpack(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
+def _distinct_words(packed_texts: list[bytes], parts: int) -> tuple[list[str], np.ndarray]:
+    """A block's distinct words ordered by hash, and the bounds of the parts
+    that the hashes fall into. The order is the same each time, so a block
+    need not be told again which words it asked for."""
+    found = set()
+    for data in packed_texts:
+        for text in _unpack(data).column(1).to_pylist():
+            found.update(words_of(text or ""))
+    words = sorted(found, key=_word_hash)
+    hashes = np.fromiter(map(_word_hash, words), np.uint64, len(words))
+    if (hashes[1:] == hashes[:-1]).any():
+        words.sort(key=lambda w: (_word_hash(w), w))
+    part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    return words, np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+
+
+def _word_hash(word: str) -> int:
+    return xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+
+
 def _int_lists(flat: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(np.int32)))
@@ -100,39 +121,33 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SP
                  pa.array([_pack(rows.take(pa.array(p))) for p in parts], pa.binary())], names=["block", "packed"])
 
     def list_words(key, table):
-        words = set()
-        for data in table.column("packed").to_pylist():
-            for text in _unpack(data).column(1).to_pylist():
-                words.update(words_of(text or ""))
-        parts = [[] for _ in range(count)]
-        for word in words:
-            parts[xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) % count].append(word)
+        words, cuts = _distinct_words(table.column("packed").to_pylist(), count)
+        parts = np.flatnonzero(np.diff(cuts))
         return pa.table({
-            "part": pa.array(range(count), pa.int32()), "block": pa.array([key[0].as_py()] * count, pa.int32()),
-            "packed": pa.array([_pack(pa.record_batch({"word": pa.array(sorted(p), pa.string())})) for p in parts],
-                               pa.binary())})
-
-    def encode(_, table):
-        encoding = _encoder(*shared.value)
-        lists = [_unpack(data).column(0).to_pylist() for data in table.column("packed").to_pylist()]
-        distinct = list(set().union(*lists))
-        ids = encoding.encode_ordinary_batch([w if w[:1] == "\n" else " " + w for w in distinct], num_threads=1)
-        of = dict(zip(distinct, ids))
-        return pa.table({"block": table.column("block"), "packed": pa.array([_pack(pa.record_batch({
-            "word": pa.array(words, pa.string()), "ids": pa.array([of[w] for w in words], pa.list_(pa.int32()))}))
-            for words in lists], pa.binary())})
+            "part": pa.array(parts, pa.int32()), "block": pa.array([key[0].as_py()] * len(parts), pa.int32()),
+            "packed": pa.array([_pack(pa.record_batch({"word": pa.array(words[cuts[p]:cuts[p + 1]], pa.string())}))
+                                for p in parts], pa.binary())})
+
+    def encode(key, table):
+        lists = [_unpack(data).column(0).combine_chunks() for data in table.column("packed").to_pylist()]
+        words = pa.concat_arrays(lists).dictionary_encode()
+        ids = _encoder(*shared.value).encode_ordinary_batch(
+            [w if w[:1] == "\n" else " " + w for w in words.dictionary.to_pylist()], num_threads=1)
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids))
+        tokens = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+        starts, places, done, packed = np.cumsum(sizes) - sizes, words.indices.to_numpy(), 0, []
+        for asked in map(len, lists):
+            own = places[done:done + asked]
+            done += asked
+            packed.append(_pack(pa.record_batch({"ids": _int_lists(tokens[ranges(starts[own], sizes[own])], sizes[own])})))
+        return pa.table({"part": pa.array([key[0].as_py()] * len(packed), pa.int32()), "block": table.column("block"),
+                         "packed": pa.array(packed, pa.binary())})
 
     def reassemble(texts, dictionary):
-        index: dict[str, int] = {}
-        flat, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for data in dictionary.column("packed").to_pylist():
-            part = _unpack(data)
-            for word in part.column(0).to_pylist():
-                index[word] = len(index)
-            lists = part.column(1).combine_chunks()
-            flat.append(lists.flatten().to_numpy())
-            lengths.append(lists.value_lengths().to_numpy().astype(np.int64))
-        tokens, sizes = np.concatenate(flat), np.concatenate(lengths)
+        index = {word: at for at, word in enumerate(_distinct_words(texts.column("packed").to_pylist(), count)[0])}
+        lists = pa.concat_arrays([_unpack(data).column(0).combine_chunks()
+                                  for data in dictionary.sort_by("part").column("packed").to_pylist()])
+        tokens, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
         starts = np.cumsum(sizes) - sizes
         out = []
         for data in texts.column("packed").to_pylist():
@@ -153,7 +168,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SP
     dealt = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
              .mapInArrow(deal, "block int, packed binary"))
     words = dealt.groupBy("block").applyInArrow(list_words, "part int, block int, packed binary")
-    encoded = words.groupBy("part").applyInArrow(encode, "block int, packed binary")
+    encoded = words.groupBy("part").applyInArrow(encode, "part int, block int, packed binary")
     schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
     return dealt.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(reassemble, schema)
 
@@ -164,19 +179,23 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     The token-byte table is sent to every executor; the vocabulary bounds it.
     NULL ids give NULL. An id outside the vocabulary raises an error.
     """
-    size = max(ranks.values()) + 1
-    table: list[bytes | None] = [None] * size
-    for token, rank in ranks.items():
-        table[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
+    tokens = sorted(ranks, key=ranks.get)
+    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+    sizes[[ranks[t] for t in tokens]] = [len(t) for t in tokens]
+    shared = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(tokens), np.uint8), sizes))
+    at = encoded.columns.index("token_ids")
 
     def decode(batches):
-        for batch in batches:
-            known, lists = shared.value, batch.column("token_ids")
-            flat = lists.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            pieces = list(map(known.__getitem__, flat.tolist()))
-            values = [b"".join(pieces[start:end]) for start, end in zip([0, *ends[:-1]], ends)]
-            yield batch.append_column("decoded", pa.array(values, pa.binary(), mask=lists.is_null().to_numpy(False)))
+        data, sizes = shared.value
+        starts = np.cumsum(sizes) - sizes
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 128):
+                batch = whole.slice(begin, 128)
+                lists = batch.column(at)
+                ids = lists.flatten().to_numpy(zero_copy_only=False)
+                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+                bounds = np.append(0, np.cumsum(sizes[ids]))[np.append(0, ends)]
+                values = binary_column(data[ranges(starts[ids], sizes[ids])], bounds)
+                yield batch.append_column("decoded", pc.if_else(lists.is_valid(), values, None))
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))

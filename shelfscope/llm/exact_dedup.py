@@ -33,9 +33,10 @@ def normalized_digest(text: str | None) -> bytes:
 
 def _slots(digests: pa.ChunkedArray | pa.Array, pages: int) -> tuple[np.ndarray, np.ndarray]:
     """Page of every digest, and its bits within that page."""
-    words = np.frombuffer(b"".join(digests.to_pylist()), np.uint64).reshape(-1, 4)
-    bits = words[:, 1:2] >> (np.arange(_PROBES, dtype=np.uint64) * np.uint64(15))
-    return (words[:, 0] % np.uint64(pages)).astype(np.int64), (bits % np.uint64(PAGE_BITS)).astype(np.int64)
+    first = np.frombuffer(b"".join(d[:8] for d in digests.to_pylist()), np.uint64)
+    mixed = (first ^ (first >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    bits = mixed[:, None] >> (np.arange(_PROBES, dtype=np.uint64) * np.uint64(15) + np.uint64(4))
+    return (first % np.uint64(pages)).astype(np.int64), (bits % np.uint64(PAGE_BITS)).astype(np.int64)
 
 
 def _bytes_of(bits: np.ndarray) -> pa.Array:
@@ -97,8 +98,9 @@ def _maybe_repeated(digests: pa.Array, filled: dict[int, bytes], pages: int) ->
     return ((bytes_at >> (7 - (bits & 7)).astype(np.uint8)) & 1).all(axis=1)
 
 
-def _flagged(digests: DataFrame, column: str, flag: str, filter_bits: int) -> DataFrame:
-    """``digests`` with a boolean column ``flag``: may the digest be repeated?"""
+def flag_repeated(digests: DataFrame, column: str, flag: str, filter_bits: int) -> DataFrame:
+    """``digests`` with a boolean column ``flag``: may the digest in ``column``
+    (8 bytes or more) be repeated? It is true for every digest that is."""
     filled = digests.sparkSession.sparkContext.broadcast(repeated_bits(digests, column, filter_bits))
     pages, at = max(1, filter_bits // PAGE_BITS), digests.columns.index(column)
 
@@ -128,7 +130,7 @@ def duplicate_groups(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFra
     schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("digest", T.BinaryType())])
     rows = stored(docs.select("doc_id", "text").mapInArrow(digest, schema)
                   .withColumn("row", F.monotonically_increasing_id()), "document_digests")
-    rows = _flagged(rows, "digest", "maybe", filter_bits)
+    rows = flag_repeated(rows, "digest", "maybe", filter_bits)
     repeated = rows.where("maybe")
     groups = stored(repeated.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
                                                    F.count(F.lit(1)).alias("group_size")), "duplicate_groups")
@@ -158,7 +160,7 @@ def drop_exact_duplicates(docs: DataFrame, filter_bits: int = FILTER_BITS) -> Da
                                                        pa.binary()))
 
     rows = docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(digest, T.BinaryType())]))
-    rows = _flagged(rows, digest, flag, filter_bits)
+    rows = flag_repeated(rows, digest, flag, filter_bits)
     repeated = rows.where(F.col(flag))
     stays = repeated.groupBy(F.col(digest).alias("_d")).agg(F.max("doc_id").alias("_id"))
     kept = repeated.join(stays, (F.col(digest) == F.col("_d")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfscope.llm import bpe, decontamination, exact_dedup, ngram_join, page_text, quality, training_order, url_rules
+from shelfscope.llm import bpe, decontamination, exact_dedup, ngram_join, page_text, quality, substring_dedup, training_order, url_rules
 from shelfscope.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -83,3 +83,33 @@ def training_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | No
     sequences = training_order.token_sequences(read_table(spark, folder, "documents"), ranks, bpe.SPLIT_PATTERN,
                                                end_id=len(ranks))
     return training_order.training_order(sequences, key)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of a document that occurred before, and where."""
+    return substring_dedup.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The good and harmless documents, as the folder's ratings teach."""
+    return quality.keep_top_grade(docs, grade_model(spark, folder, docs))
+
+
+def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of every group of equal texts."""
+    return exact_dedup.drop_exact_duplicates(docs)
+
+
+def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of every group of near copies."""
+    return ngram_join.keep_one_per_group(docs)
+
+
+def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents that hold no item of the folder's benchmark."""
+    return decontamination.drop_leaking(docs, read_table(spark, folder, "benchmark"))
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """(doc_id, token_ids) of every document."""
+    return bpe.encode_documents(docs, _ranks(None))
