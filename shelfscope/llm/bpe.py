@@ -45,13 +45,22 @@ def words_of(text: str) -> list[str]:
     after a line break.
 
     A word starts with a line break or stands for itself after one space. A
-    text with white space next to white space is one single word, since a run
-    of white space is split by what follows it.
+    text that starts with white space, or has white space next to white space,
+    is one single word after two line breaks, since a run of white space is
+    split by what follows it.
     """
-    text = "\n" + text
-    if _SPACES.search(text):
-        return [text]
-    return text.replace("\n", " \n").split(" ")[1:]
+    if _SPACES.search("\n" + text):
+        return ["\n\n" + text]
+    return ("\n" + text).replace("\n", " \n").split(" ")[1:]
+
+
+def _word_ids(words: list[str], encoding) -> list[list[int]]:
+    """The ids of each word with its space; those of a whole text follow one
+    id that stands for the line break in front."""
+    whole = [w.startswith("\n\n") for w in words]
+    texts = [w[2:] if alone else w if w[:1] == "\n" else " " + w for w, alone in zip(words, whole)]
+    return [[0, *ids] if alone else ids
+            for ids, alone in zip(encoding.encode_ordinary_batch(texts, num_threads=1), whole)]
 
 
 def _encoder(ranks: dict[bytes, int], pattern: str):
@@ -131,8 +140,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SP
     def encode(key, table):
         lists = [_unpack(data).column(0).combine_chunks() for data in table.column("packed").to_pylist()]
         words = pa.concat_arrays(lists).dictionary_encode()
-        ids = _encoder(*shared.value).encode_ordinary_batch(
-            [w if w[:1] == "\n" else " " + w for w in words.dictionary.to_pylist()], num_threads=1)
+        ids = _word_ids(words.dictionary.to_pylist(), _encoder(*shared.value))
         sizes = np.fromiter(map(len, ids), np.int32, len(ids))
         tokens = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
         starts, places, done, packed = np.cumsum(sizes) - sizes, words.indices.to_numpy(), 0, []

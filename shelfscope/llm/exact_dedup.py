@@ -43,8 +43,22 @@ def _bytes_of(bits: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())
 
 
-def repeated_bits(digests: DataFrame, column: str, filter_bits: int = FILTER_BITS) -> dict[int, bytes]:
-    """Pages of the filter bits that two or more digests set, by page number.
+def _in_large_parts(batches, rows: int = 1_000_000):
+    """The first column of record batches, joined to parts of ``rows`` or more
+    so that the work per filter page is shared by many digests."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch.column(0))
+        count += batch.num_rows
+        if count >= rows:
+            yield pa.concat_arrays(waiting)
+            waiting, count = [], 0
+    if count:
+        yield pa.concat_arrays(waiting)
+
+
+def repeated_bits(digests: DataFrame, column: str, filter_bits: int = FILTER_BITS) -> np.ndarray:
+    """The filter's bytes, with the bits that two or more digests set.
 
     Every task builds the touched pages of its own part; pages are merged by
     page number. At most ``filter_bits`` / 8 bytes reach the driver.
@@ -53,11 +67,11 @@ def repeated_bits(digests: DataFrame, column: str, filter_bits: int = FILTER_BIT
 
     def build(batches):
         own: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            page, bits = _slots(batch.column(0), pages)
+        for part in _in_large_parts(batches):
+            page, bits = _slots(part, pages)
             order = np.argsort(page, kind="stable")
             cuts = np.flatnonzero(np.diff(page[order])) + 1
-            for rows in np.split(order, cuts) if len(order) else ():
+            for rows in np.split(order, cuts):
                 once, twice = own.setdefault(int(page[rows[0]]),
                                              (np.zeros(PAGE_BITS, bool), np.zeros(PAGE_BITS, bool)))
                 seen = np.bincount(bits[rows].ravel(), minlength=PAGE_BITS)
@@ -84,29 +98,26 @@ def repeated_bits(digests: DataFrame, column: str, filter_bits: int = FILTER_BIT
                 names=["page", "twice"])
 
     parts = digests.select(column).mapInArrow(build, "page int, once binary, twice binary")
-    return {r.page: r.twice for r in parts.repartition("page").mapInArrow(merge, "page int, twice binary").collect()
-            if any(r.twice)}
+    filled = np.zeros((pages, PAGE_BITS // 8), np.uint8)
+    for row in parts.repartition("page").mapInArrow(merge, "page int, twice binary").toLocalIterator():
+        filled[row.page] = np.frombuffer(row.twice, np.uint8)
+    return filled
 
 
-def _maybe_repeated(digests: pa.Array, filled: dict[int, bytes], pages: int) -> np.ndarray:
-    page, bits = _slots(digests, pages)
-    bytes_at = np.zeros(bits.shape, np.uint8)
-    for p in np.unique(page):
-        if p in filled:
-            rows = page == p
-            bytes_at[rows] = np.frombuffer(filled[p], np.uint8)[bits[rows] >> 3]
-    return ((bytes_at >> (7 - (bits & 7)).astype(np.uint8)) & 1).all(axis=1)
+def _maybe_repeated(digests: pa.Array, filled: np.ndarray) -> np.ndarray:
+    page, bits = _slots(digests, len(filled))
+    return ((filled[page[:, None], bits >> 3] >> (7 - (bits & 7)).astype(np.uint8)) & 1).all(axis=1)
 
 
 def flag_repeated(digests: DataFrame, column: str, flag: str, filter_bits: int) -> DataFrame:
     """``digests`` with a boolean column ``flag``: may the digest in ``column``
     (8 bytes or more) be repeated? It is true for every digest that is."""
     filled = digests.sparkSession.sparkContext.broadcast(repeated_bits(digests, column, filter_bits))
-    pages, at = max(1, filter_bits // PAGE_BITS), digests.columns.index(column)
+    at = digests.columns.index(column)
 
     def test(batches):
         for batch in batches:
-            yield batch.append_column(flag, pa.array(_maybe_repeated(batch.column(at), filled.value, pages)))
+            yield batch.append_column(flag, pa.array(_maybe_repeated(batch.column(at), filled.value)))
 
     return digests.mapInArrow(test, T.StructType([*digests.schema.fields, T.StructField(flag, T.BooleanType())]))
 

@@ -96,9 +96,10 @@ def _sigmoid(x):
 
 
 def fit_grades(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, n_grades: int,
-               penalty: float = 1e-4, rounds: int = 250, min_documents: int = 3) -> GradeModel:
-    """Maximum likelihood with an L1 ``penalty``, by proximal adaptive gradient
-    steps. Features of fewer than ``min_documents`` documents are left out."""
+               penalty: float = 0.3, rounds: int = 250, min_documents: int = 3) -> GradeModel:
+    """Maximum likelihood with an L1 ``penalty`` (a Laplace prior, so it weighs
+    less the more documents there are), by proximal adaptive gradient steps.
+    Features of fewer than ``min_documents`` documents are left out."""
     grades = np.asarray(grades, np.int64)
     count = len(features)
     if not count:
@@ -120,7 +121,7 @@ def fit_grades(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray
         squares += slope ** 2
         step = 0.5 / np.sqrt(squares)
         weights -= step * slope
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * penalty, 0)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * penalty / count, 0)
         push = (np.bincount(grades, high * (1 - high) / likelihood, n_grades)[:-1]
                 - np.bincount(grades, low * (1 - low) / likelihood, n_grades)[1:]) / count
         cut_squares += push ** 2
