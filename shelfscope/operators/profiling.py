@@ -104,10 +104,14 @@ def field_quality_profile(items: DataFrame, fields=None) -> DataFrame:
                for f in fields]
     long = items.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
     per_value = long.groupBy("field", "value", "blank").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("field").agg(
+    # Every field has a row, also when there are no items.
+    names = items.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, fields))).alias("field"))
+    counted = per_value.groupBy("field").agg(
         F.sum("n").alias("total"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(F.col("blank"), F.col("n")).otherwise(0)).alias("blanks"),
         F.count("value").alias("distinct_values"),
-    ).select("field", F.col("total").cast("long"), F.col("nulls").cast("long"),
-             F.col("blanks").cast("long"), F.col("distinct_values").cast("long"))
+    )
+    return names.join(counted, "field", "left").select(
+        "field", *(F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                   for c in ("total", "nulls", "blanks", "distinct_values")))

@@ -11,7 +11,6 @@ the input, and the fit is repeatable for a seed.
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -82,12 +81,16 @@ def standardize(df: DataFrame, columns, out_columns, scaling: Scaling | None = N
     return df.withColumns({o: scaling.z(c) for c, o in zip(columns, out_columns)}), scaling
 
 
-def stable_layout(df: DataFrame, count: int, rows_per_partition: int = 1_000_000) -> DataFrame:
-    """Hash-partition on every column into ceil(count / rows_per_partition)
-    partitions and sort within them: a layout fixed by the data alone."""
-    n = max(1, math.ceil(count / rows_per_partition))
+#: Partitions that a fit works on. Segments depend on this number, so it is
+#: fixed and not derived from the data or the cluster.
+LAYOUT_PARTITIONS = 16
+
+
+def stable_layout(df: DataFrame, partitions: int = LAYOUT_PARTITIONS) -> DataFrame:
+    """Hash-partition on every column into ``partitions`` and sort within them:
+    a layout fixed by the data alone."""
     cols = df.columns
-    return df.repartition(n, *cols).sortWithinPartitions(*cols)
+    return df.repartition(partitions, *cols).sortWithinPartitions(*cols)
 
 
 @dataclass
@@ -108,7 +111,7 @@ class Segmentation:
 
 def fit_segments(df: DataFrame, columns, k: int = 4, seed: int = 42, max_iter: int = 20,
                  tol: float = 1e-4, out: str = "cluster",
-                 rows_per_partition: int = 1_000_000) -> Segmentation:
+                 partitions: int = LAYOUT_PARTITIONS) -> Segmentation:
     """Z-score ``columns`` and fit Euclidean k-means (k-means|| start).
 
     Adds ``out``: index of the nearest fitted center (ties to the lower
@@ -116,11 +119,11 @@ def fit_segments(df: DataFrame, columns, k: int = 4, seed: int = 42, max_iter: i
     convention on top.
     """
     z_cols = [f"_z_{c}" for c in columns]
-    # The input is read once for the statistics and once to lay it out.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # Laid out by the input's own columns: scaled values can differ in their
+    # last digit between runs, which would move rows to other partitions.
+    source = stable_layout(df, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     scaled, scaling = standardize(source, columns, z_cols)
-    laid = stable_layout(scaled, scaling.count, rows_per_partition)
-    vec = VectorAssembler(inputCols=z_cols, outputCol="_features", handleInvalid="skip").transform(laid)
+    vec = VectorAssembler(inputCols=z_cols, outputCol="_features", handleInvalid="skip").transform(scaled)
     # k-means passes over the training frame once per iteration.
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     vec.count()

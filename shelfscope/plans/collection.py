@@ -22,12 +22,11 @@ def drop_repeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.drop_repeated(crawl_items(spark, folder))
 
 
-def upsert_catalog(spark: SparkSession, folder: str, catalog_root: str | None = None,
-                   batch_id: int = 0) -> DataFrame:
+def upsert_catalog(spark: SparkSession, folder: str, catalog_root: str | None = None) -> DataFrame:
     """Merge the collection into the catalog table keyed by link and return
     the catalog's current state."""
     root = catalog_root or run_dir(spark, "catalog")
-    merge_batch(spark, root, crawl_items(spark, folder), batch_id)
+    merge_batch(spark, root, crawl_items(spark, folder))
     return read_catalog(spark, root)
 
 

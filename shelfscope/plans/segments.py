@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfscope.operators import segmentation as seg_ops, trends as trend_ops, views as view_ops
-from shelfscope.session import run_dir
+from shelfscope.session import ensure_checkpoint_dir, run_dir
 from shelfscope.sources.sinks import publish_table
 from shelfscope.sources.tables import warehouse
 
@@ -106,9 +106,13 @@ def label_trends(spark: SparkSession, folder: str, target: str | None = None,
 
 
 def _trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled segments for the trend reports: the stored assignments,
-    labelled on the fly."""
-    return trend_ops.label_trends(segment_catalog(spark, folder))
+    """Labelled segments for the trend reports, fitted on the snapshot. Reports
+    leave the stored assignments alone."""
+    ensure_checkpoint_dir(spark)
+    seg = _fit(spark, folder)
+    assigned = seg.assignments.select(*SEGMENT_COLUMNS).checkpoint(eager=True)
+    seg.release()
+    return trend_ops.label_trends(assigned)
 
 
 def games_per_trend(spark: SparkSession, folder: str) -> DataFrame:

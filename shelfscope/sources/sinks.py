@@ -25,7 +25,8 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 CSV_READ_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8",
-                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                    "lineSep": "\n"}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -123,13 +124,14 @@ class DocumentCollection:
     ``format="json"`` keeps the collection as JSON files below ``path``;
     ``format="mongodb"`` (with the MongoDB Spark connector on the classpath)
     writes to a server collection named in ``options``. Inserts never
-    upsert: a document whose ``_id`` already exists, or that exceeds
-    ``max_document_bytes``, is refused and reported instead.
+    upsert: a document whose ``_id`` already exists is refused and reported
+    instead. ``max_document_bytes`` states the size limit of the store, if it
+    has one; larger documents are refused too.
     """
     path: str
     format: str = "json"
     options: dict = field(default_factory=dict)
-    max_document_bytes: int = 16 * 1024 * 1024
+    max_document_bytes: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         if self.format == "json":
@@ -155,8 +157,11 @@ def sink_documents(items: DataFrame, collection: DocumentCollection, key: str =
     oversized document. The rest are written in one append.
     """
     spark = items.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Two branches read the row numbers, which are only the same in both once
+    # they are stored.
     docs = items.select(F.col(key).alias("_id"), *ITEM_FIELDS) \
-        .withColumn("_rid", F.monotonically_increasing_id())
+        .withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     size = F.length(F.encode(F.to_json(F.struct(*[c for c in docs.columns if c != "_rid"]),
                                        {"ignoreNullFields": "false"}), "UTF-8"))
     # The first row of each _id in input order is the one the store would
@@ -171,11 +176,11 @@ def sink_documents(items: DataFrame, collection: DocumentCollection, key: str =
     else:
         staged = staged.withColumn("_stored", F.lit(None).cast("string"))
     reason = F.when(F.col("_id").isNull(), F.lit("missing_id")) \
-        .when(F.col("_stored").isNotNull() | (F.col("_rid") != F.col("_first")), F.lit("duplicate_id")) \
-        .when(F.col("_size") > collection.max_document_bytes, F.lit("too_large"))
+        .when(F.col("_stored").isNotNull() | (F.col("_rid") != F.col("_first")), F.lit("duplicate_id"))
+    if collection.max_document_bytes is not None:
+        reason = reason.when(F.col("_size") > collection.max_document_bytes, F.lit("too_large"))
     # The decision reads the collection that is about to be written, so it is
     # materialized first: a cached plan would be recomputed after the write.
-    ensure_checkpoint_dir(spark)
     decided = staged.withColumn("reason", reason) \
         .drop("_size", "_rid", "_first", "_stored") \
         .checkpoint(eager=True)
@@ -190,15 +195,18 @@ def sink_documents(items: DataFrame, collection: DocumentCollection, key: str =
 def publish_table(df: DataFrame, name: str, root: str, bucket_by: str | None = None,
                   buckets: int | None = None) -> str:
     """Write ``df`` to a fresh folder below ``root`` and (re)point the catalog
-    table ``name`` at it. Earlier copies stay where they are; only the
-    catalog entry is replaced. With ``bucket_by`` the files are bucketed and
-    sorted on that column, so joins and lookups on it skip the shuffle."""
+    table ``name`` at it once it is complete, so a failed write leaves the old
+    table as it was. Earlier copies stay where they are; only the catalog
+    entry is replaced. With ``bucket_by`` the files are bucketed and sorted on
+    that column, so joins and lookups on it skip the shuffle."""
     spark = df.sparkSession
-    location = f"{root.rstrip('/')}/{name.replace('.', '/')}/{uuid.uuid4().hex}"
+    copy = uuid.uuid4().hex
+    location = f"{root.rstrip('/')}/{name.replace('.', '/')}/{copy}"
     writer = df.write.option("path", location)
     if bucket_by:
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         writer = writer.bucketBy(n, bucket_by).sortBy(bucket_by)
+    writer.format("parquet").saveAsTable(f"{name}_{copy}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.format("parquet").saveAsTable(name)
+    spark.sql(f"ALTER TABLE {name}_{copy} RENAME TO {name}")
     return location

@@ -22,7 +22,7 @@ def catalog_upsert_stream(spark: SparkSession, documents: DataFrame, root: str)
 def _writer(documents: DataFrame, root: str):
     catalog_root = f"{root}/catalog"
     return documents.writeStream.foreachBatch(
-        lambda batch, batch_id: merge_batch(batch.sparkSession, catalog_root, batch, batch_id))
+        lambda batch, _: merge_batch(batch.sparkSession, catalog_root, batch))
 
 
 def start_catalog_upsert(documents: DataFrame, root: str, every: str = "1 minute"):

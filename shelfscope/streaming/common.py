@@ -10,12 +10,14 @@ from shelfscope.sources.catalog_store import _exists, _fs
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema=None,
                  files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over ``<folder>/<name>*.parquet`` (one or many files)."""
-    schema = schema or spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream over ``<folder>/<name>*.parquet``: files, or folders of
+    files as Spark writes tables."""
+    folder = folder.rstrip("/")
+    schema = schema or spark.read.parquet(f"{folder}/{name}.parquet").schema
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def committed(spark: SparkSession, path: str) -> bool:

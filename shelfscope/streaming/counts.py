@@ -9,53 +9,39 @@ from shelfscope.streaming.common import (
     batch_folders, run_available, run_continuously, table_stream, write_once,
 )
 
-LATENESS = "14 days"
 
-
-def daily_counts_stream(spark: SparkSession, documents: DataFrame, root: str,
-                        lateness: str = LATENESS) -> DataFrame:
+def daily_counts_stream(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Per UTC crawl day: documents and distinct link keys.
 
-    State is kept per (day, link key), so a busy day spreads over many keys
-    and tasks. Each micro-batch emits the updated counts of the keys it
-    touched; they are appended with the batch id, and the current count of a
-    key is its latest update. Rows more than ``lateness`` behind the latest
-    crawl time seen may be dropped by the watermark; all others count.
+    Each micro-batch stores its own counts per (day, link key), once per
+    batch id; reading adds them up. A document counts however late it comes,
+    and no state is held between batches.
     """
-    run_available(_writer(documents, root, lateness), f"{root}/_checkpoint")
+    run_available(_writer(documents, root), f"{root}/_checkpoint")
     return current_daily_counts(spark, f"{root}/updates")
 
 
-def _writer(documents: DataFrame, root: str, lateness: str):
-    per_key = (documents.select("crawled_at", link_key(F.col("link")).alias("link_key"))
-               .withWatermark("crawled_at", lateness)
-               .groupBy(F.window("crawled_at", "1 day").alias("day"), "link_key")
-               .agg(F.count(F.lit(1)).alias("documents")))
-    updates = f"{root}/updates"
-
+def _writer(documents: DataFrame, root: str):
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.select(utc_day(F.col("day.start")).alias("crawl_day"), "link_key",
-                                "documents", F.lit(batch_id).alias("batch_id")),
-                   f"{updates}/batch={batch_id}")
+        counts = (batch.select(utc_day(F.col("crawled_at")).alias("crawl_day"), link_key(F.col("link")).alias("link_key"))
+                  .groupBy("crawl_day", "link_key").agg(F.count(F.lit(1)).alias("documents")))
+        write_once(counts, f"{root}/updates/batch={batch_id}")
 
-    return per_key.writeStream.outputMode("update").foreachBatch(store)
+    return documents.writeStream.foreachBatch(store)
 
 
-def start_daily_counts(documents: DataFrame, root: str, lateness: str = LATENESS,
-                       every: str = "1 minute"):
+def start_daily_counts(documents: DataFrame, root: str, every: str = "1 minute"):
     """Run the day counts continuously; read them with
     ``current_daily_counts(spark, root + "/updates")``."""
-    return run_continuously(_writer(documents, root, lateness), f"{root}/_checkpoint", every)
+    return run_continuously(_writer(documents, root), f"{root}/_checkpoint", every)
 
 
 def current_daily_counts(spark: SparkSession, updates: str) -> DataFrame:
     paths = [p for _, p in batch_folders(spark, updates)]
     if not paths:
         return spark.createDataFrame([], "crawl_day date, documents bigint, distinct_links bigint")
-    rows = spark.read.parquet(*paths)
-    latest = rows.groupBy("crawl_day", "link_key").agg(
-        F.max_by("documents", "batch_id").alias("documents"))
-    return latest.groupBy("crawl_day").agg(
+    per_link = spark.read.parquet(*paths).groupBy("crawl_day", "link_key").agg(F.sum("documents").alias("documents"))
+    return per_link.groupBy("crawl_day").agg(
         F.sum("documents").cast("long").alias("documents"),
         F.count("link_key").alias("distinct_links"))
 

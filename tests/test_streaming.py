@@ -7,7 +7,7 @@ from pyspark.sql import Window, functions as F
 
 from shelfscope.operators import extraction
 from shelfscope.plans import collection, feeds as feed_plans
-from shelfscope.sources.catalog_store import merge_batch, read_catalog
+from shelfscope.sources.catalog_store import compact_catalog, merge_batch, read_catalog
 from shelfscope.sources.tables import crawl_items, item_feed, store_pages
 from shelfscope.streaming import catalog, counts, feeds, pages
 from shelfscope.streaming.common import table_stream
@@ -46,10 +46,9 @@ def test_catalog_merge_replay_and_order(spark, sf001, scratch):
     items = crawl_items(spark, sf001)
     halves = items.randomSplit([0.5, 0.5], seed=3)
     root = f"{scratch}/cat"
-    merge_batch(spark, root, halves[1], 0)
-    merge_batch(spark, root, halves[0], 1)
-    assert not merge_batch(spark, root, halves[0], 1)
-    merge_batch(spark, root, halves[0], 2)
+    assert merge_batch(spark, root, halves[1])
+    assert merge_batch(spark, root, halves[0])
+    assert not merge_batch(spark, root, halves[0])
     want = collection.upsert_catalog(spark, sf001, catalog_root=f"{scratch}/whole")
     assert rows(read_catalog(spark, root)) == rows(want)
 
@@ -169,12 +168,33 @@ def test_catalog_merge_recovers_from_a_crash_mid_batch(spark, sf001, scratch):
     items = crawl_items(spark, sf001)
     first, second = items.randomSplit([0.5, 0.5], seed=11)
     root = f"{scratch}/cat"
-    merge_batch(spark, root, first, 0)
-    # A crash after the ledger of batch 1 was written and while its catalog
-    # version was half written (no commit marker).
-    second.select("doc_id").write.parquet(f"{root}/ledger/batch=1")
-    os.makedirs(f"{root}/version=1")
-    open(f"{root}/version=1/part-partial.parquet", "w").close()
-    assert merge_batch(spark, root, second, 1)
+    merge_batch(spark, root, first)
+    # A crash after the ledger of the second batch was written and while its
+    # summary was half written (no commit marker).
+    second.select("doc_id", "loaded_at").write.parquet(f"{root}/ledger/broken")
+    os.makedirs(f"{root}/summary/broken")
+    open(f"{root}/summary/broken/part-partial.parquet", "w").close()
+    assert merge_batch(spark, root, second)
     want = collection.upsert_catalog(spark, sf001, catalog_root=f"{scratch}/whole")
     assert rows(read_catalog(spark, root)) == rows(want)
+    compact_catalog(spark, root, f"{scratch}/compact")
+    assert not merge_batch(spark, f"{scratch}/compact", second)
+    assert rows(read_catalog(spark, f"{scratch}/compact")) == rows(want)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, scratch):
+    crawl_items(spark, sf001).repartition(3).write.parquet(f"{scratch}/src/crawl_items.parquet")
+    got = catalog.stream_catalog_upsert(spark, f"{scratch}/src", f"{scratch}/cat")
+    assert rows(got) == rows(collection.upsert_catalog(spark, sf001))
+    days = counts.stream_daily_crawl_counts(spark, f"{scratch}/src", f"{scratch}/days")
+    assert days.agg(F.sum("documents")).first()[0] == crawl_items(spark, sf001).count()
+
+
+def test_a_document_counts_however_late(spark, scratch):
+    rows_ = [("2026-03-23 01:00:00", "https://s.com/a"), ("2026-01-01 01:00:00", "https://s.com/b")]
+    for i, (at, link) in enumerate(rows_):
+        spark.createDataFrame([(at, link)], "crawled_at string, link string").withColumn(
+            "crawled_at", F.to_timestamp("crawled_at")).write.parquet(f"{scratch}/src/crawl_items_{i}.parquet")
+    schema = spark.read.parquet(f"{scratch}/src/crawl_items_0.parquet").schema
+    got = counts.daily_counts_stream(spark, table_stream(spark, f"{scratch}/src", "crawl_items", schema, 1), f"{scratch}/o")
+    assert sorted(str(r.crawl_day) for r in got.collect()) == ["2026-01-01", "2026-03-23"]
