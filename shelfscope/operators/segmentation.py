@@ -2,8 +2,8 @@
 
 The features are z-scored with the mean and sample standard deviation of the
 whole input, found in one aggregation (a single row of statistics). Before
-fitting, rows are hash-partitioned on their values into a number of
-partitions that depends only on the row count and sorted within partitions,
+fitting, rows are hash-partitioned on their values into a fixed number of
+partitions and sorted within them,
 so k-means|| initialisation sees the same layout whatever the partitioning of
 the input, and the fit is repeatable for a seed.
 """
