@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, functions as F
 
@@ -135,6 +136,18 @@ def fit_segments(df: DataFrame, columns, k: int = 4, seed: int = 42, max_iter: i
     return Segmentation(assigned, model, scaling, list(columns), vec)
 
 
+def segmentation_quality(seg: Segmentation) -> tuple[float, float | None]:
+    """Sum of squared distances to the nearest centers, and mean silhouette
+    (squared Euclidean; None when only one segment has rows)."""
+    z_cols = [F.col(f"_z_{c}") for c in seg.features]
+    distances = [sum((z - v) * (z - v) for z, v in zip(z_cols, center)) for center in seg.centers()]
+    rows = seg.model.transform(seg.training)
+    cluster = seg.model.getPredictionCol()
+    stats = rows.agg(F.sum(F.array_min(F.array(*distances))).alias("cost"), F.min(cluster) < F.max(cluster)).first()
+    evaluator = ClusteringEvaluator(featuresCol="_features", predictionCol=cluster)
+    return stats[0], evaluator.evaluate(rows) if stats[1] else None
+
+
 def report_segments(seg: Segmentation) -> None:
     """Log the fitted centers and cluster sizes, as the job reports them."""
     for i, c in enumerate(seg.centers()):

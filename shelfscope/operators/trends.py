@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shelfscope.functions import release_year, rounded_mean
@@ -59,6 +61,35 @@ def label_trends(segments: DataFrame, labels=None, cluster: str = "cluster",
         "trend_label", F.coalesce(F.try_element_at(mapping, F.col(cluster)), F.lit(OTHER_LABEL)))
 
 
+def segment_migration(history: DataFrame, days=None, segments: int = 4) -> DataFrame:
+    """Games whose segment differs between two stored days, by default the two
+    latest.
+
+    Every day's fit numbers its segments afresh. The earlier numbers are first
+    translated by the one-to-one mapping under which most games keep their
+    segment; of equally good ones, the first in order counts. A game is a
+    (game_id, name) pair; one with several segments on a day is left out. With
+    fewer than two days there are no rows.
+    """
+    if days is None:
+        days = [r[0] for r in history.select("segmented_on").distinct()
+                .orderBy(F.col("segmented_on").desc()).limit(2).collect()]
+    earlier, later = (min(days), max(days)) if len(days) == 2 else (None, None)
+
+    def only(day):
+        cluster = F.when(F.col("segmented_on") == F.lit(day).cast("date"), F.col("cluster"))
+        return F.when(F.min(cluster) == F.max(cluster), F.min(cluster))
+
+    followed = (history.groupBy("game_id", "name").agg(only(earlier).alias("previous_cluster"), only(later).alias("cluster"))
+                .where("previous_cluster IS NOT NULL AND cluster IS NOT NULL"))
+    kept = {(r[0], r[1]): r[2] for r in followed.groupBy("previous_cluster", "cluster").count().collect()}
+    best = max(permutations(range(segments)), key=lambda p: sum(kept.get(pair, 0) for pair in enumerate(p)))
+    before = label_trends(followed, cluster="previous_cluster", renumber=dict(enumerate(best))) \
+        .withColumnRenamed("trend_label", "previous_trend")
+    return (label_trends(before.where("previous_cluster <> cluster")).withColumnRenamed("trend_label", "trend")
+            .select("game_id", "name", "previous_cluster", "cluster", "previous_trend", "trend"))
+
+
 def games_per_trend(trends: DataFrame) -> DataFrame:
     return trends.groupBy("trend_label").agg(F.count(F.lit(1)).alias("games"))
 

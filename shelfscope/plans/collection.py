@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import dedup, profiling
+from shelfscope.operators import dedup, profiling, tracking
 from shelfscope.session import run_dir
 from shelfscope.sources.catalog_store import merge_batch, read_catalog
 from shelfscope.sources.tables import crawl_items
@@ -55,6 +55,21 @@ def field_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.field_quality_profile(crawl_items(spark, folder))
 
 
+def price_drop_alerts(spark: SparkSession, folder: str, threshold: float = 0.15) -> DataFrame:
+    """Games whose latest price fell by more than ``threshold``."""
+    return tracking.price_drop_alerts(crawl_items(spark, folder), threshold)
+
+
+def daily_genre_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Games on sale per day and genre."""
+    return tracking.daily_genre_discounts(crawl_items(spark, folder))
+
+
+def attribute_unlinked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The game that each document without a link belongs to."""
+    return tracking.attribute_unlinked_items(crawl_items(spark, folder))
+
+
 # Reference SQL (DuckDB) over crawl_items.
 
 LINK_KEY_SQL = """CASE WHEN link IS NULL THEN NULL ELSE
@@ -139,6 +154,40 @@ SELECT *,
 FROM c
 """
 
+PRICE_DROPS_SQL = f"""
+WITH r AS (SELECT ({LINK_KEY_SQL}) AS link, doc_id, crawled_at, final_price_number_discount AS price
+           FROM crawl_items WHERE link IS NOT NULL),
+a AS (SELECT *, dense_rank() OVER (PARTITION BY link ORDER BY crawled_at DESC) AS age,
+             row_number() OVER (PARTITION BY link, crawled_at ORDER BY doc_id DESC) AS copy FROM r),
+p AS (SELECT l.link, l.doc_id, l.crawled_at, b.price AS previous_price, l.price AS latest_price,
+             (b.price - l.price) / b.price AS drop_share
+      FROM a l JOIN a b ON b.link = l.link AND l.age = 1 AND b.age = 2 AND l.copy = 1 AND b.copy = 1
+      WHERE b.price > 0)
+SELECT * FROM p WHERE drop_share > 0.15
+"""
+
+GENRE_DISCOUNTS_SQL = f"""
+WITH r AS (SELECT ({LINK_KEY_SQL}) AS link, doc_id, crawled_at, trim(game_tag, ' ') AS game_tag,
+                  coalesce(final_price_number_discount < final_price_number_original, false) AS sale
+           FROM crawl_items WHERE link IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series(min(crawled_at)::DATE, max(crawled_at)::DATE, INTERVAL 1 DAY)) AS DATE) AS day
+      FROM r),
+s AS (SELECT day, link, arg_max({{'tag': game_tag, 'sale': sale}}, (crawled_at, doc_id)) AS s
+      FROM d JOIN r ON r.crawled_at::DATE <= d.day GROUP BY day, link)
+SELECT day, s.tag AS game_tag, count(*) AS games, count(*) FILTER (WHERE s.sale) AS on_sale,
+       count(*) FILTER (WHERE s.sale) / count(*) AS share_on_sale
+FROM s GROUP BY ALL
+"""
+
+UNLINKED_ITEMS_SQL = f"""
+WITH r AS (SELECT ({LINK_KEY_SQL}) AS link, doc_id, nullif(trim(name, ' '), '') AS name,
+                  nullif(description, '') AS description FROM crawl_items)
+SELECT u.doc_id, CASE WHEN count(DISTINCT g.link) = 1 THEN min(g.link) END AS link,
+       count(DISTINCT g.link) AS candidates
+FROM r u LEFT JOIN r g ON g.link IS NOT NULL AND g.name = u.name AND g.description = u.description
+WHERE u.link IS NULL GROUP BY u.doc_id
+"""
+
 
 def _profile_sql(field: str, numeric: bool) -> str:
     blank = "0" if numeric else f"count(*) FILTER (WHERE regexp_full_match({field}, '\\s*'))"

@@ -14,7 +14,7 @@ from shelfscope.plans.cleaning import CLEANED_TEXT_FIELDS_SQL, VALID_ITEMS_SQL
 from shelfscope.plans.views import CLUSTERING_VIEW_SQL, GAMES_FULL_SQL, TAG_YEAR_DASHBOARD_SQL
 from shelfscope.schemas import GAMES_FULL_COLUMNS, ITEM_FIELDS, WAREHOUSE_COLUMNS
 from shelfscope.session import run_dir
-from shelfscope.sources import sinks
+from shelfscope.sources import connectors, sinks
 from shelfscope.sources.tables import crawl_items, warehouse
 
 WAREHOUSE_DB = "shelfscope_warehouse"
@@ -65,6 +65,15 @@ def sink_documents(spark: SparkSession, folder: str, collection: sinks.DocumentC
     return summary.groupBy("outcome").agg(F.count(F.lit(1)).alias("documents"))
 
 
+def scan_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store every crawled item as a document with all its fields, and read
+    the whole collection back as typed rows."""
+    docs = crawl_items(spark, folder).withColumnRenamed("doc_id", "_id")
+    coll = sinks.DocumentCollection(target or run_dir(spark, "documents"))
+    coll.write(docs)
+    return connectors.scan_documents(spark, coll.path, schema=docs.schema).withColumnRenamed("_id", "doc_id")
+
+
 def fan_out_sinks(spark: SparkSession, folder: str, target: str | None = None,
                   collection: sinks.DocumentCollection | None = None) -> DataFrame:
     """Send each validated item to JSON lines, CSV and the document store in
@@ -193,3 +202,5 @@ SELECT 'vw_game_clustering', (SELECT count(*) FROM ({CLUSTERING_VIEW_SQL}) c)
 UNION ALL
 SELECT 'vw_game_dashboard', (SELECT count(*) FROM ({TAG_YEAR_DASHBOARD_SQL}) d)
 """
+
+STORED_DOCUMENTS_SQL = "SELECT * FROM crawl_items"

@@ -3,12 +3,13 @@ its stored assignments, trend labels and the trend reports."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfscope.operators import segmentation as seg_ops, trends as trend_ops, views as view_ops
 from shelfscope.session import ensure_checkpoint_dir, run_dir
 from shelfscope.sources.sinks import publish_table
-from shelfscope.sources.tables import warehouse
+from shelfscope.sources.tables import read_table, warehouse
 
 # Fixed segment centers in original units: (original price, discount ratio).
 FIXED_CENTERS = [(5.0, 0.05), (70.0, 0.05), (30.0, 0.80), (35.0, 0.30)]
@@ -147,6 +148,52 @@ def cluster_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("vw_game_clusters_dashboard")
 
 
+def compare_segment_counts(spark: SparkSession, folder: str, counts=range(2, 9), seed: int = 42) -> DataFrame:
+    """Centers, cost and silhouette of a fit per number of segments."""
+    rows = []
+    for k in counts:
+        seg = _fit(spark, folder, k, seed)
+        rows.append((k, seg.centers(), *seg_ops.segmentation_quality(seg)))
+        seg.release()
+    return spark.createDataFrame(rows, "k int, centers array<array<double>>, cost double, silhouette double")
+
+
+def segment_migration(spark: SparkSession, folder: str, days=None) -> DataFrame:
+    """Games that changed segment between the two latest stored days."""
+    return trend_ops.segment_migration(read_table(spark, folder, "segment_history"), days)
+
+
+def publish_dashboards(spark: SparkSession, folder: str, target: str | None = None,
+                       database: str = "shelfscope_dashboards") -> DataFrame:
+    """Replace every dashboard table, all trend reports from one segmentation;
+    one row per table with its rows and the games they count."""
+    root = target or run_dir(spark, "dashboards")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/_database'")
+    t = warehouse(spark, folder)
+    trends = _trends(spark, folder)
+    full = view_ops.games_full(t["games"], t["game_companies"], t["game_details"],
+                               t["system_requirements"]).persist(StorageLevel.MEMORY_AND_DISK)
+    view = view_ops.clustering_view(full)
+    tables = {
+        "games_per_trend": trend_ops.games_per_trend(trends),
+        "trend_by_genre": trend_ops.trend_by_genre(trends),
+        "trend_by_year": trend_ops.trend_by_year(trends, t["games"]),
+        "trend_by_publisher": trend_ops.trend_by_publisher(trends, t["game_companies"]),
+        "cluster_dashboard": trend_ops.cluster_dashboard(trend_ops.game_clusters(trends), view),
+        "tag_year_dashboard": view_ops.tag_year_dashboard(view),
+        "price_vs_popularity": view_ops.price_vs_popularity(view),
+        "price_segments": view_ops.price_segments(full),
+    }
+    rows = []
+    for name, table in tables.items():
+        publish_table(table, f"{database}.{name}", root)
+        games = "games" if "games" in table.columns else "total_games"
+        stored = spark.table(f"{database}.{name}").agg(F.count(F.lit(1)), F.coalesce(F.sum(games), F.lit(0))).first()
+        rows.append((name, *stored))
+    full.unpersist()
+    return spark.createDataFrame(rows, "table_name string, rows bigint, games bigint")
+
+
 # Reference SQL (DuckDB) for the segmentation inputs and the fixed-center scoring.
 
 CLUSTER_FEATURES_SQL = """
@@ -191,3 +238,21 @@ d AS (SELECT z.rid, z.game_id, z.price_original, z.discount_percent, c.i,
 SELECT game_id, price_original, discount_percent, CAST(arg_min(i, (dist, i)) AS INTEGER) AS cluster
 FROM d GROUP BY rid, game_id, price_original, discount_percent
 """
+
+SEGMENT_MIGRATION_SQL = """
+WITH days AS (SELECT DISTINCT segmented_on AS day FROM segment_history ORDER BY day DESC LIMIT 2),
+f AS (SELECT game_id, name, min(cluster) FILTER (WHERE segmented_on = (SELECT min(day) FROM days)) AS a,
+             min(cluster) FILTER (WHERE segmented_on = (SELECT max(day) FROM days)) AS b
+      FROM segment_history WHERE segmented_on IN (SELECT day FROM days) AND (SELECT count(*) FROM days) = 2
+      GROUP BY game_id, name
+      HAVING count(DISTINCT cluster) FILTER (WHERE segmented_on = (SELECT min(day) FROM days)) = 1
+         AND count(DISTINCT cluster) FILTER (WHERE segmented_on = (SELECT max(day) FROM days)) = 1),
+n AS (SELECT unnest([0, 1, 2, 3]) AS i),
+m AS (SELECT [p.i, q.i, r.i, s.i] AS image FROM n p, n q, n r, n s
+      WHERE len(list_distinct([p.i, q.i, r.i, s.i])) = 4),
+best AS (SELECT image FROM m, f GROUP BY image ORDER BY count(*) FILTER (WHERE image[a + 1] = b) DESC, image LIMIT 1)
+SELECT game_id, name, image[a + 1] AS previous_cluster, b AS cluster,
+       ['Popular & Cheap', 'Premium / Hardcore', 'Sale Driven', 'Other'][image[a + 1] + 1] AS previous_trend,
+       ['Popular & Cheap', 'Premium / Hardcore', 'Sale Driven', 'Other'][b + 1] AS trend
+FROM f, best WHERE image[a + 1] <> b
+"""

@@ -143,7 +143,8 @@ class DocumentCollection:
 
     def write(self, docs: DataFrame) -> None:
         if self.format == "json":
-            docs.write.mode("append").option("ignoreNullFields", "false").json(self.path)
+            docs.write.mode("append").option("ignoreNullFields", "false") \
+                .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(self.path)
         else:
             docs.write.format(self.format).options(**self.options).mode("append").save()
 
