@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from shelfscope.llm.common import free_name, join_groups, stored
+from shelfscope.llm.common import free_name, join_groups, joined, stored
 
 #: Bits of the filter: 16 MB. Beyond some 20 million documents more and more
 #: unique digests reach the grouping; raise it to the memory that tasks have.
@@ -31,58 +31,43 @@ def normalized_digest(text: str | None) -> bytes:
     return hashlib.sha256((text or "").encode("utf-8", "surrogatepass").lower()).digest()
 
 
-def _slots(digests: pa.ChunkedArray | pa.Array, pages: int) -> tuple[np.ndarray, np.ndarray]:
-    """Page of every digest, and its bits within that page."""
-    first = np.frombuffer(b"".join(d[:8] for d in digests.to_pylist()), np.uint64)
-    mixed = (first ^ (first >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+def _slots(digests: np.ndarray, pages: int) -> np.ndarray:
+    """The bits of every 64-bit digest (rows), all within one page."""
+    mixed = (digests ^ (digests >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     bits = mixed[:, None] >> (np.arange(_PROBES, dtype=np.uint64) * np.uint64(15) + np.uint64(4))
-    return (first % np.uint64(pages)).astype(np.int64), (bits % np.uint64(PAGE_BITS)).astype(np.int64)
+    return (digests % np.uint64(pages) * np.uint64(PAGE_BITS))[:, None] + bits % np.uint64(PAGE_BITS)
 
 
 def _bytes_of(bits: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())
 
 
-def _in_large_parts(batches, rows: int = 1_000_000):
-    """The first column of record batches, joined to parts of ``rows`` or more
-    so that the work per filter page is shared by many digests."""
-    waiting, count = [], 0
-    for batch in batches:
-        waiting.append(batch.column(0))
-        count += batch.num_rows
-        if count >= rows:
-            yield pa.concat_arrays(waiting)
-            waiting, count = [], 0
-    if count:
-        yield pa.concat_arrays(waiting)
-
-
 def repeated_bits(digests: DataFrame, column: str, filter_bits: int = FILTER_BITS) -> np.ndarray:
     """The filter's bytes, with the bits that two or more digests set.
 
-    Every task builds the touched pages of its own part; pages are merged by
-    page number. At most ``filter_bits`` / 8 bytes reach the driver.
+    A value of ``column`` holds 64-bit digests, one after another. Every task
+    builds the touched pages of its own part, with one byte of memory for each
+    bit; pages are merged by page number. At most ``filter_bits`` / 8 bytes
+    reach the driver.
     """
     pages = max(1, filter_bits // PAGE_BITS)
 
     def build(batches):
-        own: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for part in _in_large_parts(batches):
-            page, bits = _slots(part, pages)
-            order = np.argsort(page, kind="stable")
-            cuts = np.flatnonzero(np.diff(page[order])) + 1
-            for rows in np.split(order, cuts):
-                once, twice = own.setdefault(int(page[rows[0]]),
-                                             (np.zeros(PAGE_BITS, bool), np.zeros(PAGE_BITS, bool)))
-                seen = np.bincount(bits[rows].ravel(), minlength=PAGE_BITS)
-                twice |= (seen > 1) | (once & (seen > 0))
-                once |= seen > 0
-        numbers = sorted(own)
-        for at in range(0, len(numbers), 256):
-            part = numbers[at:at + 256]
+        # How many digests set each bit: 0, 1, or 2 for more than one.
+        uses = np.zeros(pages * PAGE_BITS, np.uint8)
+        for batch in batches:
+            found = joined(batch.column(0), np.uint64)
+            for at in range(0, len(found), 1 << 18):
+                slots = np.sort(_slots(found[at:at + (1 << 18)], pages), axis=None)
+                uses[slots] = np.minimum(uses[slots] + 1, 2)
+                uses[slots[1:][slots[1:] == slots[:-1]]] = 2
+        uses = uses.reshape(pages, PAGE_BITS)
+        touched = np.flatnonzero(uses.any(axis=1))
+        for at in range(0, len(touched), 256):
+            part = touched[at:at + 256]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part, pa.int32()), _bytes_of(np.array([own[p][0] for p in part])),
-                 _bytes_of(np.array([own[p][1] for p in part]))], names=["page", "once", "twice"])
+                [pa.array(part, pa.int32()), _bytes_of(uses[part] > 0), _bytes_of(uses[part] > 1)],
+                names=["page", "once", "twice"])
 
     def merge(batches):
         merged: dict[int, list[np.ndarray]] = {}
@@ -104,20 +89,23 @@ def repeated_bits(digests: DataFrame, column: str, filter_bits: int = FILTER_BIT
     return filled
 
 
-def _maybe_repeated(digests: pa.Array, filled: np.ndarray) -> np.ndarray:
-    page, bits = _slots(digests, len(filled))
-    return ((filled[page[:, None], bits >> 3] >> (7 - (bits & 7)).astype(np.uint8)) & 1).all(axis=1)
+def maybe_repeated(digests: np.ndarray, filled: np.ndarray) -> np.ndarray:
+    """Which 64-bit digests may be repeated, by the filter of :func:`repeated_bits`."""
+    slots = _slots(digests, len(filled))
+    return ((filled.ravel()[slots >> np.uint64(3)] >> (7 - (slots & np.uint64(7))).astype(np.uint8)) & 1).all(axis=1)
 
 
 def flag_repeated(digests: DataFrame, column: str, flag: str, filter_bits: int) -> DataFrame:
     """``digests`` with a boolean column ``flag``: may the digest in ``column``
     (8 bytes or more) be repeated? It is true for every digest that is."""
-    filled = digests.sparkSession.sparkContext.broadcast(repeated_bits(digests, column, filter_bits))
+    heads = digests.select(F.substring(column, 1, 8).alias("head"))
+    filled = digests.sparkSession.sparkContext.broadcast(repeated_bits(heads, "head", filter_bits))
     at = digests.columns.index(column)
 
     def test(batches):
         for batch in batches:
-            yield batch.append_column(flag, pa.array(_maybe_repeated(batch.column(at), filled.value)))
+            heads = np.frombuffer(b"".join(d[:8] for d in batch.column(at).to_pylist()), np.uint64)
+            yield batch.append_column(flag, pa.array(maybe_repeated(heads, filled.value)))
 
     return digests.mapInArrow(test, T.StructType([*digests.schema.fields, T.StructField(flag, T.BooleanType())]))
 

@@ -18,8 +18,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from shelfscope.llm.common import free_name, join_groups, stored
-from shelfscope.llm.exact_dedup import FILTER_BITS, flag_repeated
+from shelfscope.llm.common import free_name, join_groups, joined, stored
+from shelfscope.llm.exact_dedup import FILTER_BITS, maybe_repeated, repeated_bits
 
 #: A chunk ends at one of 2 ** CHUNK_BITS bytes on average.
 CHUNK_BITS = 5
@@ -61,30 +61,49 @@ def repeated_passages(docs: DataFrame, min_bytes: int = PASSAGE, filter_bits: in
         for whole in batches:
             for begin in range(0, whole.num_rows, 1000):
                 batch = whole.slice(begin, 1000)
-                counts, starts, lengths, digests = [], [], [], []
+                lengths, digests = [], []
                 for text in batch.column(1).to_pylist():
                     data = (text or "").encode("utf-8", "surrogatepass")
-                    ends = chunk_ends(data)
-                    first = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
-                    view = memoryview(data)
-                    digests.extend(xxhash.xxh3_64_digest(view[a:b]) for a, b in zip(first.tolist(), ends.tolist()))
-                    counts.append(len(ends))
-                    starts.append(first)
-                    lengths.append(ends - first)
+                    view, ends = memoryview(data), chunk_ends(data)
+                    starts = np.append(0, ends[:-1])[:len(ends)]
+                    lengths.append((ends - starts).astype(np.uint32).tobytes())
+                    digests.append(b"".join([xxhash.xxh3_64_digest(view[a:b])
+                                             for a, b in zip(starts.tolist(), ends.tolist())]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts))),
-                     pa.array(np.concatenate([np.arange(c) for c in counts]), pa.int32()),
-                     pa.array(np.concatenate(starts), pa.int64()), pa.array(np.concatenate(lengths), pa.int64()),
-                     pa.array(digests, pa.binary())], names=["doc_id", "number", "start", "length", "digest"])
+                    [batch.column(0), pa.array(lengths, pa.binary()), pa.array(digests, pa.binary())],
+                    names=["doc_id", "lengths", "digests"])
 
     chunks = stored(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-                    .mapInArrow(cut, "doc_id long, number int, start long, length long, digest binary"), "text_chunks")
-    maybe = flag_repeated(chunks, "digest", "maybe", filter_bits).where("maybe").drop("maybe")
-    groups = stored(maybe.groupBy("digest").agg(F.min(F.struct("doc_id", "number")).alias("first"),
-                                                F.count(F.lit(1)).alias("uses")).where("uses > 1"), "repeated_chunks")
-    again = (join_groups(maybe, groups, "digest", "uses")
-             .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("number") != F.col("first.number")))
-             .select("doc_id", "number", "start", "length", F.col("first.doc_id").alias("first_doc_id")).distinct())
+                    .mapInArrow(cut, "doc_id long, lengths binary, digests binary"), "text_chunks")
+    filled = docs.sparkSession.sparkContext.broadcast(repeated_bits(chunks.select("digests"), "digests", filter_bits))
+
+    def find(batches):
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 1000):
+                batch = whole.slice(begin, 1000)
+                digest, length = joined(batch.column(2), np.uint64), joined(batch.column(1), np.uint32).astype(np.int64)
+                count = np.array([len(d) // 8 for d in batch.column(2).to_pylist()])
+                row, first = np.repeat(np.arange(len(count)), count), np.repeat(np.cumsum(count) - count, count)
+                start = np.cumsum(length) - length
+                at = np.flatnonzero(maybe_repeated(digest, filled.value))
+                # Equal chunks of one document come together, in text order.
+                order = np.lexsort((digest[at], row[at]))
+                at = at[order]
+                inside = np.zeros(len(at), bool)
+                inside[1:] = (digest[at[1:]] == digest[at[:-1]]) & (row[at[1:]] == row[at[:-1]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(digest[at].view(np.int64)), batch.column(0).take(pa.array(row[at])),
+                     pa.array((at - first[at]).astype(np.int32)), pa.array(start[at] - start[first[at]]),
+                     pa.array(length[at]), pa.array(inside)],
+                    names=["digest", "doc_id", "number", "start", "length", "inside"])
+
+    # ``inside``: the chunk occurred before in its own document.
+    maybe = chunks.mapInArrow(find, "digest long, doc_id long, number int, start long, length long, inside boolean")
+    groups = stored(maybe.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("uses"))
+                    .where("uses > 1"), "repeated_chunks")
+    # One shuffle by document serves all steps below.
+    again = (join_groups(maybe, groups, "digest", "uses").where("inside OR doc_id != first_doc_id")
+             .select("doc_id", "number", "start", "length", "first_doc_id").repartition("doc_id").distinct())
     # Chunks in a row keep the difference between number and rank.
     in_order = Window.partitionBy("doc_id").orderBy("number")
     return (again.withColumn("stretch", F.col("number") - F.row_number().over(in_order))
