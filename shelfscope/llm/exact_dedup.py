@@ -12,6 +12,8 @@ exact at every fill level.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,11 @@ def normalized_digest(text: str | None) -> bytes:
     return hashlib.sha256((text or "").encode("utf-8", "surrogatepass").lower()).digest()
 
 
+def _heads(digests: list[bytes]) -> np.ndarray:
+    """The first 64 bits of every digest."""
+    return np.frombuffer(b"".join(d[:8] for d in digests), np.uint64)
+
+
 def _slots(digests: np.ndarray, pages: int) -> np.ndarray:
     """The bits of every 64-bit digest (rows), all within one page."""
     mixed = (digests ^ (digests >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
@@ -42,13 +49,15 @@ def _bytes_of(bits: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())
 
 
-def repeated_bits(digests: DataFrame, column: str, filter_bits: int = FILTER_BITS) -> np.ndarray:
+def repeated_bits(rows: DataFrame, column: str, filter_bits: int = FILTER_BITS,
+                  digests: Callable[[pa.Array], np.ndarray] = partial(joined, dtype=np.uint64)) -> np.ndarray:
     """The filter's bytes, with the bits that two or more digests set.
 
-    A value of ``column`` holds 64-bit digests, one after another. Every task
-    builds the touched pages of its own part, with one byte of memory for each
-    bit; pages are merged by page number. At most ``filter_bits`` / 8 bytes
-    reach the driver.
+    ``digests`` gives the 64-bit digests of some values of ``column``; by
+    default each value holds digests, one after another. Every task builds the
+    touched pages of its own part, with one byte of memory for each bit; pages
+    are merged by page number. At most ``filter_bits`` / 8 bytes reach the
+    driver.
     """
     pages = max(1, filter_bits // PAGE_BITS)
 
@@ -56,9 +65,9 @@ def repeated_bits(digests: DataFrame, column: str, filter_bits: int = FILTER_BIT
         # How many digests set each bit: 0, 1, or 2 for more than one.
         uses = np.zeros(pages * PAGE_BITS, np.uint8)
         for batch in batches:
-            found = joined(batch.column(0), np.uint64)
-            for at in range(0, len(found), 1 << 18):
-                slots = np.sort(_slots(found[at:at + (1 << 18)], pages), axis=None)
+            found = digests(batch.column(0))
+            for at in range(0, len(found), 1 << 17):
+                slots = np.sort(_slots(found[at:at + (1 << 17)], pages), axis=None)
                 uses[slots] = np.minimum(uses[slots] + 1, 2)
                 uses[slots[1:][slots[1:] == slots[:-1]]] = 2
         uses = uses.reshape(pages, PAGE_BITS)
@@ -82,7 +91,7 @@ def repeated_bits(digests: DataFrame, column: str, filter_bits: int = FILTER_BIT
                 [pa.array(list(merged), pa.int32()), pa.array([m[1].tobytes() for m in merged.values()], pa.binary())],
                 names=["page", "twice"])
 
-    parts = digests.select(column).mapInArrow(build, "page int, once binary, twice binary")
+    parts = rows.select(column).mapInArrow(build, "page int, once binary, twice binary")
     filled = np.zeros((pages, PAGE_BITS // 8), np.uint8)
     for row in parts.repartition("page").mapInArrow(merge, "page int, twice binary").toLocalIterator():
         filled[row.page] = np.frombuffer(row.twice, np.uint8)
@@ -95,21 +104,6 @@ def maybe_repeated(digests: np.ndarray, filled: np.ndarray) -> np.ndarray:
     return ((filled.ravel()[slots >> np.uint64(3)] >> (7 - (slots & np.uint64(7))).astype(np.uint8)) & 1).all(axis=1)
 
 
-def flag_repeated(digests: DataFrame, column: str, flag: str, filter_bits: int) -> DataFrame:
-    """``digests`` with a boolean column ``flag``: may the digest in ``column``
-    (8 bytes or more) be repeated? It is true for every digest that is."""
-    heads = digests.select(F.substring(column, 1, 8).alias("head"))
-    filled = digests.sparkSession.sparkContext.broadcast(repeated_bits(heads, "head", filter_bits))
-    at = digests.columns.index(column)
-
-    def test(batches):
-        for batch in batches:
-            heads = np.frombuffer(b"".join(d[:8] for d in batch.column(at).to_pylist()), np.uint64)
-            yield batch.append_column(flag, pa.array(maybe_repeated(heads, filled.value)))
-
-    return digests.mapInArrow(test, T.StructType([*digests.schema.fields, T.StructField(flag, T.BooleanType())]))
-
-
 def duplicate_groups(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, ...): doc_id, keep_id,
     group_size, kept, text_sha256.
@@ -129,7 +123,15 @@ def duplicate_groups(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFra
     schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("digest", T.BinaryType())])
     rows = stored(docs.select("doc_id", "text").mapInArrow(digest, schema)
                   .withColumn("row", F.monotonically_increasing_id()), "document_digests")
-    rows = flag_repeated(rows, "digest", "maybe", filter_bits)
+    filled = docs.sparkSession.sparkContext.broadcast(
+        repeated_bits(rows, "digest", filter_bits, lambda column: _heads(column.to_pylist())))
+
+    def test(batches):
+        for batch in batches:
+            heads = _heads(batch.column(1).to_pylist())
+            yield batch.append_column("maybe", pa.array(maybe_repeated(heads, filled.value)))
+
+    rows = rows.mapInArrow(test, T.StructType([*rows.schema.fields, T.StructField("maybe", T.BooleanType())]))
     repeated = rows.where("maybe")
     groups = stored(repeated.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
                                                    F.count(F.lit(1)).alias("group_size")), "duplicate_groups")
@@ -153,13 +155,19 @@ def drop_exact_duplicates(docs: DataFrame, filter_bits: int = FILTER_BITS) -> Da
     digest, flag = free_name(docs, "text_digest"), free_name(docs, "maybe_repeated")
     at = docs.columns.index("text")
 
-    def add(batches):
-        for batch in batches:
-            yield batch.append_column(digest, pa.array(map(normalized_digest, batch.column(at).to_pylist()),
-                                                       pa.binary()))
+    filled = docs.sparkSession.sparkContext.broadcast(
+        repeated_bits(docs, "text", filter_bits, lambda column: _heads(list(map(normalized_digest, column.to_pylist())))))
 
-    rows = docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(digest, T.BinaryType())]))
-    rows = flag_repeated(rows, digest, flag, filter_bits)
+    def add(batches):
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                batch = whole.slice(start, 1000)
+                digests = list(map(normalized_digest, batch.column(at).to_pylist()))
+                yield (batch.append_column(digest, pa.array(digests, pa.binary()))
+                       .append_column(flag, pa.array(maybe_repeated(_heads(digests), filled.value))))
+
+    rows = docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(digest, T.BinaryType()),
+                                              T.StructField(flag, T.BooleanType())]))
     repeated = rows.where(F.col(flag))
     stays = repeated.groupBy(F.col(digest).alias("_d")).agg(F.max("doc_id").alias("_id"))
     kept = repeated.join(stays, (F.col(digest) == F.col("_d")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")

@@ -170,7 +170,8 @@ def grade_documents(docs: DataFrame, model: GradeModel, expected: str = "expecte
     top, at = free_name(docs, top), docs.columns.index("text")
 
     def grade(batches):
-        for batch in batches:
+        # Small parts keep the words known at a time, and so memory, few.
+        for batch in (whole.slice(start, 2000) for whole in batches for start in range(0, whole.num_rows, 2000)):
             scores = [shared.value.score(*pair) for pair in text_features(batch.column(at).to_pylist())]
             above = shared.value.above(np.array(scores))
             yield (batch.append_column(expected, pa.array(above.sum(axis=1)))
