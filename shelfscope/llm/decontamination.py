@@ -10,7 +10,9 @@ edits apart end up a small Hamming distance apart. Hence the steps
 2. several walks embed every window and every item;
 3. each walk's embedding is sampled at a few places several times; a window
    meets an item in an equi-join when one of the samples agrees;
-4. the edit distance decides.
+4. the edit distance between the item and the best passage around the window
+   decides. The window itself would not do: added text pushes the passage out
+   of it, missing text draws in what stands next to the passage.
 
 With the default ``WALKS`` and ``SAMPLES``, some nine tenths of windows at the
 largest allowed distance agree with their item in some sample, and nearly
@@ -91,6 +93,34 @@ def sampled_walks(texts: list[bytes], sizes: np.ndarray) -> np.ndarray:
     return keys.reshape(WALKS * SAMPLES, len(texts)).T.view(np.int64)
 
 
+def passage_edits(item: str, text: str) -> int:
+    """The smallest edit distance between ``item`` and any passage of ``text``.
+
+    One bit per character of the item says whether the distance rises or falls
+    there, so a character of the text costs a few operations on whole numbers.
+    """
+    if not item:
+        return 0
+    places: dict[str, int] = {}
+    for at, char in enumerate(item):
+        places[char] = places.get(char, 0) | 1 << at
+    every, last = (1 << len(item)) - 1, 1 << len(item) - 1
+    rises, falls, edits = every, 0, len(item)
+    best = edits
+    for char in text:
+        equal = places.get(char, 0)
+        across = (((equal & rises) + rises) ^ rises) | equal
+        up, down = falls | (every & ~(across | rises)), rises & across
+        if up & last:
+            edits += 1
+        elif down & last:
+            edits -= 1
+            best = min(best, edits)
+        up, equal = up << 1, equal | falls
+        rises, falls = every & (down << 1 | ~(equal | up)), every & up & equal
+    return best
+
+
 class _Items:
     """The benchmark as a task needs it: where each anchor occurs."""
 
@@ -109,7 +139,8 @@ class _Items:
 
     def windows(self, data: bytes) -> list[tuple[int, int]]:
         """(item, start) of every window of ``data`` that an anchor aligns
-        with an item; of starts close together the one with most anchors."""
+        with an item; of starts close together the one with most anchors,
+        the first and the last, which differ where text was added or left out."""
         hashes = _anchors(data)
         hits = np.flatnonzero(self.known[hashes >> np.uint64(64 - _TABLE_BITS)])
         if not len(hits):
@@ -125,13 +156,14 @@ class _Items:
         group = np.cumsum(near)
         best = np.lexsort((-votes, group))
         best = best[np.concatenate([[True], np.diff(group[best]) != 0])]
-        return list(map(tuple, pairs[:, best].T.tolist()))
+        ends = np.flatnonzero(near | np.append(near[1:], True))
+        return list(map(tuple, pairs[:, np.union1d(best, ends)].T.tolist()))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, max_edit_percent: int = 10) -> DataFrame:
     """(doc_id, item_id, edits) for every item that a document holds.
 
-    A document holds an item when a passage as long as the item is at most
+    A document holds an item when some passage, of whatever length, is at most
     ``max_edit_percent`` of the item's length away from it in characters
     inserted, deleted or replaced, case and kind of white space aside;
     ``edits`` is the smallest such distance. Items shorter than ``ANCHOR``
@@ -148,12 +180,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edit_percent: int = 10) ->
 
     def embed(batches):
         for batch in batches:
-            benchmark, found, texts = shared.value, [], []
+            benchmark, found, texts, around = shared.value, [], [], []
             for at, text in enumerate(batch.column(1).to_pylist()):
                 data = plain_bytes(text)
                 for item, start in benchmark.windows(data):
                     found.append((at, item))
-                    texts.append(data[max(0, start):max(0, start + int(benchmark.sizes[item]))])
+                    end = start + int(benchmark.sizes[item])
+                    texts.append(data[max(0, start):max(0, end)])
+                    # Each edit moves an end of the passage by one character, of four bytes at most.
+                    spare = 4 * (len(benchmark.texts[item]) * max_edit_percent // 100)
+                    around.append(data[max(0, start - spare):max(0, end + spare)])
             for start in range(0, len(texts), 2000):
                 part = found[start:start + 2000]
                 own = texts[start:start + 2000]
@@ -161,7 +197,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edit_percent: int = 10) ->
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array([at for at, _ in part])),
                      pa.array([item for _, item in part], pa.int32()),
-                     pa.array([t.decode("utf-8", "ignore") for t in own]),
+                     pa.array([t.decode("utf-8", "ignore") for t in around[start:start + 2000]]),
                      pa.array(keys.tolist(), pa.list_(pa.int64()))], names=["doc_id", "place", "passage", "keys"])
 
     windows = (docs.select("doc_id", "text")
@@ -177,8 +213,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edit_percent: int = 10) ->
     # Several samples of a window can agree; it is compared once.
     agreeing = windows.join(item_keys, ["place", "sample", "key"]).groupBy("doc_id", "place", "passage").count()
     limit = F.floor(F.length("item") * max_edit_percent / 100)
-    return (agreeing.join(item_texts, "place").withColumn("edits", F.levenshtein("passage", "item"))
-            .where(F.col("edits") <= limit).groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits")))
+
+    def compare(batches):
+        for batch in batches:
+            pairs = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), batch.column(4),
+                 pa.array([passage_edits(item, passage) for item, passage in pairs], pa.int32())],
+                names=["doc_id", "item_id", "limit", "edits"])
+
+    compared = (agreeing.join(item_texts, "place").select("doc_id", "item_id", "item", "passage", limit.alias("limit"))
+                .mapInArrow(compare, f"doc_id {id_type}, item_id {item_type}, limit bigint, edits int"))
+    return compared.where("edits <= limit").groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame, max_edit_percent: int = 10) -> DataFrame:
