@@ -112,6 +112,18 @@ def test_a_shared_passage_is_found_and_cut(spark):
     assert len(cut[6].text) < len(texts[6]) - substring_dedup.PASSAGE + 1
 
 
+def test_short_passages_are_found_up_to_their_ends(spark):
+    """Each made-up passage of 51 words stands in two documents."""
+    rnd = random.Random(21)
+    shared = [words(rnd, 51) for _ in range(150)]
+    rows = [(i, f"{words(rnd, 40)} <{i}<{shared[i % 150]}>{i}> {words(rnd, 40)}") for i in range(300)]
+    found = {r.doc_id: r for r in substring_dedup.repeated_passages(frame(spark, rows)).collect()}
+    assert set(found) == set(range(150, 300))
+    for i, r in found.items():
+        assert r.first_doc_id == i - 150
+        assert rows[i][1][r.start:r.start + r.length].strip("<>0123456789") == shared[i % 150]
+
+
 def test_chunks_never_split_a_character():
     data = ("日本語のテキスト、" * 200).encode()
     ends = substring_dedup.chunk_ends(data).tolist()
