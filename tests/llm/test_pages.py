@@ -31,6 +31,21 @@ def test_a_declared_article_is_kept_whole(spark):
     assert set(texts(page_text.extract_text(pages(spark, rows))).values()) == {"Same\nOne two\nThree"}
 
 
+def test_teasers_and_comments_do_not_replace_the_text(spark):
+    """Made-up pages whose text stands in a div, beside smaller articles."""
+    body = ("<div><p>%s is what this long story tells its readers</p></div><article>See %s</article>"
+            "<div class='comments'><article>Me too %s</article></div>"
+            "<div class='related-posts'><article>More %s</article></div>")
+    rows = [(i, f"http://a.org/{i}", TEMPLATE % body.replace("%s", str(i))) for i in range(4)]
+    assert texts(page_text.extract_text(pages(spark, rows))) == {
+        i: f"{i} is what this long story tells its readers\nSee {i}" for i in range(4)}
+
+
+def test_only_whole_names_set_text_apart():
+    page = "<article><h2 id='social-history'>One</h2><section id='related-work'>Two</section><p class='x related'>No</p></article>"
+    assert page_text.page_lines(page)[0] == ["One", "Two"]
+
+
 def test_odd_pages_have_defined_text(spark):
     rows = [(1, None, None), (2, None, ""), (3, "x", "<p>alone"), (4, "http://c.org/", "a < b &am"),
             (5, "http://d.org/", "<div class=ad>x<article>in"), (5, "http://d.org/", "<div class=ad>x<article>in"),
