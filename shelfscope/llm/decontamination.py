@@ -29,6 +29,8 @@ from shelfscope.llm.common import ranges
 
 #: Bytes of an item that a document must hold unchanged for a window to start.
 ANCHOR = 16
+#: Bytes of item text at most: a task's table of anchors takes 24 times as much.
+ITEM_BYTES = 8_000_000
 WALKS = 12
 SAMPLES = 4
 SAMPLED = 4
@@ -169,9 +171,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edit_percent: int = 10) ->
     ``edits`` is the smallest such distance. Items shorter than ``ANCHOR``
     bytes, and NULLs, are too short to tell and are never found. Repeated rows
     give one result; other columns are ignored. ``items``, the stated set of
-    questions, goes to every task.
+    questions, goes to every task; more than ``ITEM_BYTES`` of text raise an error.
     """
     spark = docs.sparkSession
+    size = items.select("item_id", "text").distinct().agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > ITEM_BYTES:
+        raise ValueError(f"the items hold {size} bytes of text; {ITEM_BYTES} are allowed")
     rows = sorted({(r.item_id, r.text) for r in items.select("item_id", "text").where("text IS NOT NULL").collect()},
                   key=repr)
     rows = [r for r in rows if len(plain_bytes(r[1])) >= ANCHOR]
@@ -203,10 +208,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edit_percent: int = 10) ->
     windows = (docs.select("doc_id", "text")
                .mapInArrow(embed, f"doc_id {id_type}, place int, passage string, keys array<bigint>")
                .select("doc_id", "place", "passage", F.posexplode("keys").alias("sample", "key")))
-    keys = [(at, sample, key) for at, text in enumerate(shared.value.texts)
-            for sample, key in enumerate(sampled_walks([text], np.array([len(text)]))[0].tolist())]
     item_type = items.schema["item_id"].dataType.simpleString()
-    item_keys = spark.createDataFrame(keys, "place int, sample int, key bigint")
+
+    def embed_items(batches):
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                places = whole.column(0).slice(start, 500)
+                texts = [shared.value.texts[at] for at in places.to_pylist()]
+                keys = sampled_walks(texts, np.array([len(t) for t in texts]))
+                yield pa.RecordBatch.from_arrays([places, pa.array(keys.tolist(), pa.list_(pa.int64()))],
+                                                 names=["place", "keys"])
+
+    item_keys = (spark.range(len(rows)).select(F.col("id").cast("int").alias("place"))
+                 .mapInArrow(embed_items, "place int, keys array<bigint>")
+                 .select("place", F.posexplode("keys").alias("sample", "key")))
     item_texts = spark.createDataFrame([(at, row[0], text.decode("utf-8", "ignore"))
                                         for at, (row, text) in enumerate(zip(rows, shared.value.texts))],
                                        f"place int, item_id {item_type}, item string")
