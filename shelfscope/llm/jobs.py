@@ -7,7 +7,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfscope.llm import bpe, decontamination, exact_dedup, ngram_join, page_text, quality, substring_dedup, training_order, url_rules
+from shelfscope.llm import (
+    bpe, decontamination, divergence, exact_dedup, language_model, ngram_join, page_text, phrases, quality,
+    substring_dedup, training_order, url_rules)
 from shelfscope.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -90,6 +92,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return substring_dedup.repeated_passages(read_table(spark, folder, "documents"))
 
 
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the wording of each source differs from the other sources of its
+    language, and by which terms."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a language model of four fifths
+    of them; ``held_out`` marks the others."""
+    fifth = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5, F.lit(0))
+    docs = read_table(spark, folder, "documents")
+    model = language_model.train_model(docs.where(fifth != 1))
+    return language_model.score_documents(docs, model).withColumn("held_out", fifth == 1).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def strong_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that hold together most strongly in
+    each language."""
+    return phrases.collocations(read_table(spark, folder, "documents")).select(
+        "lang", "rank", "phrase", F.col("uses").alias("a"), F.col("left_uses").alias("l"), F.col("right_uses").alias("r"),
+        F.col("words").alias("n"), "score")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The good and harmless documents, as the folder's ratings teach."""
     return quality.keep_top_grade(docs, grade_model(spark, folder, docs))
