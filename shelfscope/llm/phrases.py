@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from shelfscope.llm.common import stored
 from shelfscope.llm.hash_arrays import (
     HashArrays, file_count, pair_keys, pairs_of, run_schema, sorted_run, store_sums)
+from shelfscope.session import shuffle_partitions
 
 #: Entries that a container holds before it bursts, and that a task holds in all.
 BURST = 100_000
@@ -282,14 +283,17 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, cover_perce
     langs = words.groupBy("lang").agg(F.sum("uses").alias("words")).withColumn("lang_key", F.xxhash64("lang"))
     kept = found.join(covered, ["size", "number"], "left_anti").drop("covers")
     by_strength = [F.col("score").desc(), F.col("uses").desc()]
-    # Ties at the end stay until the phrases are spelled out.
-    strong = stored(kept.withColumn("place", F.rank().over(Window.partitionBy("lang_key").orderBy(*by_strength)))
-                    .where(F.col("place") <= top), "strong_phrases")
+    # The strongest of each part, then of these. Ties at the end stay until the phrases are spelled out.
+    strong = kept.withColumn("part", F.pmod(F.xxhash64("size", "number"), F.lit(shuffle_partitions(spark))))
+    for group in (["lang_key", "part"], ["lang_key"]):
+        strong = (strong.withColumn("place", F.rank().over(Window.partitionBy(*group).orderBy(*by_strength)))
+                  .where(F.col("place") <= top))
+    strong = stored(strong, "strong_phrases")
     spelled = (strong.select("size", "number", F.posexplode("words").alias("at", "key"))
                .join(words.where(F.col("uses") >= least).select("key", "word"), "key")
                .groupBy("size", "number").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("spelled")))
     phrase = F.array_join(F.col("spelled.word"), " ")
-    return (strong.drop("words", "place").join(spelled, ["size", "number"]).withColumn("phrase", phrase)
+    return (strong.drop("words", "place", "part").join(spelled, ["size", "number"]).withColumn("phrase", phrase)
             .withColumn("rank", F.row_number().over(Window.partitionBy("lang_key").orderBy(*by_strength, "phrase")))
             .where(F.col("rank") <= top).join(langs, "lang_key")
             .select("lang", "rank", "phrase", "uses", "left_uses", "right_uses", "words", "score"))
