@@ -139,7 +139,7 @@ def _pairs(kept: DataFrame, sources: dict[str, dict[str, int]], sizes: dict[str,
                      pa.array(names, pa.string()), pa.array(row)], names=["lang", "source", "item", "value"])
 
     alike = kept.groupBy("lang", "sources", "uses").agg(F.count(F.lit(1)).alias("terms"))
-    return (alike.orderBy("lang", "uses", "sources").select("lang", "sources", "uses", "terms")
+    return (alike.sortWithinPartitions("lang", "uses", "sources").select("lang", "sources", "uses", "terms")
             .mapInArrow(compare, "lang string, source string, item string, value long")
             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
