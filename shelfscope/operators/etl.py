@@ -16,6 +16,7 @@ from shelfscope.operators.cleaning import (
     with_hardware_sizes, with_normalized_date,
 )
 from shelfscope.functions import normalize_review
+from shelfscope.operators.numbering import number_rows, padded_id
 from shelfscope.schemas import WAREHOUSE_COLUMNS
 
 
@@ -47,7 +48,14 @@ def clean_items(items: DataFrame, key: str = "doc_id", seed: int = 42,
         items = kept.unionByName(items.filter(~complete))
     survivors = clean_text_fields(items, unicode=unicode)
     keyed = assign_game_ids(survivors, order_by=key, per=publisher_ids)
-    cleaned = with_cpu_tier(keyed, cpu_whole_word)
+    return normalize_items(keyed, key, seed, cpu_whole_word, date_default, units, imputed_flags, date_formats)
+
+
+def normalize_items(items: DataFrame, key: str = "doc_id", seed: int = 42, cpu_whole_word: bool = False,
+                    date_default: str | None = "01/01/2025", units: bool = False,
+                    imputed_flags: bool = False, date_formats=()) -> DataFrame:
+    """The rules that look at one item at a time, once it has its ids."""
+    cleaned = with_cpu_tier(items, cpu_whole_word)
     cleaned = cleaned.withColumn("review_summary", normalize_review(F.col("review_summary")))
     cleaned = with_normalized_date(cleaned, date_default, date_formats)
     cleaned = with_hardware_sizes(cleaned, units)
@@ -55,6 +63,14 @@ def clean_items(items: DataFrame, key: str = "doc_id", seed: int = 42,
     return cleaned
 
 
+def number_new_items(items: DataFrame, start: int) -> DataFrame:
+    """The surviving items of some days (column ``loaded_on``), cleaned, with
+    game ids from ``start`` on in the order of day and ``doc_id``. The ids of a
+    day therefore do not depend on whether later days are loaded with it."""
+    numbered = number_rows(clean_text_fields(items), ["loaded_on", "doc_id"], "_n", start)
+    return normalize_items(numbered.withColumns({"game_id": padded_id("GM", "_n"), "publisher_id": padded_id("PB", "_n")}))
+
+
 def split_tables(cleaned: DataFrame) -> dict:
     """The four warehouse tables as projections of the cleaned rows."""
     return {name: cleaned.select(*cols) for name, cols in WAREHOUSE_COLUMNS.items()}

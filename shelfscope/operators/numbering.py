@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from shelfscope.session import ensure_checkpoint_dir, shuffle_partitions
+from shelfscope.session import ensure_checkpoint_dir, run_dir, shuffle_partitions
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -44,6 +44,26 @@ def number_keys(keys: DataFrame, key: str, out: str = "row_number",
         key, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos")).alias(out))
 
 
+def number_rows(df: DataFrame, order_by: list[str], out: str = "row_number", start: int = 0) -> DataFrame:
+    """Add ``out``: start, start + 1, ... in ascending ``order_by`` order.
+
+    Unlike :func:`dense_number` this also numbers rows that repeat a key, in
+    any order among themselves. The sorted rows are stored, which fixes the
+    numbers, and nothing has to be joined back.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "numbered_rows")
+    (df.repartitionByRange(shuffle_partitions(spark), *order_by).sortWithinPartitions(*order_by)
+     .withColumns({"_part": F.spark_partition_id(),
+                   "_pos": F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))}).write.parquet(path))
+    ranged = spark.read.parquet(path)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .withColumn(out, F.lit(start) + F.col("_offset") + F.col("_pos")).drop("_part", "_pos", "_offset"))
+
+
 def dense_number(df: DataFrame, order_by: str, out: str = "row_number",
                  partitions: int | None = None) -> DataFrame:
     """Add ``out``: 0, 1, 2, ... in ascending ``order_by``, which must be

@@ -9,12 +9,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfscope.operators import cleaning, segmentation, views as view_ops
-from shelfscope.operators.etl import run_etl
+from shelfscope.operators.etl import number_new_items, run_etl
 from shelfscope.plans.cleaning import CLEANED_TEXT_FIELDS_SQL, VALID_ITEMS_SQL
 from shelfscope.plans.views import CLUSTERING_VIEW_SQL, GAMES_FULL_SQL, TAG_YEAR_DASHBOARD_SQL
 from shelfscope.schemas import GAMES_FULL_COLUMNS, ITEM_FIELDS, WAREHOUSE_COLUMNS
 from shelfscope.session import run_dir
-from shelfscope.sources import connectors, sinks
+from shelfscope.sources import connectors, sinks, warehouse_store
 from shelfscope.sources.tables import crawl_items, warehouse
 
 WAREHOUSE_DB = "shelfscope_warehouse"
@@ -91,24 +91,27 @@ def fan_out_sinks(spark: SparkSession, folder: str, target: str | None = None,
                                  "sink string, written bigint")
 
 
-def refresh_warehouse_tables(spark: SparkSession, items: DataFrame, root: str,
-                             database: str = WAREHOUSE_DB) -> dict:
-    """Clean ``items`` and publish the four warehouse tables under
-    ``database``; returns the table names. Other tables are untouched."""
-    tables = run_etl(items)
-    cleaned = tables.pop("cleaned").persist(StorageLevel.MEMORY_AND_DISK)
-    # Clean once; the four projections are then written as concurrent jobs
-    # that all read the cached rows.
-    cleaned.count()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/_database'")
-    names = {name: f"{database}.{name}" for name in WAREHOUSE_COLUMNS}
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        done = [pool.submit(sinks.publish_table, cleaned.select(*cols), names[name], root)
-                for name, cols in WAREHOUSE_COLUMNS.items()]
-        for f in done:
-            f.result()
+def _write_tables(cleaned: DataFrame, database: str, root: str, **others: list[str]) -> tuple[str, int]:
+    """Write cleaned rows to a new run of the four tables, and ``others``
+    beside them; returns its name and the number of rows."""
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    # Clean once; the projections are then written as concurrent jobs that all
+    # read the cached rows.
+    rows = cleaned.count()
+    spark = cleaned.sparkSession
+    warehouse_store.open_warehouse(spark, database, root)
+    tables = {name: cleaned.select(*cols) for name, cols in {**WAREHOUSE_COLUMNS, **others}.items()}
+    run = warehouse_store.write_run(tables, database, root)
     cleaned.unpersist()
-    return names
+    return run, rows
+
+
+def _replaced(spark: SparkSession, items: DataFrame, database: str, run: str, rows: int, tables) -> warehouse_store.Version:
+    """The version in which ``tables`` show ``run`` alone. Daily loads can go
+    on from it: it knows the days of ``items``."""
+    now = warehouse_store.current_version(spark, database)
+    days = [r[0] for r in items.select(F.to_date("loaded_at").alias("day")).distinct().orderBy("day").collect()]
+    return warehouse_store.Version(now.number + 1, {**now.runs, **{name: [run] for name in tables}}, days, rows - 1)
 
 
 def refresh_warehouse(spark: SparkSession, folder: str, target: str | None = None,
@@ -116,11 +119,36 @@ def refresh_warehouse(spark: SparkSession, folder: str, target: str | None = Non
     """Replace the four warehouse tables with the daily clean-up's output;
     one row per table with its row count after writing."""
     root = target or run_dir(spark, "warehouse")
-    names = refresh_warehouse_tables(spark, crawl_items(spark, folder), root, database)
-    rows = [(name, spark.table(full).count()) for name, full in names.items()]
+    items = crawl_items(spark, folder)
+    run, rows = _write_tables(run_etl(items)["cleaned"], database, root)
+    warehouse_store.publish(spark, database, root, _replaced(spark, items, database, run, rows, WAREHOUSE_COLUMNS))
+    rows = [(name, spark.table(f"{database}.{name}").count()) for name in WAREHOUSE_COLUMNS]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
+def append_to_warehouse(spark: SparkSession, folder: str, target: str | None = None,
+                        database: str = "shelfscope_daily_warehouse") -> DataFrame:
+    """Add the documents of each day that is not in the warehouse yet, keeping
+    all earlier rows and game ids; the documents loaded so far with their games.
+
+    Several missing days are loaded in one go and get the ids that loading them
+    one by one gives. A day counts as loaded once, so load it when it is over.
+    """
+    root = target or run_dir(spark, "daily_warehouse")
+    now = warehouse_store.current_version(spark, database)
+    new = crawl_items(spark, folder).withColumn("loaded_on", F.to_date("loaded_at")).where(~F.col("loaded_on").isin(now.days))
+    days = [r[0] for r in new.select("loaded_on").distinct().orderBy("loaded_on").collect()]
+    if days or not now.runs:
+        run, rows = _write_tables(number_new_items(new, now.last_number + 1), database, root,
+                                  loaded_documents=["doc_id", "game_id", "loaded_on"])
+        runs = {name: [*now.runs.get(name, []), run] for name in (*WAREHOUSE_COLUMNS, "loaded_documents")}
+        warehouse_store.publish(spark, database, root, warehouse_store.Version(
+            now.number + 1, {**now.runs, **runs}, now.days + days, now.last_number + rows))
+    games = spark.table(f"{database}.games").select("game_id", "name", "release_date")
+    return (spark.table(f"{database}.loaded_documents").join(games, "game_id")
+            .select("doc_id", "game_id", "loaded_on", "name", "release_date"))
+
+
 def write_keyed_layout(spark: SparkSession, folder: str, name: str = "games_full_by_id",
                        target: str | None = None, buckets: int | None = None) -> DataFrame:
     """Store the analytic rows bucketed and sorted by game_id in table
@@ -154,17 +182,20 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_daily_refresh(spark: SparkSession, folder: str, target: str | None = None,
                       database: str = WAREHOUSE_DB) -> DataFrame:
-    """The daily job: clean the collection into the warehouse, then segment
-    the catalog on the fresh tables and store the assignments. Each run
-    publishes new copies, so a rerun leaves the same tables."""
+    """The daily job: clean the collection into the warehouse, segment the
+    catalog on the fresh tables and store the assignments. The four tables and
+    the assignments appear together; a rerun leaves the same tables."""
     root = target or run_dir(spark, "daily")
-    names = refresh_warehouse_tables(spark, crawl_items(spark, folder), root, database)
-    feats = segmentation.cluster_features(spark.table(names["games"]), spark.table(names["game_details"]))
+    items = crawl_items(spark, folder)
+    run, rows = _write_tables(run_etl(items)["cleaned"], database, root)
+    games, details = (warehouse_store.read_run(spark, database, name, run) for name in ("games", "game_details"))
+    feats = segmentation.cluster_features(games, details)
     seg = segmentation.fit_segments(feats, ["price_original", "discount_percent"])
     cols = ["game_id", "name", "game_tag", "price_original", "price_discount",
             "discount_percent", "cluster", "review_summary"]
-    sinks.publish_table(seg.assignments.select(*cols), f"{database}.ml_game_clusters", root)
-    seg.release()
+    warehouse_store.write_run({"ml_game_clusters": seg.assignments.select(*cols)}, database, root, run)
+    warehouse_store.publish(spark, database, root, _replaced(
+        spark, items, database, run, rows, [*WAREHOUSE_COLUMNS, "ml_game_clusters"]))
     segmentation.report_segments(seg)
     return spark.table(f"{database}.ml_game_clusters")
 
