@@ -1,21 +1,23 @@
 """Catalog segmentation: price and discount features, z-scores and k-means.
 
-The features are z-scored with the mean and sample standard deviation of the
-whole input, found in one aggregation (a single row of statistics). Before
-fitting, rows are hash-partitioned on their values into a fixed number of
-partitions and sorted within them,
-so k-means|| initialisation sees the same layout whatever the partitioning of
+Prices repeat, so a catalog holds far fewer different points than games. The
+fit therefore works on the distinct points, each weighted by its games; only
+counting them and scoring the games passes over all rows. Points are laid out
+by their values alone, so k-means|| starts alike whatever the partitioning of
 the input, and the fit is repeatable for a seed.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from dataclasses import dataclass
+import math
+from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, functions as F
 
@@ -65,9 +67,15 @@ class Scaling:
         return z * s + self.means[column]
 
 
-def fit_scaling(df: DataFrame, columns) -> Scaling:
-    """One aggregation pass for the count, means and sample deviations; the
-    result is a single row whatever the input size."""
+def fit_scaling(df: DataFrame, columns, weight: str | None = None) -> Scaling:
+    """The row count, means and sample deviations; the result is a single row
+    whatever the input size. With ``weight`` each row stands for that many."""
+    if weight:
+        w = F.col(weight)
+        count, *means = df.agg(F.sum(w), *(F.sum(F.col(c) * w) / F.sum(w) for c in columns)).first()
+        squares = df.agg(*(F.sum((F.col(c) - F.lit(m)) ** 2 * w) for c, m in zip(columns, means))).first()
+        return Scaling(count or 0, dict(zip(columns, means)), {
+            c: math.sqrt(v / (count - 1)) if count and count > 1 else None for c, v in zip(columns, squares)})
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in columns:
         aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_samp(c).alias(f"s_{c}")]
@@ -82,75 +90,138 @@ def standardize(df: DataFrame, columns, out_columns, scaling: Scaling | None = N
     return df.withColumns({o: scaling.z(c) for c, o in zip(columns, out_columns)}), scaling
 
 
-#: Partitions that a fit works on. Segments depend on this number, so it is
-#: fixed and not derived from the data or the cluster.
-LAYOUT_PARTITIONS = 16
+#: Distinct points that one task of a fit works on.
+POINTS_PER_TASK = 500_000
 
 
-def stable_layout(df: DataFrame, partitions: int = LAYOUT_PARTITIONS) -> DataFrame:
-    """Hash-partition on every column into ``partitions`` and sort within them:
-    a layout fixed by the data alone."""
-    cols = df.columns
-    return df.repartition(partitions, *cols).sortWithinPartitions(*cols)
+@dataclass
+class Points:
+    """The distinct points of a frame and how many ``rows`` each has, cached;
+    their number, and a digest that equal inputs have in common."""
+    frame: DataFrame
+    columns: list
+    count: int
+    digest: str
+
+    def release(self) -> None:
+        self.frame.unpersist()
+
+
+def distinct_points(df: DataFrame, columns) -> Points:
+    """Count the rows of every distinct point; rows with a NULL or NaN in
+    ``columns`` are left out."""
+    columns = list(columns)
+    counted = df.where(_complete(columns)).groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    hashes = F.xxhash64(*columns, "rows").cast("decimal(20,0)")
+    count, total, mixed = counted.agg(F.count(F.lit(1)), F.sum(hashes), F.sum(F.pmod(hashes * 31, F.lit(1_000_003)))).first()
+    tasks = max(1, -(-count // POINTS_PER_TASK))
+    frame = counted.repartition(tasks, *columns).sortWithinPartitions(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    frame.count()
+    counted.unpersist()
+    return Points(frame, columns, count, f"{count}-{total}-{mixed}")
+
+
+def _complete(columns):
+    """No column is NULL or NaN."""
+    return reduce(and_, (F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in columns))
 
 
 @dataclass
-class Segmentation:
-    assignments: DataFrame
-    model: KMeansModel
-    scaling: Scaling
+class SegmentModel:
+    """Fitted centers as z-scores, and the scaling that leads there."""
     features: list
-    training: DataFrame
+    centers: list
+    scaling: Scaling
 
-    def release(self) -> None:
-        """Drop the cached training frame once the assignments are stored."""
-        self.training.unpersist()
+    def assign(self, df: DataFrame, out: str = "cluster") -> DataFrame:
+        """``df`` with ``out``: the nearest center (ties to the lower index).
+        Rows with a NULL or NaN feature are left out."""
+        nearest = nearest_center([self.scaling.z(c) for c in self.features], self.centers) if self.centers \
+            else F.lit(None).cast("int")
+        return df.where(_complete(self.features)).withColumn(out, nearest)
 
-    def centers(self):
-        return [list(map(float, c)) for c in self.model.clusterCenters()]
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
 
+    @classmethod
+    def from_json(cls, text: str) -> SegmentModel:
+        fields = json.loads(text)
+        return cls(**{**fields, "scaling": Scaling(**fields["scaling"])})
 
-def fit_segments(df: DataFrame, columns, k: int = 4, seed: int = 42, max_iter: int = 20,
-                 tol: float = 1e-4, out: str = "cluster",
-                 partitions: int = LAYOUT_PARTITIONS) -> Segmentation:
-    """Z-score ``columns`` and fit Euclidean k-means (k-means|| start).
 
-    Adds ``out``: index of the nearest fitted center (ties to the lower
-    index). Cluster numbers are arbitrary; labels by number are a business
-    convention on top.
-    """
+def fit_model(points: Points, k: int = 4, seed: int = 42, max_iter: int = 20, tol: float = 1e-4) -> SegmentModel:
+    """Fit Euclidean k-means (k-means|| start) to the z-scored points. Up to
+    ``k`` distinct points are centers themselves; no points give no centers."""
+    columns = points.columns
+    scaling = fit_scaling(points.frame, columns, "rows")
     z_cols = [f"_z_{c}" for c in columns]
-    # Laid out by the input's own columns: scaled values can differ in their
-    # last digit between runs, which would move rows to other partitions.
-    source = stable_layout(df, partitions).persist(StorageLevel.MEMORY_AND_DISK)
-    scaled, scaling = standardize(source, columns, z_cols)
-    vec = VectorAssembler(inputCols=z_cols, outputCol="_features", handleInvalid="skip").transform(scaled)
+    scaled, _ = standardize(points.frame, columns, z_cols, scaling)
+    if points.count <= k:
+        return SegmentModel(columns, [list(row) for row in scaled.orderBy(*columns).select(*z_cols).collect()], scaling)
     # k-means passes over the training frame once per iteration.
-    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
-    vec.count()
-    source.unpersist()
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
-                   predictionCol=out, initMode="k-means||", initSteps=2).fit(vec)
-    assigned = model.transform(vec).drop("_features", *z_cols) \
-        .withColumn(out, F.col(out).cast("int"))
-    return Segmentation(assigned, model, scaling, list(columns), vec)
+    training = VectorAssembler(inputCols=z_cols, outputCol="_features").transform(scaled) \
+        .select("_features", F.col("rows").cast("double").alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features", weightCol="rows",
+                   initMode="k-means||", initSteps=2).fit(training)
+    training.unpersist()
+    return SegmentModel(columns, [list(map(float, c)) for c in model.clusterCenters()], scaling)
+
 
+@dataclass
+class Segmentation:
+    assignments: DataFrame
+    model: SegmentModel
 
-def segmentation_quality(seg: Segmentation) -> tuple[float, float | None]:
+
+def fit_segments(df: DataFrame, columns, k: int = 4, seed: int = 42, **options) -> Segmentation:
+    """Fit ``k`` segments on the z-scored ``columns`` and add each row's
+    ``cluster``. Cluster numbers are arbitrary; labels by number are a business
+    convention on top."""
+    points = distinct_points(df, columns)
+    model = fit_model(points, k, seed, **options)
+    points.release()
+    return Segmentation(model.assign(df), model)
+
+
+def segmentation_quality(points: Points, model: SegmentModel) -> tuple[float, float | None]:
     """Sum of squared distances to the nearest centers, and mean silhouette
-    (squared Euclidean; None when only one segment has rows)."""
-    z_cols = [F.col(f"_z_{c}") for c in seg.features]
-    distances = [sum((z - v) * (z - v) for z, v in zip(z_cols, center)) for center in seg.centers()]
-    rows = seg.model.transform(seg.training)
-    cluster = seg.model.getPredictionCol()
-    stats = rows.agg(F.sum(F.array_min(F.array(*distances))).alias("cost"), F.min(cluster) < F.max(cluster)).first()
-    evaluator = ClusteringEvaluator(featuresCol="_features", predictionCol=cluster)
-    return stats[0], evaluator.evaluate(rows) if stats[1] else None
+    over all rows (squared Euclidean; None when only one segment has rows).
+
+    The mean squared distance from a point to the rows of a segment follows
+    from the segment's mean and mean squared length, so no pairs are formed.
+    """
+    z_cols = [model.scaling.z(c) for c in points.columns]
+    length = sum(z * z for z in z_cols)
+    rows = model.assign(points.frame)
+    weight = F.col("rows")
+    segments = rows.groupBy("cluster").agg(
+        F.sum(weight).alias("n"), (F.sum(length * weight) / F.sum(weight)).alias("length"),
+        *((F.sum(z * weight) / F.sum(weight)).alias(f"m{k}") for k, z in enumerate(z_cols))).collect()
+
+    def mean_distance(segment):
+        across = sum(z * F.lit(segment[f"m{k}"]) for k, z in enumerate(z_cols))
+        return F.greatest(length - 2 * across + F.lit(segment["length"]), F.lit(0.0))
+
+    cost = F.lit(None).cast("double")
+    silhouette = F.lit(0.0)
+    for number, center in enumerate(model.centers):
+        distance = sum((z - v) * (z - v) for z, v in zip(z_cols, center))
+        cost = F.when(F.col("cluster") == number, distance).otherwise(cost)
+    for own in segments if len(segments) > 1 else []:
+        others = [mean_distance(s) for s in segments if s["cluster"] != own["cluster"]]
+        outside = F.least(*others) if len(others) > 1 else others[0]
+        inside = mean_distance(own) * F.lit(own["n"] / max(own["n"] - 1, 1))
+        value = F.when((F.lit(own["n"]) == 1) | (inside == outside), 0.0) \
+            .otherwise((outside - inside) / F.greatest(inside, outside))
+        silhouette = F.when(F.col("cluster") == own["cluster"], value).otherwise(silhouette)
+    total, mean = rows.agg(F.sum(cost * weight), F.sum(silhouette * weight) / F.sum(weight)).first()
+    return total or 0.0, mean if len(segments) > 1 else None
 
 
 def report_segments(seg: Segmentation) -> None:
     """Log the fitted centers and cluster sizes, as the job reports them."""
-    for i, c in enumerate(seg.centers()):
+    for i, c in enumerate(seg.model.centers):
         log.info("segment %d center (scaled) %s", i, c)
     sizes = seg.assignments.groupBy("cluster").count().orderBy("cluster").limit(20).collect()
     for r in sizes:

@@ -7,7 +7,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfscope.operators import segmentation as seg_ops, trends as trend_ops, views as view_ops
-from shelfscope.session import ensure_checkpoint_dir, run_dir
+from shelfscope.session import run_dir
+from shelfscope.sources.model_store import stored_model
 from shelfscope.sources.sinks import publish_table
 from shelfscope.sources.tables import read_table, warehouse
 
@@ -18,6 +19,9 @@ SEGMENT_COLUMNS = ["game_id", "name", "game_tag", "price_original", "price_disco
                    "discount_percent", "cluster", "review_summary"]
 
 
+SEGMENT_FEATURES = ("price_original", "discount_percent")
+
+
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     t = warehouse(spark, folder)
     return seg_ops.cluster_features(t["games"], t["game_details"])
@@ -36,19 +40,24 @@ def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
     return scaled.select("game_id", "price_original", "discount_percent", "z_price", "z_discount")
 
 
-def _fit(spark: SparkSession, folder: str, k: int = 4, seed: int = 42):
-    return seg_ops.fit_segments(_features(spark, folder), ["price_original", "discount_percent"],
-                                k=k, seed=seed)
+def _fit(spark: SparkSession, feats: DataFrame, columns=SEGMENT_FEATURES, k: int = 4, seed: int = 42) -> seg_ops.Segmentation:
+    """Segments of ``feats``. The model is stored, so all jobs on the same
+    snapshot share one fit and its segment numbers."""
+    points = seg_ops.distinct_points(feats, columns)
+    text = stored_model(spark, f"segments-{'-'.join(columns)}-{k}-{seed}-{points.digest}",
+                        lambda: seg_ops.fit_model(points, k, seed).to_json())
+    points.release()
+    model = seg_ops.SegmentModel.from_json(text)
+    return seg_ops.Segmentation(model.assign(feats), model)
 
 
 def segment_catalog(spark: SparkSession, folder: str, target: str | None = None,
                     k: int = 4, seed: int = 42, table: str = "ml_game_clusters") -> DataFrame:
     """Fit four segments on price and discount, replace the ``table`` of
     each game's segment and report centers and sizes."""
-    seg = _fit(spark, folder, k, seed)
+    seg = _fit(spark, _features(spark, folder), k=k, seed=seed)
     publish_table(seg.assignments.select(*SEGMENT_COLUMNS), table,
                   target or run_dir(spark, "segments"))
-    seg.release()
     stored = spark.table(table)
     seg.assignments = stored
     seg_ops.report_segments(seg)
@@ -57,12 +66,11 @@ def segment_catalog(spark: SparkSession, folder: str, target: str | None = None,
 
 def cluster_centers(spark: SparkSession, folder: str, k: int = 4, seed: int = 42) -> DataFrame:
     """The fitted centers in scaled and original units."""
-    seg = _fit(spark, folder, k, seed)
-    seg.release()
-    sc = seg.scaling
-    rows = [(i, float(c[0]), float(c[1]),
+    model = _fit(spark, _features(spark, folder), k=k, seed=seed).model
+    sc = model.scaling
+    rows = [(i, c[0], c[1],
              float(sc.unscale("price_original", c[0])), float(sc.unscale("discount_percent", c[1])))
-            for i, c in enumerate(seg.centers())]
+            for i, c in enumerate(model.centers)]
     return spark.createDataFrame(
         rows, "cluster int, z_price double, z_discount double, price_original double, "
               "discount_percent double")
@@ -88,13 +96,8 @@ def price_review_segments(spark: SparkSession, folder: str, k: int = 4, seed: in
     """Segments on original price, final price and review score."""
     t = warehouse(spark, folder)
     feats = seg_ops.price_review_features(t["games"], t["game_details"])
-    seg = seg_ops.fit_segments(feats, ["price_original", "price_discount", "review_score"],
-                               k=k, seed=seed)
-    path = run_dir(spark, "price_review_segments")
-    seg.assignments.select("game_id", "price_original", "price_discount", "review_score",
-                           "cluster").write.mode("errorifexists").parquet(path)
-    seg.release()
-    return spark.read.parquet(path)
+    seg = _fit(spark, feats, ("price_original", "price_discount", "review_score"), k, seed)
+    return seg.assignments.select("game_id", "price_original", "price_discount", "review_score", "cluster")
 
 
 def label_trends(spark: SparkSession, folder: str, target: str | None = None,
@@ -107,13 +110,9 @@ def label_trends(spark: SparkSession, folder: str, target: str | None = None,
 
 
 def _trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled segments for the trend reports, fitted on the snapshot. Reports
-    leave the stored assignments alone."""
-    ensure_checkpoint_dir(spark)
-    seg = _fit(spark, folder)
-    assigned = seg.assignments.select(*SEGMENT_COLUMNS).checkpoint(eager=True)
-    seg.release()
-    return trend_ops.label_trends(assigned)
+    """Labelled segments for the trend reports, all by the snapshot's one
+    model. Reports leave the stored assignments alone."""
+    return trend_ops.label_trends(_fit(spark, _features(spark, folder)).assignments.select(*SEGMENT_COLUMNS))
 
 
 def games_per_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,10 +150,11 @@ def cluster_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 def compare_segment_counts(spark: SparkSession, folder: str, counts=range(2, 9), seed: int = 42) -> DataFrame:
     """Centers, cost and silhouette of a fit per number of segments."""
     rows = []
+    points = seg_ops.distinct_points(_features(spark, folder), SEGMENT_FEATURES)
     for k in counts:
-        seg = _fit(spark, folder, k, seed)
-        rows.append((k, seg.centers(), *seg_ops.segmentation_quality(seg)))
-        seg.release()
+        model = seg_ops.fit_model(points, k, seed)
+        rows.append((k, model.centers, *seg_ops.segmentation_quality(points, model)))
+    points.release()
     return spark.createDataFrame(rows, "k int, centers array<array<double>>, cost double, silhouette double")
 
 

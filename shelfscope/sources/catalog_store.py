@@ -36,14 +36,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def merged_batches(spark: SparkSession, root: str) -> list[str]:
-    """Names of the batches whose summary was fully written."""
-    fs, p = _fs(spark, f"{root}/summary")
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that were fully written."""
+    fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if fs.exists(st.getPath().suffix("/_SUCCESS")))
 
 
+def merged_batches(spark: SparkSession, root: str) -> list[str]:
+    """Names of the batches whose summary was fully written."""
+    return complete_folders(spark, f"{root}/summary")
+
+
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The catalog after every merged batch; empty before the first."""
     names = merged_batches(spark, root)

@@ -5,11 +5,14 @@ change the fit."""
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shelfscope.operators import segmentation as seg
 from shelfscope.operators import trends
 from shelfscope.plans import segments as plans
+from shelfscope.sources import model_store
+from shelfscope.sources.tables import warehouse
 
 PLANTED = [(5.0, 0.05), (70.0, 0.05), (30.0, 0.80), (35.0, 0.30)]
 
@@ -27,7 +30,6 @@ def planted_frame(spark):
 def test_planted_groups_are_recovered(spark):
     result = seg.fit_segments(planted_frame(spark), ["price_original", "discount_percent"])
     pairs = {(r["planted"], r["cluster"]) for r in result.assignments.collect()}
-    result.release()
     assert len(pairs) == 4
     assert len({c for _, c in pairs}) == 4
 
@@ -38,7 +40,6 @@ def test_fit_does_not_depend_on_partitioning(spark):
     for parts in (1, 3, 7):
         r = seg.fit_segments(base.repartition(parts, F.rand(parts)), ["price_original", "discount_percent"])
         outs.append(sorted((row["game_id"], row["cluster"]) for row in r.assignments.collect()))
-        r.release()
     assert outs[0] == outs[1] == outs[2]
 
 
@@ -73,6 +74,62 @@ def test_centers_in_original_units(spark, sf001):
         assert abs(r["price_original"] - (r["z_price"] * stats[1] + stats[0])) < 1e-6
 
 
+def test_reports_on_one_snapshot_share_one_fit(spark, sf001, monkeypatch, scratch):
+    fits = []
+    fit = seg.fit_model
+    monkeypatch.setattr(seg, "fit_model", lambda *a, **k: fits.append(1) or fit(*a, **k))
+    monkeypatch.setattr(model_store, "shared_dir", lambda spark: scratch)
+    by_genre, by_trend = plans.trend_by_genre(spark, sf001), plans.games_per_trend(spark, sf001)
+    assert len(fits) == 1
+    games = by_genre.groupBy("trend_label").agg(F.sum("games").alias("games"))
+    assert sorted(map(tuple, games.collect())) == sorted(map(tuple, by_trend.collect()))
+    plans.compare_segment_counts(spark, sf001, counts=[2])
+    assert len(fits) == 2
+
+
+def test_price_review_segments_are_the_nearest(spark, sf001):
+    columns = ["price_original", "price_discount", "review_score"]
+    rows = [tuple(r) for r in plans.price_review_segments(spark, sf001).collect()]
+    t = warehouse(spark, sf001)
+    assert len(rows) == seg.price_review_features(t["games"], t["game_details"]).count()
+    values = np.array([[float(v) for v in r[1:4]] for r in rows])
+    deviation = values.std(axis=0, ddof=1)
+    z = (values - values.mean(axis=0)) / np.where(deviation == 0, 1, deviation)
+    clusters = np.array([r[4] for r in rows])
+    centers = np.array([z[clusters == k].mean(axis=0) for k in sorted(set(clusters))])
+    distance = ((z[:, None] - centers) ** 2).sum(axis=2)
+    own = distance[np.arange(len(z)), np.searchsorted(sorted(set(clusters)), clusters)]
+    # Centers may still be a little off the mean of their rows after 20 rounds.
+    assert len(columns) == 3 and (own <= distance.min(axis=1) + 0.02).all()
+
+
+def test_quality_matches_all_pairs(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice([1.0, 2.0, 9.0, 30.0]), rnd.choice([0.0, 0.5])) for _ in range(60)] + [(500.0, 0.9)]
+    points = seg.distinct_points(spark.createDataFrame(rows, "a double, b double"), ["a", "b"])
+    model = seg.fit_model(points, 3)
+    z = np.array(rows)
+    z = (z - z.mean(axis=0)) / z.std(axis=0, ddof=1)
+    distance = ((z[:, None] - np.array(model.centers)) ** 2).sum(axis=2)
+    own, pairs, values = distance.argmin(axis=1), ((z[:, None] - z) ** 2).sum(axis=2), []
+    for i, cluster in enumerate(own):
+        mates = (own == cluster) & (np.arange(len(z)) != i)
+        if not mates.any():
+            values.append(0.0)
+            continue
+        a, b = pairs[i][mates].mean(), min(pairs[i][own == c].mean() for c in set(own) - {cluster})
+        values.append(0.0 if a == b else (b - a) / max(a, b))
+    cost, silhouette = seg.segmentation_quality(points, model)
+    assert math.isclose(cost, distance.min(axis=1).sum(), rel_tol=1e-9) and math.isclose(silhouette, np.mean(values), rel_tol=1e-9)
+
+
+def test_few_and_no_points(spark):
+    one = spark.createDataFrame([(1.0, 2.0)] * 3 + [(None, 1.0), (float("nan"), 1.0)], "a double, b double")
+    result = seg.fit_segments(one, ["a", "b"])
+    assert [tuple(r) for r in result.assignments.collect()] == [(1.0, 2.0, 0)] * 3
+    assert seg.fit_segments(one.limit(0), ["a", "b"]).assignments.collect() == []
+
+
 def test_fixed_centers_with_ties_and_constant_feature(spark):
     df = spark.createDataFrame([("a", 10.0, 0.5), ("b", 10.0, 0.5)], "game_id string, price_original double, discount_percent double")
     out = seg.assign_fixed_centers(df, ["price_original", "discount_percent"], [(5.0, 0.05), (70.0, 0.05)])
