@@ -15,7 +15,7 @@ def extract_pages_batch(spark: SparkSession, root: str, pages: DataFrame, batch_
     """Parse one micro-batch of fetched pages once (listing fetches, their
     entries and detail pages, tagged by kind) and store the parsed rows
     under the batch id."""
-    write_once(ex.parse_store_pages(pages, template=template, materialize=False),
+    write_once(ex.parse_fetches(pages, template),
                f"{root}/parsed/batch={batch_id}")
 
 
