@@ -3,14 +3,17 @@ across a restart and when a batch is replayed."""
 
 import os
 
+import duckdb
+import pytest
 from pyspark.sql import Window, functions as F
 
 from shelfscope.operators import extraction
-from shelfscope.plans import collection, feeds as feed_plans
+from shelfscope.plans import collection, feeds as feed_plans, streams
 from shelfscope.sources.catalog_store import compact_catalog, merge_batch, read_catalog
 from shelfscope.sources.tables import crawl_items, item_feed, store_pages
-from shelfscope.streaming import catalog, counts, feeds, pages
+from shelfscope.streaming import catalog, counts, dashboard, feeds, pages
 from shelfscope.streaming.common import table_stream
+from tests.compare import assert_same_rows
 
 
 def split_table(df, folder, name, parts, order):
@@ -53,6 +56,25 @@ def test_catalog_merge_replay_and_order(spark, sf001, scratch):
     assert rows(read_catalog(spark, root)) == rows(want)
 
 
+@pytest.mark.parametrize("order", [["loaded_at", "doc_id"], ["doc_hash"]])
+def test_dashboard_equals_a_recount_after_each_batch(spark, sf001, scratch, order):
+    """In load order and in random order; stopped after some batches."""
+    items = crawl_items(spark, sf001)
+    split_table(items.withColumn("doc_hash", F.xxhash64("doc_id")), f"{scratch}/all", "crawl_items", 3, order)
+    os.makedirs(f"{scratch}/src")
+    for done in (1, 3):
+        for part in range(3):
+            target = f"{scratch}/src/crawl_items_{part:03d}.parquet"
+            if part < done and not os.path.exists(target):
+                os.link(f"{scratch}/all/crawl_items_{part:03d}.parquet", target)
+        source = table_stream(spark, f"{scratch}/src", "crawl_items", items.schema, files_per_batch=1)
+        got = dashboard.dashboard_stream(spark, source, f"{scratch}/out")
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        con.execute(f"CREATE VIEW crawl_items AS SELECT * FROM read_parquet('{scratch}/src/*.parquet')")
+        assert_same_rows(got, con, streams.STREAMED_DASHBOARD_SQL)
+
+
 def test_daily_counts_stream(spark, sf001, scratch):
     src = f"{scratch}/src"
     split_table(crawl_items(spark, sf001), src, "crawl_items", 3, ["loaded_at", "doc_id"])
