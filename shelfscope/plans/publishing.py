@@ -94,11 +94,12 @@ def fan_out_sinks(spark: SparkSession, folder: str, target: str | None = None,
 def _write_tables(cleaned: DataFrame, database: str, root: str, **others: list[str]) -> tuple[str, int]:
     """Write cleaned rows to a new run of the four tables, and ``others``
     beside them; returns its name and the number of rows."""
-    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = cleaned.sparkSession
     # Clean once; the projections are then written as concurrent jobs that all
-    # read the cached rows.
+    # read the cached rows, each part of which is one bucket.
+    cleaned = cleaned.repartition(warehouse_store.bucket_count(spark, database), "game_id") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     rows = cleaned.count()
-    spark = cleaned.sparkSession
     warehouse_store.open_warehouse(spark, database, root)
     tables = {name: cleaned.select(*cols) for name, cols in {**WAREHOUSE_COLUMNS, **others}.items()}
     run = warehouse_store.write_run(tables, database, root)
@@ -193,7 +194,8 @@ def run_daily_refresh(spark: SparkSession, folder: str, target: str | None = Non
     seg = segmentation.fit_segments(feats, ["price_original", "discount_percent"])
     cols = ["game_id", "name", "game_tag", "price_original", "price_discount",
             "discount_percent", "cluster", "review_summary"]
-    warehouse_store.write_run({"ml_game_clusters": seg.assignments.select(*cols)}, database, root, run)
+    assignments = seg.assignments.select(*cols).repartition(warehouse_store.bucket_count(spark, database), "game_id")
+    warehouse_store.write_run({"ml_game_clusters": assignments}, database, root, run)
     warehouse_store.publish(spark, database, root, _replaced(
         spark, items, database, run, rows, [*WAREHOUSE_COLUMNS, "ml_game_clusters"]))
     segmentation.report_segments(seg)

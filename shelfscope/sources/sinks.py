@@ -8,14 +8,13 @@ half-written table.
 
 from __future__ import annotations
 
-import math
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shelfscope.schemas import CSV_FEED_ORDER, ITEM_FIELDS, ITEM_SCHEMA
-from shelfscope.session import ensure_checkpoint_dir
+from shelfscope.session import ensure_checkpoint_dir, shuffle_partitions
 
 # CSV options that keep values exactly: no trimming, quotes doubled, NULL as
 # an empty field.
@@ -90,28 +89,30 @@ def export_csv(items: DataFrame, path: str, columns=None) -> bool:
     return True
 
 
-def export_json_arrays(items: DataFrame, path: str, items_per_file: int = 10_000,
-                       columns=None) -> bool:
-    """Files each holding one JSON array of item objects (nulls kept).
+def export_json_arrays(items: DataFrame, path: str, files: int | None = None, columns=None) -> bool:
+    """``files`` files (default: the shuffle partitions, but no more than
+    items) that each hold one JSON array of item objects, nulls kept.
 
-    Items are spread over ceil(n / items_per_file) shards by a hash of their
-    content and position, so even many identical items spread evenly, and
-    each shard becomes one array in one file: no file or task grows with the
-    whole input (10,000 items with long descriptions stay in the tens of
-    megabytes). Writes nothing for an empty input.
+    Items are dealt out evenly and written one per line; the brackets are lines
+    of their own and commas follow from the position in the file, so no array
+    is ever built in memory. Writes nothing for an empty input.
     """
-    cols = columns or ITEM_FIELDS
-    n = items.count()
-    if n == 0:
+    spark, count = items.sparkSession, items.count()
+    if not count:
         return False
-    shards = max(1, math.ceil(n / items_per_file))
-    obj = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-    shard = F.pmod(F.xxhash64(*cols, F.monotonically_increasing_id()), F.lit(shards))
-    arrays = (items.select(shard.alias("shard"), obj.alias("o"))
-              .repartition(shards, "shard")
-              .groupBy("shard").agg(F.concat(F.lit("["), F.array_join(F.collect_list("o"), ","),
-                                             F.lit("]")).alias("value")))
-    arrays.write.mode("append").partitionBy("shard").text(path)
+    files = min(count, files or shuffle_partitions(spark))
+    number = F.monotonically_increasing_id()
+    lines = items.select(
+        F.pmod(number + F.spark_partition_id(), F.lit(files)).cast("int").alias("file"), F.lit(1).alias("at"),
+        F.to_json(F.struct(*(columns or ITEM_FIELDS)), {"ignoreNullFields": "false"}).alias("line"))
+    brackets = spark.range(files).select(F.col("id").cast("int").alias("file"), F.explode(
+        F.array(F.struct(F.lit(0).alias("at"), F.lit("[").alias("line")),
+                F.struct(F.lit(2).alias("at"), F.lit("]").alias("line")))).alias("b")).select("file", "b.*")
+    placed = (lines.unionByName(brackets).repartitionById(files, F.col("file")).sortWithinPartitions("at")
+              .withColumn("place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    # The opening bracket is line 0 of its file, the first item line 1.
+    comma = F.when((F.col("at") == 1) & (F.col("place") > 1), ",").otherwise("")
+    placed.select(F.concat(comma, "line").alias("value")).write.mode("append").text(path)
     return True
 
 

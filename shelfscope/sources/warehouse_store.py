@@ -6,6 +6,8 @@ Which runs each table shows is one stored value: the last row of the table
 joins them sees all of a run or nothing of it, also while another run is being
 written. Nothing written earlier is changed.
 
+Tables are bucketed on ``game_id``, so joins on it need no shuffle.
+
 A refresh puts its run in the place of earlier ones; a daily load adds its run
 to them. The version also keeps what loading the next day needs: the days
 already loaded and the highest number given to a game.
@@ -19,6 +21,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shelfscope.session import shuffle_partitions
+
 _VERSIONS = "version bigint, runs map<string, array<string>>, days array<date>, last_number bigint"
 
 
@@ -43,14 +47,29 @@ def current_version(spark: SparkSession, database: str) -> Version:
     return Version(*row) if row else Version()
 
 
+def bucket_count(spark: SparkSession, database: str, name: str = "games") -> int:
+    """Buckets of the stored tables: those of the first run, which had as many
+    as the session has shuffle partitions."""
+    if not spark.catalog.tableExists(f"{database}.{name}_runs"):
+        return shuffle_partitions(spark)
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{name}_runs").where("col_name = 'Num Buckets'").first()
+    return int(described["data_type"])
+
+
 def write_run(tables: dict[str, DataFrame], database: str, root: str, run: str | None = None) -> str:
     """Write the rows of each table as a new run, or as more tables of ``run``,
-    and return its name. Readers do not see it before it is published."""
+    and return its name. Readers do not see it before it is published.
+
+    Rows that come hash-partitioned on ``game_id`` into :func:`bucket_count`
+    parts make one file for each bucket, others up to one for each task and
+    bucket.
+    """
     run = run or uuid.uuid4().hex
 
     def write(name: str, rows: DataFrame) -> None:
         table = f"{database}.{name}_runs"
-        writer = rows.withColumn("run", F.lit(run)).write.mode("append").format("parquet").partitionBy("run")
+        writer = rows.withColumn("run", F.lit(run)).write.mode("append").format("parquet").partitionBy("run") \
+            .bucketBy(bucket_count(rows.sparkSession, database, name), "game_id").sortBy("game_id")
         if not rows.sparkSession.catalog.tableExists(table):
             writer = writer.option("path", f"{root.rstrip('/')}/{name}")
         writer.saveAsTable(table)

@@ -1,6 +1,9 @@
 """Sinks: written files read back equal to the input; table refreshes are
 repeatable."""
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.plans import publishing
@@ -48,12 +51,15 @@ def test_exports_write_nothing_for_empty_input(spark, scratch):
     assert sinks.data_files(spark, f"{scratch}/e") == 0 and sinks.data_files(spark, f"{scratch}/a") == 0
 
 
-def test_json_arrays_hold_every_item(spark, scratch):
+@pytest.mark.parametrize("files", [1, 2, 3, 40])
+def test_json_arrays_hold_every_item(spark, scratch, files):
     df = items(spark)
-    assert sinks.export_json_arrays(df, f"{scratch}/a", items_per_file=1)
+    many = df.unionByName(df).unionByName(df).repartition(3)
+    assert sinks.export_json_arrays(many, f"{scratch}/a", files=files)
     back = spark.read.schema(sinks.ITEM_SCHEMA).option("multiLine", "true").json(f"{scratch}/a")
-    assert back.count() == 2
-    assert sinks.data_files(spark, f"{scratch}/a") == 2
+    assert sorted(back.collect(), key=str) == sorted(many.select(*ITEM_FIELDS).collect(), key=str)
+    arrays = [json.loads(r[0]) for r in spark.read.text(f"{scratch}/a", wholetext=True).collect()]
+    assert len(arrays) == min(files, 6) and sum(map(len, arrays)) == 6
 
 
 def test_documents_refuse_duplicates(spark, scratch):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.cleaning import clean_text_fields
 from shelfscope.operators.etl import run_etl
+from shelfscope.operators.views import games_full
 from shelfscope.plans import publishing
 from shelfscope.schemas import WAREHOUSE_COLUMNS
 from shelfscope.sources import warehouse_store
@@ -78,3 +79,17 @@ def test_a_join_sees_one_run_while_the_next_is_written(spark, scratch):
         warehouse_store.publish(spark, "one_run", scratch, warehouse_store.Version(number, {"prices": [name], "tags": [name]}))
         assert joined() == {(run, run)}
         assert spark.table("one_run.prices").count() == 5
+
+
+def test_stored_tables_join_without_a_shuffle(spark, sf001, scratch):
+    publishing.refresh_warehouse(spark, sf001, scratch, "bucketed")
+    full = games_full(*(spark.table(f"bucketed.{name}") for name in WAREHOUSE_COLUMNS))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = full._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Only the subqueries that read the current version may shuffle.
+    assert plan.count("SortMergeJoin") == 3
+    assert "Exchange hashpartitioning(game_id" not in plan
