@@ -46,6 +46,19 @@ def test_only_whole_names_set_text_apart():
     assert page_text.page_lines(page)[0] == ["One", "Two"]
 
 
+def test_left_out_end_tags_lose_no_text():
+    cases = {
+        "<article><p class='ad'>Buy<p>Real text one<p>More</article>": ["Real text one", "More"],
+        "<article><ul><li>a<li class='share'>Share<li>b<ul><li class=ad>x</ul>c</ul><p>d</article>": ["a", "b", "c", "d"],
+        "<article><table><tr><td class=ad>x<td>a<tr><td>b<table><tr><td class=ad>x</table>c</table>d</article>": ["a", "b", "c", "d"],
+        "<article><dl><dt class=ad>x<dd>a<dt>b</dl><div><span class='share'>x</div>c</article>": ["a", "b", "c"],
+        "<article><div class='related'><p>x<div>x</div></b></div>a<b>b<i>c</b>d</article>": ["abcd"],
+        "<nav><ul><li>x</nav><main>a<p>b</div>c</main>": ["a", "b", "c"],
+    }
+    for page, want in cases.items():
+        assert page_text.page_lines(page)[0] == want, page
+
+
 def test_odd_pages_have_defined_text(spark):
     rows = [(1, None, None), (2, None, ""), (3, "x", "<p>alone"), (4, "http://c.org/", "a < b &am"),
             (5, "http://d.org/", "<div class=ad>x<article>in"), (5, "http://d.org/", "<div class=ad>x<article>in"),
