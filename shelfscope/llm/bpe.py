@@ -1,7 +1,7 @@
 """Byte-level BPE over a corpus: every distinct word is encoded once.
 
-Text is cut before its single spaces and line breaks, where no match of the
-split pattern can reach across, so a word's ids do not depend on its
+Text is cut before the white space in front of each word, where no match of
+the split pattern can reach across, so a word's ids do not depend on its
 neighbours. The steps are
 
 1. documents are dealt into blocks, compressed;
@@ -32,6 +32,12 @@ from shelfscope.session import shuffle_partitions
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPACES = re.compile(r"\s\s")
+#: The white space of the split pattern; Python's has more.
+_WHITE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+_PIECES = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+
+#: Bytes of text in a block; a task holds one at a time.
+BLOCK_BYTES = 32_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,26 +47,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def words_of(text: str) -> list[str]:
-    """Words that, each encoded after its space, give the ids of the text
-    after a line break.
+    """Words whose ids, one after another, are those of a line break and the
+    text.
 
-    A word starts with a line break or stands for itself after one space. A
-    text that starts with white space, or has white space next to white space,
-    is one single word after two line breaks, since a run of white space is
-    split by what follows it.
+    A word goes with the white space before it, since the split pattern looks
+    at no more than that. Most words follow one space, which is left out; a
+    word that starts with a line break stands for itself, and one that starts
+    with a space for what comes after it.
     """
-    if _SPACES.search("\n" + text):
-        return ["\n\n" + text]
-    return ("\n" + text).replace("\n", " \n").split(" ")[1:]
+    if not _SPACES.search("\n" + text):
+        return ("\n" + text).replace("\n", " \n").split(" ")[1:]
+    return ["\n", *(piece if piece[0] == "\n" else piece[1:] if piece[0] == " " and piece[1:2] not in _WHITE else " " + piece
+                    for piece in _PIECES.findall(text))]
 
 
 def _word_ids(words: list[str], encoding) -> list[list[int]]:
-    """The ids of each word with its space; those of a whole text follow one
-    id that stands for the line break in front."""
-    whole = [w.startswith("\n\n") for w in words]
-    texts = [w[2:] if alone else w if w[:1] == "\n" else " " + w for w, alone in zip(words, whole)]
-    return [[0, *ids] if alone else ids
-            for ids, alone in zip(encoding.encode_ordinary_batch(texts, num_threads=1), whole)]
+    """The ids of each word with the white space before it."""
+    return encoding.encode_ordinary_batch(
+        [w if w[:1] == "\n" else w[1:] if w[:1] == " " else " " + w for w in words], num_threads=1)
 
 
 def _encoder(ranks: dict[bytes, int], pattern: str):
@@ -110,11 +114,14 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SP
 
     The ids are those of the whole text without special tokens; NULL and empty
     texts have no ids. Repeated rows stay repeated, a NULL doc_id is kept and
-    other columns are ignored. ``blocks`` (default: the shuffle partitions)
-    must be high enough for one block's texts to fit in a task's memory.
+    other columns are ignored. The number of ``blocks`` follows from the size
+    of the texts unless it is given.
     """
     spark = docs.sparkSession
-    count = blocks or shuffle_partitions(spark)
+    if not blocks:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        blocks = max(shuffle_partitions(spark), -(-size // BLOCK_BYTES))
+    count = blocks
     shared = spark.sparkContext.broadcast((ranks, pattern))
     id_type = docs.schema["doc_id"].dataType
 
