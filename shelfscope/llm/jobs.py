@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shelfscope.llm import (
     bpe, decontamination, divergence, exact_dedup, language_model, ngram_join, page_text, phrases, quality,
     substring_dedup, training_order, url_rules)
+from shelfscope.session import run_dir
 from shelfscope.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -79,12 +80,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return page_text.extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def training_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, key: int = 1) -> DataFrame:
-    """The corpus as token sequences in training order."""
+def training_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, key: int = 1,
+                       target: str | None = None) -> DataFrame:
+    """Write the corpus as token sequences in training order, in shards below
+    ``target``, and read them back."""
     ranks = _ranks(tokenizer_dir)
     sequences = training_order.token_sequences(read_table(spark, folder, "documents"), ranks, bpe.SPLIT_PATTERN,
                                                end_id=len(ranks))
-    return training_order.training_order(sequences, key)
+    path = f"{target or run_dir(spark, 'training_shards')}/shards"
+    training_order.write_shards(training_order.training_order(sequences, key), path)
+    return training_order.read_shards(spark, path)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

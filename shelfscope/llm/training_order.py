@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shelfscope.llm.common import stored
 
@@ -131,3 +131,42 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     """
     (ordered.select(F.col("tokens").cast("string").alias("value")).write.mode("errorifexists")
      .option("lineSep", "\n").option("compression", "none").text(path))
+
+
+def read_shards(spark: SparkSession, path: str, length: int = SEQUENCE, start: int = 0) -> DataFrame:
+    """(shard, slot, tokens) of the sequences from slot ``start`` on, read from
+    the files of :func:`write_shards` at their fixed stride.
+
+    Shards before the one that holds ``start`` are not opened, so a training
+    run that stopped after k sequences goes on with ``start`` = k. Each
+    partition holds whole shards, sorted by slot.
+    """
+    stride = 2 * length + 1
+    found = sorted((_shard_number(r.path), r.path, r.length // stride)
+                   for r in spark.read.format("binaryFile").load(path).select("path", "length").collect() if r.length)
+    firsts, total = {}, 0
+    for shard, file, count in found:
+        firsts[shard], total = total, total + count
+    left = [file for shard, file, count in found if firsts[shard] + count > start]
+    schema = "shard int, slot long, tokens binary"
+    if not left:
+        return spark.createDataFrame([], schema)
+    shared = spark.sparkContext.broadcast(firsts)
+
+    def cut(batches):
+        for batch in batches:
+            for file, data in zip(*(column.to_pylist() for column in batch.columns)):
+                shard = _shard_number(file)
+                first = shared.value[shard]
+                for at in range(max(0, start - first), len(data) // stride, 1000):
+                    slots = range(at, min(at + 1000, len(data) // stride))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([shard] * len(slots), pa.int32()), pa.array([first + k for k in slots], pa.int64()),
+                         pa.array([data[k * stride:(k + 1) * stride - 1] for k in slots], pa.binary())],
+                        names=["shard", "slot", "tokens"])
+
+    return spark.read.format("binaryFile").load(left).select("path", "content").mapInArrow(cut, schema)
+
+
+def _shard_number(file: str) -> int:
+    return int(file.rsplit("/", 1)[1].split("-")[1])

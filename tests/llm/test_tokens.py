@@ -76,6 +76,17 @@ def test_shards_hold_every_document_at_fixed_places(spark, ranks, scratch):
         assert got[:len(want)] == want and set(got[len(want):]) == {end}
 
 
+def test_reading_goes_on_from_any_sequence(spark, ranks, scratch):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts()) if t is None or len(t) < 20_000], "doc_id long, text string")
+    ordered = training_order.training_order(
+        training_order.token_sequences(docs, ranks, bpe.SPLIT_PATTERN, len(ranks), 16), key=3, shard=50)
+    training_order.write_shards(ordered, f"{scratch}/shards")
+    want = [(r.shard, r.slot, bytes(r.tokens)) for r in ordered.collect()]
+    for start in (0, 1, 49, 50, 137, len(want) - 1, len(want)):
+        got = training_order.read_shards(spark, f"{scratch}/shards", 16, start).collect()
+        assert sorted((r.shard, r.slot, bytes(r.tokens)) for r in got) == want[start:]
+
+
 def test_no_documents_give_no_sequences(spark, ranks):
     docs = spark.createDataFrame([], "doc_id long, text string")
     sequences = training_order.token_sequences(docs, ranks, bpe.SPLIT_PATTERN, len(ranks))
