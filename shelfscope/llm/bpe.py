@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from shelfscope.llm.common import binary_column, ranges
+from shelfscope.llm.common import binary_column, map_rows, ranges
 from shelfscope.session import shuffle_partitions
 
 #: The split pattern that belongs to the rank files of this vocabulary family.
@@ -213,4 +213,4 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 values = binary_column(data[ranges(starts[ids], sizes[ids])], bounds)
                 yield batch.append_column("decoded", pc.if_else(lists.is_valid(), values, None))
 
-    return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
+    return map_rows(encoded, decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -39,6 +41,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return spread.join(copies, [key, "_salt"]).drop("_salt")
 
 
+def map_rows(df: DataFrame, work: Callable, schema) -> DataFrame:
+    """``df.mapInArrow`` for work that goes by the position of columns, whose
+    names may then hold dots."""
+    return df.toDF(*(f"c{at}" for at in range(len(df.columns)))).mapInArrow(work, schema)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -21,15 +21,17 @@ all closer ones.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from shelfscope.llm.common import ranges
+from shelfscope.llm.common import free_name, ranges, stored
 
 #: Bytes of an item that a document must hold unchanged for a window to start.
 ANCHOR = 16
-#: Bytes of item text at most: a task's table of anchors takes 24 times as much.
+#: Bytes of item text in a block: a task's table of anchors takes 24 times as much.
 ITEM_BYTES = 8_000_000
 WALKS = 12
 SAMPLES = 4
@@ -170,13 +172,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edit_percent: int = 10) ->
     inserted, deleted or replaced, case and kind of white space aside;
     ``edits`` is the smallest such distance. Items shorter than ``ANCHOR``
     bytes, and NULLs, are too short to tell and are never found. Repeated rows
-    give one result; other columns are ignored. ``items``, the stated set of
-    questions, goes to every task; more than ``ITEM_BYTES`` of text raise an error.
+    give one result; other columns are ignored. A benchmark of more than
+    ``ITEM_BYTES`` is searched for in blocks of about that size, one after another.
     """
-    spark = docs.sparkSession
     size = items.select("item_id", "text").distinct().agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > ITEM_BYTES:
-        raise ValueError(f"the items hold {size} bytes of text; {ITEM_BYTES} are allowed")
+    blocks = max(1, -(-size // ITEM_BYTES))
+    if blocks == 1:
+        return _find_block(docs, items, max_edit_percent)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    # Stored one by one, so that no task holds two blocks.
+    return reduce(DataFrame.unionByName, [
+        stored(_find_block(docs, items.where(block == k), max_edit_percent), "leaks") for k in range(blocks)]) \
+        .groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
+
+
+def _find_block(docs: DataFrame, items: DataFrame, max_edit_percent: int) -> DataFrame:
+    """:func:`find_leaks` for items that every task can hold."""
+    spark = docs.sparkSession
     rows = sorted({(r.item_id, r.text) for r in items.select("item_id", "text").where("text IS NOT NULL").collect()},
                   key=repr)
     rows = [r for r in rows if len(plain_bytes(r[1])) >= ANCHOR]
@@ -245,5 +257,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edit_percent: int = 10) ->
 def drop_leaking(docs: DataFrame, items: DataFrame, max_edit_percent: int = 10) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item, columns
     unchanged. Rows without a doc_id stay."""
-    leaks = find_leaks(docs, items, max_edit_percent).select(F.col("doc_id").alias("_leaking")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("_leaking"), "left_anti")
+    leaking = free_name(docs, "leaking_id")
+    leaks = find_leaks(docs, items, max_edit_percent).select(F.col("doc_id").alias(leaking)).distinct()
+    return docs.join(leaks, F.col("doc_id") == F.col(leaking), "left_anti")

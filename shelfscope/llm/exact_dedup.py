@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from shelfscope.llm.common import free_name, join_groups, joined, stored
+from shelfscope.llm.common import free_name, join_groups, joined, map_rows, stored
 
 #: Bits of the filter: 16 MB. Beyond some 20 million documents more and more
 #: unique digests reach the grouping; raise it to the memory that tasks have.
@@ -166,10 +166,11 @@ def drop_exact_duplicates(docs: DataFrame, filter_bits: int = FILTER_BITS) -> Da
                 yield (batch.append_column(digest, pa.array(digests, pa.binary()))
                        .append_column(flag, pa.array(maybe_repeated(_heads(digests), filled.value))))
 
-    rows = docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(digest, T.BinaryType()),
-                                              T.StructField(flag, T.BooleanType())]))
+    rows = map_rows(docs, add, T.StructType([*docs.schema.fields, T.StructField(digest, T.BinaryType()),
+                                             T.StructField(flag, T.BooleanType())]))
     repeated = rows.where(F.col(flag))
-    stays = repeated.groupBy(F.col(digest).alias("_d")).agg(F.max("doc_id").alias("_id"))
-    kept = repeated.join(stays, (F.col(digest) == F.col("_d")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    same, largest = free_name(docs, "same_digest"), free_name(docs, "largest_id")
+    stays = repeated.groupBy(F.col(digest).alias(same)).agg(F.max("doc_id").alias(largest))
+    kept = repeated.join(stays, (F.col(digest) == F.col(same)) & F.col("doc_id").eqNullSafe(F.col(largest)), "left_semi")
     return (kept.dropDuplicates([digest]).unionByName(rows.where(~F.col(flag)))
             .select(*(F.col(f"`{c}`") for c in docs.columns)))

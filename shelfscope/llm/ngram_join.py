@@ -27,7 +27,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from shelfscope.llm.common import binary_column, join_groups, joined, ranges, stored
+from shelfscope.llm.common import binary_column, free_name, join_groups, joined, ranges, stored
 from shelfscope.llm.components import connected_components
 from shelfscope.session import shuffle_partitions
 
@@ -272,6 +272,6 @@ def keep_one_per_group(docs: DataFrame, words: int = 5, min_percent: int = 75) -
     Documents without words and rows without a doc_id stay. Columns are
     unchanged.
     """
+    dropped = free_name(docs, "dropped_id")
     groups = near_duplicates(docs, words, min_percent).where("doc_id <> component_id")
-    return docs.join(groups.select(F.col("doc_id").alias("_dropped")), F.col("doc_id") == F.col("_dropped"),
-                     "left_anti")
+    return docs.join(groups.select(F.col("doc_id").alias(dropped)), F.col("doc_id") == F.col(dropped), "left_anti")

@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from shelfscope.llm.common import free_name
+from shelfscope.llm.common import free_name, map_rows
 
 #: Rated documents that a fit uses at most; they bound the driver's memory.
 SAMPLE = 10_000
@@ -177,8 +177,8 @@ def grade_documents(docs: DataFrame, model: GradeModel, expected: str = "expecte
             yield (batch.append_column(expected, pa.array(above.sum(axis=1)))
                    .append_column(top, pa.array(above[:, -1])))
 
-    return docs.mapInArrow(grade, T.StructType([*docs.schema.fields, T.StructField(expected, T.DoubleType()),
-                                                T.StructField(top, T.DoubleType())]))
+    return map_rows(docs, grade, T.StructType([*docs.schema.fields, T.StructField(expected, T.DoubleType()),
+                                               T.StructField(top, T.DoubleType())]))
 
 
 def keep_top_grade(docs: DataFrame, model: GradeModel, at_least: float = 0.5) -> DataFrame:

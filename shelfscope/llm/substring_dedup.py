@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from shelfscope.llm.common import free_name, join_groups, joined, stored
+from shelfscope.llm.common import free_name, join_groups, joined, map_rows, stored
 from shelfscope.llm.exact_dedup import FILTER_BITS, maybe_repeated, repeated_bits
 
 #: A chunk ends at one of 2 ** CHUNK_BITS bytes on average.
@@ -181,8 +181,8 @@ def common_run(one: bytes, other: bytes, at: int) -> tuple[int, int]:
 def drop_repeated_passages(docs: DataFrame, min_bytes: int = PASSAGE) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, other columns and
     all rows unchanged."""
-    cuts = free_name(docs, "cuts")
-    spans = (repeated_passages(docs, min_bytes).groupBy(F.col("doc_id").alias("_cut_id"))
+    cuts, cut_id = free_name(docs, "cuts"), free_name(docs, "cut_id")
+    spans = (repeated_passages(docs, min_bytes).groupBy(F.col("doc_id").alias(cut_id))
              .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias(cuts)))
     at = docs.columns.index("text")
 
@@ -202,5 +202,5 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = PASSAGE) -> DataFra
             yield pa.RecordBatch.from_arrays(columns, names=list(docs_schema.names))
 
     docs_schema = T.StructType(docs.schema.fields)
-    joined = docs.join(spans, F.col("doc_id") == F.col("_cut_id"), "left").drop("_cut_id")
-    return joined.mapInArrow(cut, docs_schema)
+    with_cuts = docs.join(spans, F.col("doc_id") == F.col(cut_id), "left").drop(cut_id)
+    return map_rows(with_cuts, cut, docs_schema)
