@@ -30,7 +30,11 @@ from pyspark.sql import DataFrame, functions as F
 from shelfscope.llm.common import free_name, ranges, stored
 
 #: Bytes of an item that a document must hold unchanged for a window to start.
+#: Shorter items are set phrases rather than benchmark passages.
 ANCHOR = 16
+#: The same for items below ``SHORT`` bytes, where edits leave shorter runs.
+SHORT_ANCHOR = 6
+SHORT = 80
 #: Bytes of item text in a block: a task's table of anchors takes 24 times as much.
 ITEM_BYTES = 8_000_000
 WALKS = 12
@@ -47,14 +51,16 @@ def plain_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass").translate(_PLAIN)
 
 
-def _anchors(data: bytes) -> np.ndarray:
-    """A hash of the ``ANCHOR`` bytes that start at each position."""
-    count = len(data) - ANCHOR + 1
+def _anchors(data: bytes, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes (up to 16) that start at each position."""
+    count = len(data) - size + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    first = np.ndarray(count, "<u8", data, 0, (1,))
-    hashes = first * _MIX[0]
-    hashes ^= np.ndarray(count, "<u8", data, ANCHOR - 8, (1,))
+    if size < 8:
+        first = np.ndarray(count, "<u8", data + bytes(8 - size), 0, (1,))
+        return (first & np.uint64((1 << 8 * size) - 1)) * _MIX[0] * _MIX[1]
+    hashes = np.ndarray(count, "<u8", data, 0, (1,)) * _MIX[0]
+    hashes ^= np.ndarray(count, "<u8", data, size - 8, (1,))
     hashes *= _MIX[1]
     return hashes
 
@@ -125,43 +131,66 @@ def passage_edits(item: str, text: str) -> int:
     return best
 
 
-class _Items:
-    """The benchmark as a task needs it: where each anchor occurs."""
+class _Anchors:
+    """Where each anchor of some items occurs in them."""
 
-    def __init__(self, rows: list[tuple]):
-        self.ids = [row[0] for row in rows]
-        self.texts = [plain_bytes(row[1]) for row in rows]
-        anchors = [_anchors(t) for t in self.texts]
+    def __init__(self, size: int, texts: list[bytes], items: np.ndarray):
+        self.size = size
+        anchors = [_anchors(texts[at], size) for at in items]
         hashes = np.concatenate([*anchors, np.zeros(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.item = np.repeat(np.arange(len(rows)), [len(a) for a in anchors])[order]
+        self.item = np.repeat(items, [len(a) for a in anchors])[order]
         self.offset = np.concatenate([*(np.arange(len(a)) for a in anchors), np.zeros(0, int)])[order]
-        self.sizes = np.array([len(t) for t in self.texts], np.int64)
         self.known = np.zeros(1 << _TABLE_BITS, bool)
         self.known[self.hashes >> np.uint64(64 - _TABLE_BITS)] = True
 
-    def windows(self, data: bytes) -> list[tuple[int, int]]:
-        """(item, start) of every window of ``data`` that an anchor aligns
-        with an item; of starts close together the one with most anchors,
-        the first and the last, which differ where text was added or left out."""
-        hashes = _anchors(data)
+    def aligned(self, data: bytes) -> np.ndarray:
+        """(item, start) columns of the windows of ``data`` that begin where an
+        anchor aligns them with an item."""
+        hashes = _anchors(data, self.size)
         hits = np.flatnonzero(self.known[hashes >> np.uint64(64 - _TABLE_BITS)])
-        if not len(hits):
-            return []
         low = np.searchsorted(self.hashes, hashes[hits], "left")
         count = np.searchsorted(self.hashes, hashes[hits], "right") - low
         use = ranges(low, count)
-        if not len(use):
+        return np.stack([self.item[use], np.repeat(hits, count) - self.offset[use]])
+
+
+class _Items:
+    """The benchmark as a task needs it."""
+
+    def __init__(self, rows: list[tuple], max_edit_percent: int):
+        self.texts = [plain_bytes(row[1]) for row in rows]
+        self.sizes = np.array([len(t) for t in self.texts], np.int64)
+        short = self.sizes < SHORT
+        self.anchors = [_Anchors(size, self.texts, np.flatnonzero(chosen))
+                        for size, chosen in ((SHORT_ANCHOR, short), (ANCHOR, ~short)) if chosen.any()]
+        # Short anchors also occur by chance. An edit spoils at most as many as overlap its character,
+        # so a passage within the limit has at least this many.
+        chars = np.array([len(row[1]) for row in rows], np.int64)
+        widest = np.array([max(len(c.encode("utf-8", "surrogatepass")) for c in row[1]) for row in rows], np.int64)
+        spoilt = chars * max_edit_percent // 100 * (SHORT_ANCHOR + widest - 1)
+        self.least = np.where(short, np.maximum(self.sizes - SHORT_ANCHOR + 1 - spoilt, 1), 1)
+
+    def windows(self, data: bytes) -> list[tuple[int, int]]:
+        """(item, start) of every window of ``data`` that an anchor aligns
+        with an item; of starts close together the one with most anchors,
+        the first and the last, which differ where text was added or left out."""
+        found = [a.aligned(data) for a in self.anchors]
+        item, start = np.concatenate([*found, np.zeros((2, 0), np.int64)], axis=1)
+        if not len(item):
             return []
-        item, start = self.item[use], np.repeat(hits, count) - self.offset[use]
-        pairs, votes = np.unique(np.stack([item, start]), axis=1, return_counts=True)
-        near = np.concatenate([[True], (np.diff(pairs[0]) != 0) | (np.diff(pairs[1]) > self.sizes[pairs[0, 1:]] // 8)])
-        group = np.cumsum(near)
+        # Starts can lie before the text.
+        pairs, votes = np.unique((item << 40) + start + (1 << 39), return_counts=True)
+        item, start = pairs >> 40, (pairs & ((1 << 40) - 1)) - (1 << 39)
+        near = np.concatenate([[True], (np.diff(item) != 0) | (np.diff(start) > self.sizes[item[1:]] // 8)])
+        group = np.cumsum(near) - 1
         best = np.lexsort((-votes, group))
         best = best[np.concatenate([[True], np.diff(group[best]) != 0])]
         ends = np.flatnonzero(near | np.append(near[1:], True))
-        return list(map(tuple, pairs[:, np.union1d(best, ends)].T.tolist()))
+        chosen = np.union1d(best, ends)
+        chosen = chosen[np.bincount(group, votes)[group[chosen]] >= self.least[item[chosen]]]
+        return list(zip(item[chosen].tolist(), start[chosen].tolist()))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, max_edit_percent: int = 10) -> DataFrame:
@@ -192,7 +221,7 @@ def _find_block(docs: DataFrame, items: DataFrame, max_edit_percent: int) -> Dat
     rows = sorted({(r.item_id, r.text) for r in items.select("item_id", "text").where("text IS NOT NULL").collect()},
                   key=repr)
     rows = [r for r in rows if len(plain_bytes(r[1])) >= ANCHOR]
-    shared = spark.sparkContext.broadcast(_Items(rows))
+    shared = spark.sparkContext.broadcast(_Items(rows, max_edit_percent))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def embed(batches):
