@@ -36,7 +36,9 @@ TILE = 400_000
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
-_ENTRIES = "part int, docs binary, sizes binary, counts binary, hashes binary, uses binary"
+_ENTRIES = "part int, rows binary, sizes binary, counts binary, hashes binary, uses binary, ids binary"
+#: Stands for a missing doc_id within binary columns.
+_NO_ID = -2 ** 63
 
 
 class _WordHashes(dict):
@@ -77,39 +79,42 @@ def _part(values: np.ndarray, parts: int) -> np.ndarray:
     return ((values >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 
 
-def _entry_rows(part, docs, sizes, counts, hashes, uses) -> pa.RecordBatch:
-    """One row per part: its entries (document, set size, number of hashes)
-    and their hashes. The entries must be sorted by part."""
+def _entry_rows(part, rows, sizes, counts, hashes, uses, ids) -> pa.RecordBatch:
+    """One row per part: its entries (row number of the document, set size,
+    number of hashes), their hashes, and a doc_id for each entry without
+    hashes. The entries must be sorted by part."""
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]]) if len(part) else np.zeros(1, int)
     inner = np.concatenate([[0], np.cumsum(counts)])[cuts]
     return pa.RecordBatch.from_arrays(
-        [pa.array(part[cuts[:-1]], pa.int32()), binary_column(docs.astype(np.int64), cuts),
+        [pa.array(part[cuts[:-1]], pa.int32()), binary_column(rows.astype(np.int64), cuts),
          binary_column(sizes.astype(np.int32), cuts), binary_column(counts.astype(np.int32), cuts),
          binary_column(hashes.astype(np.uint64), inner),
-         binary_column(uses.astype(np.int32), inner if len(uses) else np.zeros_like(cuts))],
-        names=["part", "docs", "sizes", "counts", "hashes", "uses"])
+         binary_column(uses.astype(np.int32), inner if len(uses) else np.zeros_like(cuts)),
+         binary_column(ids.astype(np.int64), np.concatenate([[0], np.cumsum(counts == 0)])[cuts])],
+        names=["part", "rows", "sizes", "counts", "hashes", "uses", "ids"])
 
 
 def _entries(batches):
     """All entries of a partition as flat arrays."""
-    columns = [[] for _ in range(5)]
+    types = (np.int64, np.int32, np.int32, np.uint64, np.int32, np.int64)
+    columns = [[] for _ in types]
     for batch in batches:
-        for at, dtype in enumerate((np.int64, np.int32, np.int32, np.uint64, np.int32)):
+        for at, dtype in enumerate(types):
             columns[at].append(joined(batch.column(at + 1), dtype))
-    types = (np.int64, np.int32, np.int32, np.uint64, np.int32)
     return [np.concatenate(c) if c else np.zeros(0, t) for c, t in zip(columns, types)]
 
 
 def _document_sets(docs: DataFrame, words: int, min_percent: int, parts: int) -> DataFrame:
-    """(doc_id, n_shingles, same, hashes) for every document; ``hashes`` holds
-    the shared n-grams from rare to frequent, and ``same`` a digest that equal
-    sets have in common. Both are NULL for documents that cannot have a link."""
+    """(row, doc_id, n_shingles, same, hashes) for every row of ``docs``, under
+    a number of its own; ``hashes`` holds the shared n-grams from rare to
+    frequent, and ``same`` a digest that equal sets have in common. Both are
+    NULL for documents that cannot have a link."""
     def deal(batches):
         for whole in batches:
             for start in range(0, whole.num_rows, 4096):
                 batch = whole.slice(start, 4096)
-                ids = batch.column(0).to_numpy()
-                sets = shingle_sets(batch.column(1).to_pylist(), words)
+                rows, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+                sets = shingle_sets(batch.column(2).to_pylist(), words)
                 sizes = np.array([len(s) for s in sets])
                 hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
                 part = _part(hashes, parts)
@@ -118,13 +123,13 @@ def _document_sets(docs: DataFrame, words: int, min_percent: int, parts: int) ->
                 first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])
                                        if len(part) else np.zeros(0, bool))
                 counts = np.diff(np.append(first, len(part)))
-                yield _entry_rows(part[first], ids[owner[first]], sizes[owner[first]], counts, hashes, hashes[:0])
+                yield _entry_rows(part[first], rows[owner[first]], sizes[owner[first]], counts, hashes, hashes[:0], ids[:0])
                 # Every document once without hashes, so that none is lost.
-                yield _entry_rows(np.full(len(ids), int(ids[0]) % parts), ids, sizes, np.zeros(len(ids), int),
-                                  hashes[:0], hashes[:0])
+                to = np.repeat(_part(rows[:1].astype(np.uint64) * _FACTORS[1], parts), len(rows))
+                yield _entry_rows(to, rows, sizes, np.zeros(len(rows), int), hashes[:0], hashes[:0], ids)
 
     def drop_unique(batches):
-        docs, sizes, counts, hashes, _ = _entries(batches)
+        rows, sizes, counts, hashes, _, ids = _entries(batches)
         order = np.argsort(hashes, kind="stable")
         ranked = hashes[order]
         first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(ranked) else order
@@ -132,43 +137,46 @@ def _document_sets(docs: DataFrame, words: int, min_percent: int, parts: int) ->
         uses = np.empty(len(ranked), np.int64)
         uses[order] = np.repeat(runs, runs)
         shared = uses > 1
-        left = np.bincount(np.repeat(np.arange(len(docs)), counts)[shared], minlength=len(docs))
+        left = np.bincount(np.repeat(np.arange(len(rows)), counts)[shared], minlength=len(rows))
         entries = np.flatnonzero((left > 0) | (counts == 0))
-        to = _part(docs.astype(np.uint64) * _FACTORS[0], parts)
+        to = _part(rows.astype(np.uint64) * _FACTORS[0], parts)
         entries = entries[np.argsort(to[entries], kind="stable")]
         inner = ranges((np.cumsum(left) - left)[entries], left[entries])
-        yield _entry_rows(to[entries], docs[entries], sizes[entries], left[entries],
-                          hashes[shared][inner], uses[shared][inner])
+        named = entries[left[entries] == 0]
+        yield _entry_rows(to[entries], rows[entries], sizes[entries], left[entries], hashes[shared][inner],
+                          uses[shared][inner], ids[(np.cumsum(counts == 0) - 1)[named]])
 
     def gather(batches):
-        docs, sizes, counts, hashes, uses = _entries(batches)
-        ids, entry = np.unique(docs, return_inverse=True)
-        total = np.zeros(len(ids), np.int64)
-        np.maximum.at(total, entry, sizes)
+        entry_rows, sizes, counts, hashes, uses, ids = _entries(batches)
+        # Every row has one entry without hashes, which holds its doc_id.
+        own = np.flatnonzero(counts == 0)
+        order = np.argsort(entry_rows[own])
+        rows, ids, total = entry_rows[own][order], ids[order], sizes[own][order].astype(np.int64)
+        entry = np.searchsorted(rows, entry_rows)
         owner = np.repeat(entry, counts)
         order = np.lexsort((hashes, uses, owner))
-        owner, hashes = owner[order], hashes[order]
-        if len(owner):
-            new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])])
-            owner, hashes = owner[new], hashes[new]
-        shared = np.bincount(owner, minlength=len(ids))
+        hashes = hashes[order]
+        shared = np.bincount(owner, minlength=len(rows))
         ends = np.cumsum(shared)
         near = (shared * 100 >= total * min_percent) & (total > 0)
-        for start in range(0, len(ids), 5000):
+        for start in range(0, len(rows), 5000):
             same, values = [], []
-            for at in range(start, min(start + 5000, len(ids))):
+            for at in range(start, min(start + 5000, len(rows))):
                 value = hashes[ends[at] - shared[at]:ends[at]].tobytes() if near[at] else None
                 values.append(value)
-                own = b"" if shared[at] == total[at] else ids[at].tobytes()
+                own = b"" if shared[at] == total[at] else rows[at].tobytes()
                 same.append(xxhash.xxh3_128_digest(value + own) if near[at] else None)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[start:start + 5000]), pa.array(total[start:start + 5000]), pa.array(same, pa.binary()),
-                 pa.array(values, pa.binary())], names=["doc_id", "n_shingles", "same", "hashes"])
+                [pa.array(rows[start:start + 5000]), pa.array(ids[start:start + 5000]), pa.array(total[start:start + 5000]),
+                 pa.array(same, pa.binary()), pa.array(values, pa.binary())],
+                names=["row", "doc_id", "n_shingles", "same", "hashes"])
 
-    return (docs.select("doc_id", "text").mapInArrow(deal, _ENTRIES)
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id")
+    return (docs.select(F.monotonically_increasing_id().alias("row"), doc_id, "text").mapInArrow(deal, _ENTRIES)
             .repartitionById(parts, F.col("part")).mapInArrow(drop_unique, _ENTRIES)
             .repartitionById(parts, F.col("part"))
-            .mapInArrow(gather, "doc_id long, n_shingles long, same binary, hashes binary"))
+            .mapInArrow(gather, "row long, doc_id long, n_shingles long, same binary, hashes binary")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID))))
 
 
 def _clusters(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -181,31 +189,31 @@ def _clusters(sets: DataFrame, min_percent: int) -> DataFrame:
             first = shared - (total * min_percent + 99) // 100 + 1
             hashes = [np.frombuffer(v, np.int64, count) for v, count in zip(values, first)]
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, first)), pa.array(
-                np.concatenate(hashes) if hashes else np.zeros(0, np.int64))], names=["doc_id", "hash"])
+                np.concatenate(hashes) if hashes else np.zeros(0, np.int64))], names=["row", "hash"])
 
-    uses = sets.select("doc_id", "n_shingles", "hashes").mapInArrow(rarest, "doc_id long, hash long")
-    lowest = uses.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    return connected_components(uses.join(lowest, "hash").where("doc_id <> low")
-                                .select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
+    uses = sets.select("row", "n_shingles", "hashes").mapInArrow(rarest, "row long, hash long")
+    lowest = uses.groupBy("hash").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high")
+    return connected_components(uses.join(lowest, "hash").where("row <> low")
+                                .select(F.col("row").alias("a"), F.col("low").alias("b")))
 
 
 def _links(sets: DataFrame, clusters: DataFrame, min_percent: int, parts: int) -> DataFrame:
     """(a, b): a spanning forest of the links within every tile."""
     volume = F.length("hashes") / 8
-    members = sets.join(clusters, sets.doc_id == clusters.node)
-    blocks = (sets.select("doc_id", volume.alias("v")).join(clusters, F.col("doc_id") == F.col("node"))
+    members = sets.join(clusters, sets.row == clusters.node)
+    blocks = (sets.select("row", volume.alias("v")).join(clusters, F.col("row") == F.col("node"))
               .groupBy("component").agg(F.ceil(F.sum("v") / TILE).alias("blocks")))
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
+    own = F.pmod(F.xxhash64("row"), "blocks")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("own")))
     tiles = (members.join(blocks, "component").withColumn("own", own).withColumn("other", F.explode(others))
              .withColumn("tile", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
-             .select("tile", "doc_id", "n_shingles", "hashes"))
+             .select("tile", "row", "n_shingles", "hashes"))
 
     def multiply(_, table):
         tile = table.column("tile").to_numpy()
-        order = np.lexsort((table.column("doc_id").to_numpy(), tile))
-        ids, sizes = table.column("doc_id").to_numpy()[order], table.column("n_shingles").to_numpy()[order]
+        order = np.lexsort((table.column("row").to_numpy(), tile))
+        ids, sizes = table.column("row").to_numpy()[order], table.column("n_shingles").to_numpy()[order]
         values = table.column("hashes").to_pylist()
         sets = [np.frombuffer(values[at], np.uint64) for at in order]
         counts = np.array([len(s) for s in sets])
@@ -241,26 +249,30 @@ def _links(sets: DataFrame, clusters: DataFrame, min_percent: int, parts: int) -
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, min_percent: int = 75, parts: int | None = None) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document of ``docs``.
+    """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id that links lead to, the document's
     own included. Documents link when 100 * |intersection| >= ``min_percent``
     * |union| of their sets of word n-grams; a document without words links
-    with nothing. ``doc_id`` must be a whole number: rows that repeat one
-    count as a single document, and rows without one are left out. Other
+    with nothing. ``doc_id`` must be a whole number. Rows that repeat one are
+    documents of their own; a row without one takes part too, and
+    ``component_id`` is NULL if its component has no doc_id at all. Other
     columns are ignored. ``parts`` defaults to the shuffle partitions.
     """
     parts = parts or shuffle_partitions(docs.sparkSession)
-    every = stored(_document_sets(docs.where("doc_id IS NOT NULL"), words, min_percent, parts), "document_sets")
+    every = stored(_document_sets(docs, words, min_percent, parts), "document_sets")
     near = every.where("same IS NOT NULL")
-    sets = stored(near.groupBy("same").agg(F.min(F.struct("doc_id", "n_shingles", "hashes")).alias("first"),
-                                           F.count(F.lit(1)).alias("copies"))
-                  .select("same", "copies", "first.*"), "distinct_sets")
+    sets = stored(near.groupBy("same").agg(F.min(F.struct("row", "n_shingles", "hashes")).alias("first"),
+                                           F.min("doc_id").alias("lowest"), F.count(F.lit(1)).alias("copies"))
+                  .select("same", "lowest", "copies", "first.*"), "distinct_sets")
     links = _links(sets, _clusters(sets, min_percent), min_percent, parts)
     found = connected_components(links)
-    classes = stored(sets.select("same", "copies", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left")
-                     .select("same", "copies", F.coalesce("component", "doc_id").alias("component_id")), "classes")
-    return (join_groups(near.select("same", "doc_id", "n_shingles"), classes, "same", "copies")
+    classes = stored(sets.select("same", "lowest", "copies", "row").join(found, F.col("row") == F.col("node"), "left")
+                     .select("same", "lowest", "copies", F.coalesce("component", "row").alias("component")), "classes")
+    names = stored(classes.groupBy("component").agg(F.min("lowest").alias("component_id"), F.count(F.lit(1)).alias("sets")),
+                   "component_names")
+    named = stored(join_groups(classes, names, "component", "sets").select("same", "copies", "component_id"), "named_classes")
+    return (join_groups(near.select("same", "doc_id", "n_shingles"), named, "same", "copies")
             .select("doc_id", "n_shingles", "component_id")
             .unionByName(every.where("same IS NULL").select("doc_id", "n_shingles",
                                                             F.col("doc_id").alias("component_id"))))
@@ -269,9 +281,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, min_percent: int = 75, part
 def keep_one_per_group(docs: DataFrame, words: int = 5, min_percent: int = 75) -> DataFrame:
     """``docs`` without the documents whose component has a smaller doc_id.
 
-    Documents without words and rows without a doc_id stay. Columns are
-    unchanged.
+    Documents without words and rows without a doc_id stay. Rows that repeat a
+    doc_id go only if all of them would, so that none is lost for a text that
+    merely has its id. Columns are unchanged.
     """
     dropped = free_name(docs, "dropped_id")
-    groups = near_duplicates(docs, words, min_percent).where("doc_id <> component_id")
-    return docs.join(groups.select(F.col("doc_id").alias(dropped)), F.col("doc_id") == F.col(dropped), "left_anti")
+    gone = (near_duplicates(docs, words, min_percent).groupBy(F.col("doc_id").alias(dropped))
+            .agg(F.bool_and(F.col("doc_id") > F.col("component_id")).alias("gone")).where("gone").select(dropped))
+    return docs.join(gone, F.col("doc_id") == F.col(dropped), "left_anti")

@@ -83,11 +83,13 @@ def test_small_tiles_lose_no_link(spark, monkeypatch):
 
 
 def test_near_copies_of_repeated_and_missing_ids(spark):
-    text = "a b c d e f g h"
-    df = frame(spark, [(3, text), (3, text), (5, text), (None, text), (9, None)])
-    assert sorted(map(tuple, ngram_join.near_duplicates(df).collect())) == [(3, 4, 3), (5, 4, 3), (9, 0, 9)]
-    kept = ngram_join.keep_one_per_group(df).collect()
-    assert sorted(r.doc_id or 0 for r in kept) == [0, 3, 3, 9]
+    text, other = "a b c d e f g h", "q r s t u v"
+    df = frame(spark, [(3, text), (3, text), (5, text), (None, text), (9, None), (5, other), (None, other[2:]), (None, other[2:])])
+    got = [tuple(r) for r in ngram_join.near_duplicates(df).collect()]
+    assert sorted(got, key=repr) == sorted([(3, 4, 3), (3, 4, 3), (5, 4, 3), (None, 4, 3), (9, 0, 9), (5, 2, 5),
+                                            (None, 1, None), (None, 1, None)], key=repr)
+    # One text of document 5 is a near copy, the other is not, so both stay.
+    assert sorted(r.doc_id or 0 for r in ngram_join.keep_one_per_group(df).collect()) == [0, 0, 0, 3, 3, 5, 5, 9]
 
 
 def test_components_of_a_long_chain(spark):
