@@ -10,12 +10,14 @@ stopped after k sequences goes on at byte k * stride of the order.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfscope.llm.common import stored
+from shelfscope.llm.common import binary_column, stored
 
 #: Tokens of a sequence, and sequences of a shard (16 MB of 16-bit ids).
 SEQUENCE = 512
@@ -44,12 +46,14 @@ def permuted(index: np.ndarray, count: int, key: int) -> np.ndarray:
 
 def token_sequences(docs: DataFrame, ranks: dict[bytes, int], pattern: str, end_id: int,
                     length: int = SEQUENCE) -> DataFrame:
-    """(doc_id, source, first, count, tokens): each document's 16-bit ids,
-    ended and padded by ``end_id`` to ``count`` sequences of ``length`` ids.
-
-    ``source`` and ``first`` number the sequences: the task that read the
-    document, and the sequences before it there. An empty or NULL text is one
-    sequence of ``end_id``. The result is stored, which fixes the numbers.
+    """(source, number, tokens): the 16-bit ids of all documents, ``length`` to
+    a sequence.
+
+    Documents follow one another, each ended by ``end_id``, and are cut
+    wherever a sequence is full, so padding only fills the last sequence of
+    each task. ``source`` is the task that read the documents and ``number``
+    counts its sequences. An empty or NULL text is an ``end_id`` alone; columns
+    other than ``text`` are ignored. The result is stored, which fixes the numbers.
     """
     if max(end_id, *ranks.values()) >= 1 << 16:
         raise ValueError("the ids do not fit in 16 bits")
@@ -59,67 +63,56 @@ def token_sequences(docs: DataFrame, ranks: dict[bytes, int], pattern: str, end_
         import tiktoken
         known, split = shared.value
         encoding = tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=known, special_tokens={})
-        source, before = TaskContext.get().partitionId(), 0
-        for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
-                lists = encoding.encode_ordinary_batch([t or "" for t in batch.column(1).to_pylist()], num_threads=1)
-                counts = np.array([len(ids) // length + 1 for ids in lists])
-                tokens = []
-                for ids, count in zip(lists, counts):
-                    padded = np.full(count * length, end_id, "<u2")
-                    padded[:len(ids)] = ids
-                    tokens.append(padded.tobytes())
-                first = before + np.cumsum(counts) - counts
-                before += int(counts.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.full(len(counts), source), pa.int64()), pa.array(first, pa.int64()),
-                     pa.array(counts, pa.int64()), pa.array(tokens, pa.binary())],
-                    names=["doc_id", "source", "first", "count", "tokens"])
-
-    schema = T.StructType([docs.schema["doc_id"], *(T.StructField(n, T.LongType()) for n in ("source", "first", "count")),
-                           T.StructField("tokens", T.BinaryType())])
-    return stored(docs.select("doc_id", "text").mapInArrow(encode, schema), "token_sequences")
+        source, number, rest = TaskContext.get().partitionId(), 0, np.zeros(0, "<u2")
+
+        def sequences(ids):
+            count = len(ids) // length
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.full(count, source), pa.int64()), pa.array(np.arange(number, number + count), pa.int64()),
+                 binary_column(ids[:count * length], np.arange(count + 1) * length)], names=["source", "number", "tokens"])
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                texts = [t or "" for t in batch.column(0).slice(start, 1000).to_pylist()]
+                lists = encoding.encode_ordinary_batch(texts, num_threads=1)
+                for ids in lists:
+                    ids.append(end_id)
+                rest = np.concatenate([rest, np.fromiter(chain.from_iterable(lists), "<u2", sum(map(len, lists)))])
+                yield sequences(rest)
+                number += len(rest) // length
+                rest = rest[len(rest) // length * length:]
+        if len(rest):
+            yield sequences(np.append(rest, np.full(length - len(rest), end_id, "<u2")))
+
+    return stored(docs.select("text").mapInArrow(encode, "source long, number long, tokens binary"), "token_sequences")
 
 
 def training_order(sequences: DataFrame, key: int, shard: int = SHARD) -> DataFrame:
-    """(shard, slot, doc_id, part, tokens): every sequence in training order.
+    """(shard, slot, source, number, tokens): every sequence in training order.
 
-    ``sequences`` comes from :func:`token_sequences`; ``part`` numbers the
-    sequences of a document. Slots are 0 .. n - 1 without gaps. Each partition
-    of the result is one shard, sorted by slot. No sequences give no rows.
+    ``sequences`` comes from :func:`token_sequences`. Slots are 0 .. n - 1
+    without gaps. Each partition of the result is one shard, sorted by slot.
+    No sequences give no rows.
     """
     spark = sequences.sparkSession
     # One row for each task that wrote the table.
-    sums = sorted(map(tuple, sequences.groupBy("source").agg(F.sum("count")).collect()))
+    sums = sorted(map(tuple, sequences.groupBy("source").count().collect()))
     offsets, total = {}, 0
     for source, count in sums:
         offsets[source], total = total, total + count
     shared = spark.sparkContext.broadcast(offsets)
 
     def place(batches):
-        for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
-                source, first, count = (batch.column(k).to_numpy() for k in (1, 2, 3))
-                row = np.repeat(np.arange(len(count)), count)
-                part = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-                slot = permuted(np.array([shared.value[s] for s in source.tolist()], np.int64)[row] + first[row] + part,
-                                total, key)
-                tokens = []
-                for data, pieces in zip(batch.column(4).to_pylist(), count.tolist()):
-                    size = len(data) // pieces
-                    tokens.extend(data[at:at + size] for at in range(0, len(data), size))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((slot // shard).astype(np.int32)), pa.array(slot), batch.column(0).take(pa.array(row)),
-                     pa.array(part, pa.int64()), pa.array(tokens, pa.binary())],
-                    names=["shard", "slot", "doc_id", "part", "tokens"])
-
-    schema = T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType()),
-                           sequences.schema["doc_id"], T.StructField("part", T.LongType()),
-                           T.StructField("tokens", T.BinaryType())])
-    return (sequences.mapInArrow(place, schema).repartitionById(max(1, -(-total // shard)), F.col("shard"))
-            .sortWithinPartitions("slot"))
+        for batch in batches:
+            source, number = batch.column(0), batch.column(1)
+            before = np.array([shared.value[s] for s in source.to_pylist()], np.int64)
+            slot = permuted(before + number.to_numpy(), total, key)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((slot // shard).astype(np.int32)), pa.array(slot), source, number, batch.column(2)],
+                names=["shard", "slot", "source", "number", "tokens"])
+
+    return (sequences.mapInArrow(place, "shard int, slot long, source long, number long, tokens binary")
+            .repartitionById(max(1, -(-total // shard)), F.col("shard")).sortWithinPartitions("slot"))
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:

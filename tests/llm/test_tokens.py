@@ -3,6 +3,7 @@
 import glob
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -58,22 +59,32 @@ def test_shards_hold_every_document_at_fixed_places(spark, ranks, scratch):
     length, shard, end = 16, 50, len(ranks)
     sequences = training_order.token_sequences(docs, ranks, bpe.SPLIT_PATTERN, end, length)
     ordered = training_order.training_order(sequences, key=5, shard=shard)
-    places = ordered.select("slot", "shard", "doc_id", "part").collect()
+    places = ordered.select("slot", "shard", "source", "number").collect()
     assert [r.slot for r in places] == list(range(len(places)))
     assert all(r.shard == r.slot // shard for r in places)
     training_order.write_shards(ordered, f"{scratch}/shards")
     files = sorted(glob.glob(f"{scratch}/shards/part-*"))
     assert len(files) == -(-len(places) // shard)
-    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     stride, ids = 2 * length + 1, {}
     for r in places:
         with open(files[r.shard], "rb") as data:
             data.seek(r.slot % shard * stride)
-            ids[r.doc_id, r.part] = np.frombuffer(data.read(2 * length), "<u2").tolist()
-    for i, text in rows:
-        want = encoding.encode_ordinary(text or "")
-        got = sum((ids[i, part] for part in range(len(want) // length + 1)), [])
-        assert got[:len(want)] == want and set(got[len(want):]) == {end}
+            ids[r.source, r.number] = np.frombuffer(data.read(2 * length), "<u2").tolist()
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    want = Counter(tuple(encoding.encode_ordinary(text or "")) for _, text in rows)
+    got, sources = Counter(), {source for source, _ in ids}
+    for source in sources:
+        own = []
+        for token in sum((ids[at] for at in sorted(ids) if at[0] == source), []):
+            if token == end:
+                got[tuple(own)] += 1
+                own = []
+            else:
+                own.append(token)
+        assert not own
+    # Padding looks like empty documents at the end of each source.
+    assert 0 <= got.pop(()) - want.pop(()) < length * len(sources)
+    assert got == want
 
 
 def test_reading_goes_on_from_any_sequence(spark, ranks, scratch):
