@@ -84,7 +84,8 @@ def token_sequences(docs: DataFrame, ranks: dict[bytes, int], pattern: str, end_
         if len(rest):
             yield sequences(np.append(rest, np.full(length - len(rest), end_id, "<u2")))
 
-    return stored(docs.select("text").mapInArrow(encode, "source long, number long, tokens binary"), "token_sequences")
+    return stored(docs.select("text").mapInArrow(encode, "source long, number long, tokens binary"), "token_sequences",
+                  compression="zstd")
 
 
 def training_order(sequences: DataFrame, key: int, shard: int = SHARD) -> DataFrame:
