@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, functions as F
 from shelfscope.session import run_dir, shuffle_partitions
 
 
-def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back, so
     that several consumers see the same rows and a lost executor costs no
-    recomputation. ``compression`` defaults to the session's for Parquet."""
+    recomputation. ``options`` are those of Spark's Parquet writer."""
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -85,7 +85,7 @@ def token_sequences(docs: DataFrame, ranks: dict[bytes, int], pattern: str, end_
             yield sequences(np.append(rest, np.full(length - len(rest), end_id, "<u2")))
 
     return stored(docs.select("text").mapInArrow(encode, "source long, number long, tokens binary"), "token_sequences",
-                  compression="zstd")
+                  **{"compression": "zstd", "parquet.compression.codec.zstd.level": 6})
 
 
 def training_order(sequences: DataFrame, key: int, shard: int = SHARD) -> DataFrame:
