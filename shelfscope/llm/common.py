@@ -73,3 +73,16 @@ def binary_column(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def joined(column, dtype) -> np.ndarray:
     """The numbers held by a column of binary values, in row order."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def packed(batch: pa.RecordBatch, level: int = 1) -> bytes:
+    """The rows of a batch, compressed; :func:`unpacked` reads them."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=level))
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()

@@ -17,12 +17,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfscope.llm.common import binary_column, stored
+from shelfscope.llm.common import binary_column, packed, stored, unpacked
 
 #: Tokens of a sequence, and sequences of a shard (16 MB of 16-bit ids).
 SEQUENCE = 512
 SHARD = 16_384
 
+#: Bytes of sequences that a task deals to the shards at a time.
+DEALT_BYTES = 32_000_000
+
 _ROUNDS = 6
 
 
@@ -74,7 +77,8 @@ def token_sequences(docs: DataFrame, ranks: dict[bytes, int], pattern: str, end_
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 texts = [t or "" for t in batch.column(0).slice(start, 1000).to_pylist()]
-                lists = encoding.encode_ordinary_batch(texts, num_threads=1)
+                # One by one: the library's batch call pays for a thread at every text.
+                lists = [encoding.encode_ordinary(text) for text in texts]
                 for ids in lists:
                     ids.append(end_id)
                 rest = np.concatenate([rest, np.fromiter(chain.from_iterable(lists), "<u2", sum(map(len, lists)))])
@@ -85,7 +89,7 @@ def token_sequences(docs: DataFrame, ranks: dict[bytes, int], pattern: str, end_
             yield sequences(np.append(rest, np.full(length - len(rest), end_id, "<u2")))
 
     return stored(docs.select("text").mapInArrow(encode, "source long, number long, tokens binary"), "token_sequences",
-                  **{"compression": "zstd", "parquet.compression.codec.zstd.level": 6})
+                  **{"compression": "zstd", "parquet.compression.codec.zstd.level": 3})
 
 
 def training_order(sequences: DataFrame, key: int, shard: int = SHARD) -> DataFrame:
@@ -103,17 +107,39 @@ def training_order(sequences: DataFrame, key: int, shard: int = SHARD) -> DataFr
         offsets[source], total = total, total + count
     shared = spark.sparkContext.broadcast(offsets)
 
+    def deal(batches):
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        before = np.array([shared.value[s] for s in rows["source"].to_pylist()], np.int64)
+        slot = permuted(before + rows["number"].to_numpy(), total, key)
+        order = np.argsort(slot)
+        slot = slot[order]
+        rows = rows.take(pa.array(order)).add_column(0, "slot", pa.array(slot)).combine_chunks().to_batches()[0]
+        bounds = np.flatnonzero(np.diff(slot // shard, prepend=-1, append=-1))
+        return pa.record_batch({
+            "shard": pa.array(slot[bounds[:-1]] // shard, pa.int32()),
+            "rows": pa.array([packed(rows.slice(a, b - a), 3) for a, b in zip(bounds, bounds[1:])], pa.binary())})
+
     def place(batches):
+        held = []
         for batch in batches:
-            source, number = batch.column(0), batch.column(1)
-            before = np.array([shared.value[s] for s in source.to_pylist()], np.int64)
-            slot = permuted(before + number.to_numpy(), total, key)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((slot // shard).astype(np.int32)), pa.array(slot), source, number, batch.column(2)],
-                names=["shard", "slot", "source", "number", "tokens"])
-
-    return (sequences.mapInArrow(place, "shard int, slot long, source long, number long, tokens binary")
-            .repartitionById(max(1, -(-total // shard)), F.col("shard")).sortWithinPartitions("slot"))
+            held.append(batch)
+            if sum(b.nbytes for b in held) >= DEALT_BYTES:
+                yield deal(held)
+                held = []
+        if sum(b.num_rows for b in held):
+            yield deal(held)
+
+    def put_in_order(batches):
+        found = [unpacked(data) for batch in batches for data in batch.column("rows").to_pylist()]
+        if found:
+            rows = pa.concat_tables(found).sort_by("slot")
+            yield from rows.add_column(0, "shard", pa.array((rows["slot"].to_numpy() // shard).astype(np.int32))
+                                       ).to_batches(max_chunksize=1000)
+
+    # Sequences travel compressed, all of a shard together: one by one they hardly shrink.
+    return (sequences.mapInArrow(place, "shard int, rows binary")
+            .repartitionById(max(1, -(-total // shard)), F.col("shard"))
+            .mapInArrow(put_in_order, "shard int, slot long, source long, number long, tokens binary"))
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:

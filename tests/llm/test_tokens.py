@@ -87,6 +87,14 @@ def test_shards_hold_every_document_at_fixed_places(spark, ranks, scratch):
     assert got == want
 
 
+def test_sequences_travel_compressed(spark, ranks):
+    docs = spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id long, text string")
+    sequences = training_order.token_sequences(docs, ranks, bpe.SPLIT_PATTERN, len(ranks), 16)
+    plan = training_order.training_order(sequences, key=1)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    dealt = next(at for at, line in enumerate(plan) if "Repartition" in line) + 1
+    assert "MapInArrow place" in plan[dealt] and "[shard#" in plan[dealt] and "rows#" in plan[dealt]
+
+
 def test_reading_goes_on_from_any_sequence(spark, ranks, scratch):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts()) if t is None or len(t) < 20_000], "doc_id long, text string")
     ordered = training_order.training_order(
