@@ -4,28 +4,31 @@ Pages of one site whose URLs are close together are made from one template.
 Lines that such a page shares with its neighbour, in the same order, belong to
 the template; what is left is the page's own text.
 
-Markup that declares its purpose is believed first. Menus, footers, forms and
-the like never give lines, since their words may change from page to page. An
-``article`` or ``main`` element is the page's text as a whole, since passages
-that two articles share are still part of both. But teasers and comments are
-marked up as articles too, so the element must hold most of the page's text,
-at least of what is not on the neighbour as well. Only pages where most text
-stands elsewhere are compared line by line.
+Markup that declares its purpose helps where the comparison alone would err.
+Menus, footers, forms and the like never give lines, since their words may
+change from page to page. An ``article`` or ``main`` element is taken as a
+whole, since passages that two articles share are still part of both. But
+teasers, comments and site notices are marked up as articles too, so it must
+hold more text than the page has of its own elsewhere.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from html.parser import HTMLParser
 from itertools import groupby
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from shelfscope.llm.common import join_groups, stored
 from shelfscope.operators.numbering import number_keys
+from shelfscope.session import shuffle_partitions
+
+#: Pages that one task compares at most, give or take one.
+PART_PAGES = 5000
 
 _BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset "
                     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section "
@@ -140,17 +143,13 @@ class _Lines(HTMLParser):
             self.lines.append((text, self.inside > 0))
 
 
-def page_lines(html: str | None) -> tuple[list[str], list[bool] | None]:
+def page_lines(html: str | None) -> tuple[list[str], list[bool]]:
     """The text lines of a page, one per block, and which of them stand in a
-    declared article; None if that article holds most of the text, and the
-    lines are its own. White space within a line is one space."""
+    declared article. White space within a line is one space."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    article = [text for text, inside in parser.lines if inside]
-    if article and 2 * sum(map(len, article)) > sum(len(text) for text, _ in parser.lines):
-        return article, None
     return [text for text, _ in parser.lines], [inside for _, inside in parser.lines]
 
 
@@ -183,62 +182,91 @@ def shared_lines(page: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def _without_template(pages: DataFrame, id_type: T.DataType) -> DataFrame:
-    """(page_id, url, text) of pages without an article that holds most text."""
-    keyed = stored(pages.withColumn("place", F.concat_ws("\n", "host", "path", F.hex("row"))), "page_places")
-    numbered = keyed.select("host", "place").join(number_keys(keyed.select("place"), "place", "n"), "place")
-    hosts = stored(numbered.groupBy("host").agg(F.min("n").alias("first"), F.count(F.lit(1)).alias("pages")), "hosts")
-    # Two by two along the URLs of a host; an odd last page joins the pair before.
-    pairs = join_groups(numbered, hosts, "host", "pages").select(
-        "place", "n", (F.col("first") + 2 * F.least(F.floor((F.col("n") - F.col("first")) / 2),
-                                                    F.greatest(F.floor(F.col("pages") / 2) - 1, F.lit(0)))).alias("pair"))
-
-    def compare(table):
-        rows = sorted(table.select(["n", "lines", "declared", "page_id", "url"]).to_pylist(), key=lambda r: r["n"])
-        texts = []
-        for at, row in enumerate(rows):
-            other = rows[at - 1 if at else 1]["lines"] if len(rows) > 1 else []
-            shared = shared_lines(row["lines"], other)
-            own = [line for k, line in enumerate(row["lines"]) if k not in shared]
-            article = [line for line, inside in zip(row["lines"], row["declared"]) if inside]
-            elsewhere = sum(len(line) for k, line in enumerate(row["lines"]) if k not in shared and not row["declared"][k])
-            if sum(map(len, article)) > elsewhere:
-                own = article
-            texts.append("\n".join(own or row["lines"]))
-        return pa.table({"page_id": pa.array([r["page_id"] for r in rows], table.schema.field("page_id").type),
-                         "url": pa.array([r["url"] for r in rows], pa.string()), "text": pa.array(texts, pa.string())})
+def own_lines(lines: list[str], declared: list[bool], other: list[str]) -> list[str]:
+    """The lines of a page that are its text and not the template's, given the
+    lines of its neighbour.
+
+    A page whose every line is on its neighbour too is a copy and keeps them.
+    """
+    shared = shared_lines(lines, other)
+    own = [k not in shared for k in range(len(lines))]
+    article = [line for line, inside in zip(lines, declared) if inside]
+    elsewhere = sum(len(line) for line, new, inside in zip(lines, own, declared) if new and not inside)
+    # An article that the neighbour holds word for word may be a notice of the site; it counts half.
+    weight = 2 if any(new and inside for new, inside in zip(own, declared)) else 1
+    if weight * sum(map(len, article)) > 2 * elsewhere:
+        return article
+    return [line for line, new in zip(lines, own) if new] or lines
 
-    schema = T.StructType([T.StructField("page_id", id_type), T.StructField("url", T.StringType()),
-                           T.StructField("text", T.StringType())])
-    return keyed.join(pairs, "place").groupBy("pair").applyInArrow(compare, schema)
+
+def _host(place: str) -> str:
+    return place.split("\n", 1)[0]
+
+
+def _part_starts(places: DataFrame) -> list[str]:
+    """The places where parts of about equal size start, in ascending order.
+
+    No part cuts a single page off from the others of its host, so each has
+    its neighbour at hand.
+    """
+    ranks = number_keys(places.distinct(), "place", "n")
+    total = ranks.count()
+    size = max(8, min(PART_PAGES, -(-total // shuffle_partitions(places.sparkSession))))
+    near = {r.n: r.place for r in ranks.where((F.col("n") + 2) % size < 4).collect()}
+    starts = []
+    for n in range(size, total, size):
+        hosts = [_host(near[k]) if k in near else None for k in range(n - 2, n + 2)]
+        if hosts[1] == hosts[2]:
+            n += -1 if hosts[0] != hosts[1] else 1 if hosts[3] != hosts[2] else 0
+        if n in near:
+            starts.append(near[n])
+    return starts
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     Blocks are joined by line breaks in page order. A page without text, or
-    with NULL html, has an empty text. A page whose every line is on its
-    neighbour too is a copy, not a template, and keeps them. Repeated rows
-    stay repeated; other columns are ignored.
+    with NULL html, has an empty text. Each page is compared with the one
+    before it in the order of URLs, the first of a host with the second.
+    Repeated rows stay repeated; other columns are ignored.
     """
     rest = F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://(.*)$", 1)
-    rows = pages.select("page_id", "url", "html", F.lower(F.regexp_extract(rest, r"^[^/?#]*", 0)).alias("host"),
-                        F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1).alias("path"))
+    rows = pages.select("page_id", "url", "html", F.concat_ws(
+        "\n", F.lower(F.regexp_extract(rest, r"^[^/?#]*", 0)), F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1),
+        F.hex(F.xxhash64("page_id", "url", "html"))).alias("place"))
     id_type = pages.schema["page_id"].dataType
+    starts = _part_starts(rows.select("place"))
+    shared = pages.sparkSession.sparkContext.broadcast(starts)
+
+    @F.pandas_udf("int")
+    def part(place: pd.Series) -> pd.Series:
+        return place.map(lambda p: bisect_right(shared.value, p)).astype("int32")
 
     def read(batches):
+        before = page = arrow_type = None
+
+        def texts(found):
+            return pa.RecordBatch.from_arrays(
+                [pa.array([row[0] for row in found], arrow_type), pa.array([row[1] for row in found], pa.string()),
+                 pa.array([row[2] for row in found], pa.string())], names=["page_id", "url", "text"])
+
+        def finished(after):
+            other = next((p for p in (before, after) if p and p[2] == page[2]), None)
+            return page[0], page[1], "\n".join(own_lines(page[3], page[4], other[3] if other else []))
+
         for batch in batches:
-            found = [page_lines(html) for html in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), batch.column(3), batch.column(4),
-                 pa.array([lines for lines, _ in found], pa.list_(pa.string())),
-                 pa.array([declared for _, declared in found], pa.list_(pa.bool_()))],
-                names=["page_id", "url", "host", "path", "lines", "declared"])
-
-    schema = T.StructType([T.StructField("page_id", id_type), *(T.StructField(n, T.StringType()) for n in
-                                                                 ("url", "host", "path")),
-                           T.StructField("lines", T.ArrayType(T.StringType())),
-                           T.StructField("declared", T.ArrayType(T.BooleanType()))])
-    read_pages = stored(rows.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "page_lines")
-    articles = read_pages.where("declared IS NULL").select("page_id", "url", F.array_join("lines", "\n").alias("text"))
-    return articles.unionByName(_without_template(read_pages.where("declared IS NOT NULL"), id_type))
+            arrow_type, found = batch.schema.field(0).type, []
+            for page_id, url, html, place in zip(*(column.to_pylist() for column in batch.columns)):
+                after = (page_id, url, _host(place), *page_lines(html))
+                if page:
+                    found.append(finished(after))
+                before, page = page, after
+            yield texts(found)
+        if page:
+            yield texts([finished(None)])
+
+    schema = T.StructType([T.StructField("page_id", id_type), T.StructField("url", T.StringType()),
+                           T.StructField("text", T.StringType())])
+    return (rows.withColumn("part", part("place")).repartitionById(len(starts) + 1, F.col("part"))
+            .sortWithinPartitions("place").select("page_id", "url", "html", "place").mapInArrow(read, schema))

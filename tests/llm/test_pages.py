@@ -41,6 +41,23 @@ def test_teasers_and_comments_do_not_replace_the_text(spark):
         i: f"{i} is what this long story tells its readers\nSee {i}" for i in range(4)}
 
 
+def test_a_notice_on_every_page_is_not_the_text(spark):
+    """Made-up pages with a notice marked up as an article, longer than their text."""
+    notice = "<article>Our shop is closed on all public holidays and the days between them</article>"
+    rows = [(i, f"http://a.org/{i}", TEMPLATE % f"{notice}<div>Story {i} of a man who went to sea at dawn</div>") for i in range(5)]
+    assert texts(page_text.extract_text(pages(spark, rows))) == {i: f"Story {i} of a man who went to sea at dawn" for i in range(5)}
+
+
+def test_no_page_is_cut_off_from_its_neighbour(spark):
+    """Hosts of two to four pages, on more pages than one part holds."""
+    rows, k = [], 0
+    for host in range(60):
+        for page in range(2 + host % 3):
+            rows.append((k, f"http://h{host:02d}.org/{page}", TEMPLATE % f"<p>Story {k}"))
+            k += 1
+    assert texts(page_text.extract_text(pages(spark, rows))) == {i: f"Story {i}" for i in range(k)}
+
+
 def test_only_whole_names_set_text_apart():
     page = "<article><h2 id='social-history'>One</h2><section id='related-work'>Two</section><p class='x related'>No</p></article>"
     assert page_text.page_lines(page)[0] == ["One", "Two"]
