@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from shelfscope.llm.common import binary_column, map_rows, ranges
+from shelfscope.llm.common import binary_column, map_rows, packed, ranges, unpacked
 from shelfscope.session import shuffle_partitions
 
 #: The split pattern that belongs to the rank files of this vocabulary family.
@@ -62,9 +62,12 @@ def words_of(text: str) -> list[str]:
 
 
 def _word_ids(words: list[str], encoding) -> list[list[int]]:
-    """The ids of each word with the white space before it."""
-    return encoding.encode_ordinary_batch(
-        [w if w[:1] == "\n" else w[1:] if w[:1] == " " else " " + w for w in words], num_threads=1)
+    """The ids of each word with the white space before it.
+
+    Words go to the library one by one, since its batch call pays for a thread
+    at every item, which takes many times as long as encoding a word.
+    """
+    return [encoding.encode_ordinary(w if w[:1] == "\n" else w[1:] if w[:1] == " " else " " + w) for w in words]
 
 
 def _encoder(ranks: dict[bytes, int], pattern: str):
@@ -72,37 +75,24 @@ def _encoder(ranks: dict[bytes, int], pattern: str):
     return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-def _pack(batch: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpack(data: bytes) -> pa.Table:
-    return pa.ipc.open_stream(data).read_all()
-
-
 def _distinct_words(packed_texts: list[bytes], parts: int) -> tuple[list[str], np.ndarray]:
     """A block's distinct words ordered by hash, and the bounds of the parts
     that the hashes fall into. The order is the same each time, so a block
     need not be told again which words it asked for."""
     found = set()
     for data in packed_texts:
-        for text in _unpack(data).column(1).to_pylist():
+        for text in unpacked(data).column(1).to_pylist():
             found.update(words_of(text or ""))
-    words = sorted(found, key=_word_hash)
-    hashes = np.fromiter(map(_word_hash, words), np.uint64, len(words))
+    words = list(found)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    order = np.argsort(hashes)
+    hashes, words = hashes[order], [words[at] for at in order.tolist()]
     if (hashes[1:] == hashes[:-1]).any():
-        words.sort(key=lambda w: (_word_hash(w), w))
+        words.sort(key=lambda w: (xxhash.xxh3_64_intdigest(w), w))
     part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     return words, np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
 
 
-def _word_hash(word: str) -> int:
-    return xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-
-
 def _int_lists(flat: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(np.int32)))
@@ -134,39 +124,39 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SP
             rows = batch.select([0, 1])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block[p[0]] for p in parts], pa.int32()),
-                 pa.array([_pack(rows.take(pa.array(p))) for p in parts], pa.binary())], names=["block", "packed"])
+                 pa.array([packed(rows.take(pa.array(p))) for p in parts], pa.binary())], names=["block", "packed"])
 
     def list_words(key, table):
         words, cuts = _distinct_words(table.column("packed").to_pylist(), count)
         parts = np.flatnonzero(np.diff(cuts))
         return pa.table({
             "part": pa.array(parts, pa.int32()), "block": pa.array([key[0].as_py()] * len(parts), pa.int32()),
-            "packed": pa.array([_pack(pa.record_batch({"word": pa.array(words[cuts[p]:cuts[p + 1]], pa.string())}))
+            "packed": pa.array([packed(pa.record_batch({"word": pa.array(words[cuts[p]:cuts[p + 1]], pa.string())}))
                                 for p in parts], pa.binary())})
 
     def encode(key, table):
-        lists = [_unpack(data).column(0).combine_chunks() for data in table.column("packed").to_pylist()]
+        lists = [unpacked(data).column(0).combine_chunks() for data in table.column("packed").to_pylist()]
         words = pa.concat_arrays(lists).dictionary_encode()
         ids = _word_ids(words.dictionary.to_pylist(), _encoder(*shared.value))
         sizes = np.fromiter(map(len, ids), np.int32, len(ids))
         tokens = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
-        starts, places, done, packed = np.cumsum(sizes) - sizes, words.indices.to_numpy(), 0, []
+        starts, places, done, answers = np.cumsum(sizes) - sizes, words.indices.to_numpy(), 0, []
         for asked in map(len, lists):
             own = places[done:done + asked]
             done += asked
-            packed.append(_pack(pa.record_batch({"ids": _int_lists(tokens[ranges(starts[own], sizes[own])], sizes[own])})))
-        return pa.table({"part": pa.array([key[0].as_py()] * len(packed), pa.int32()), "block": table.column("block"),
-                         "packed": pa.array(packed, pa.binary())})
+            answers.append(packed(pa.record_batch({"ids": _int_lists(tokens[ranges(starts[own], sizes[own])], sizes[own])})))
+        return pa.table({"part": pa.array([key[0].as_py()] * len(answers), pa.int32()), "block": table.column("block"),
+                         "packed": pa.array(answers, pa.binary())})
 
     def reassemble(texts, dictionary):
         index = {word: at for at, word in enumerate(_distinct_words(texts.column("packed").to_pylist(), count)[0])}
-        lists = pa.concat_arrays([_unpack(data).column(0).combine_chunks()
+        lists = pa.concat_arrays([unpacked(data).column(0).combine_chunks()
                                   for data in dictionary.sort_by("part").column("packed").to_pylist()])
         tokens, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
         starts = np.cumsum(sizes) - sizes
         out = []
         for data in texts.column("packed").to_pylist():
-            rows = _unpack(data)
+            rows = unpacked(data)
             for batch in rows.to_batches(max_chunksize=512):
                 words = [words_of(text or "") for text in batch.column(1).to_pylist()]
                 places = np.fromiter((index[w] for doc in words for w in doc), np.int64, sum(map(len, words)))

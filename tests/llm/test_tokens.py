@@ -3,6 +3,7 @@
 import glob
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -87,6 +88,19 @@ def test_shards_hold_every_document_at_fixed_places(spark, ranks, scratch):
     assert got == want
 
 
+def processor_seconds(work):
+    start = time.process_time()
+    work()
+    return time.process_time() - start
+
+
+def test_words_are_encoded_without_a_thread_for_each(ranks):
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    words = [f"word{i}" for i in range(30_000)]
+    batch = processor_seconds(lambda: encoding.encode_ordinary_batch(words, num_threads=1))
+    assert 2 * processor_seconds(lambda: bpe._word_ids(words, encoding)) < batch
+
+
 def test_sequences_travel_compressed(spark, ranks):
     docs = spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id long, text string")
     sequences = training_order.token_sequences(docs, ranks, bpe.SPLIT_PATTERN, len(ranks), 16)
