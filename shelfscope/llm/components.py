@@ -14,6 +14,13 @@ def _toward_smallest(pairs: DataFrame) -> DataFrame:
     return pairs.join(low, "node")
 
 
+def _two_each(rows: DataFrame, first: tuple[str, str], second: tuple[str, str]) -> DataFrame:
+    """(node, other) from two pairs of columns of every row, in one pass: a
+    union would double all that Spark has to plan for ``rows``."""
+    return rows.select(F.inline(F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("other"))
+                                          for a, b in (first, second)))))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable from each node of
     ``edges`` (a, b), which may hold either direction, repeats and loops.
@@ -26,12 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
                    .distinct(), "links")
     mark = None
     while True:
-        both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        both = _two_each(links, ("node", "other"), ("other", "node"))
         large = (_toward_smallest(both).where("other > node")
                  .select(F.col("other").alias("node"), F.col("low").alias("other")).distinct())
         small = _toward_smallest(large)
-        links = stored(small.where("other <> low").select(F.col("other").alias("node"), F.col("low").alias("other"))
-                       .unionByName(small.select("node", F.col("low").alias("other"))).distinct(), "links")
+        links = stored(_two_each(small, ("other", "low"), ("node", "low")).where("node <> other").distinct(), "links")
         now = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
         if now == mark:
             break

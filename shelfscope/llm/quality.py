@@ -24,6 +24,8 @@ from shelfscope.llm.common import free_name, map_rows
 
 #: Rated documents that a fit uses at most; they bound the driver's memory.
 SAMPLE = 10_000
+#: Documents whose features a step of the fit works on at a time.
+BLOCK = 1000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d+")
@@ -95,29 +97,41 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _block(features: list[tuple[np.ndarray, np.ndarray]], slots: np.ndarray):
+    """(row, column, value) of each feature that is in the sorted ``slots``,
+    and the number of rows."""
+    found, value = (np.concatenate(part) for part in zip(*features))
+    row = np.repeat(np.arange(len(features), dtype=np.int32), [len(s) for s, _ in features])
+    used = np.isin(found, slots)
+    return row[used], np.searchsorted(slots, found[used]).astype(np.int32), value[used], len(features)
+
+
 def fit_grades(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, n_grades: int,
                penalty: float = 0.3, rounds: int = 250, min_documents: int = 3) -> GradeModel:
     """Maximum likelihood with an L1 ``penalty`` (a Laplace prior, so it weighs
     less the more documents there are), by proximal adaptive gradient steps.
-    Features of fewer than ``min_documents`` documents are left out."""
+    Features of fewer than ``min_documents`` documents are left out. Steps go
+    through the documents in blocks, so that memory is needed for little more
+    than the features themselves."""
     grades = np.asarray(grades, np.int64)
     count = len(features)
     if not count:
         return GradeModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(n_grades - 1))
-    row = np.repeat(np.arange(count), [len(slots) for slots, _ in features])
-    slots, column, documents = np.unique(np.concatenate([s for s, _ in features]), return_inverse=True,
-                                         return_counts=True)
-    used = documents[column] >= min_documents
-    row, column, value = row[used], column[used], np.concatenate([v for _, v in features])[used]
+    slots, documents = np.unique(np.concatenate([s for s, _ in features]), return_counts=True)
+    slots = slots[documents >= min_documents]
+    blocks = [_block(features[start:start + BLOCK], slots) for start in range(0, count, BLOCK)]
     weights, squares = np.zeros(len(slots)), np.full(len(slots), 1e-8)
     cuts, cut_squares = np.linspace(-1.0, 1.0, n_grades - 1) if n_grades > 2 else np.zeros(1), np.full(n_grades - 1, 1e-8)
     for _ in range(rounds):
-        score = np.bincount(row, weights[column] * value, count)
+        score = np.concatenate([np.bincount(row, weights[column] * value, size) for row, column, value, size in blocks])
         # P(grade <= k) with the outer grades' fixed 0 and 1 at both ends.
         upto = np.hstack([np.zeros((count, 1)), _sigmoid(cuts - score[:, None]), np.ones((count, 1))])
         low, high = upto[np.arange(count), grades], upto[np.arange(count), grades + 1]
         likelihood = np.maximum(high - low, 1e-9)
-        slope = -np.bincount(column, (high + low - 1)[row] * value, len(slots)) / count
+        slope, pull = np.zeros(len(slots)), high + low - 1
+        for start, (row, column, value, _) in zip(range(0, count, BLOCK), blocks):
+            np.add.at(slope, column.astype(np.intp), pull[start:start + BLOCK][row] * value)
+        slope /= -count
         squares += slope ** 2
         step = 0.5 / np.sqrt(squares)
         weights -= step * slope
@@ -127,7 +141,7 @@ def fit_grades(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray
         cut_squares += push ** 2
         cuts = np.sort(cuts + 0.3 * push / np.sqrt(cut_squares))
     kept = weights != 0
-    return GradeModel(slots[kept], weights[kept], cuts)
+    return GradeModel(slots[kept].astype(np.int64), weights[kept], cuts)
 
 
 def train_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, sample: int = SAMPLE) -> GradeModel:
@@ -153,8 +167,7 @@ def train_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, sample: int
             .select("text", F.col("grade").cast("int").alias("grade"))
             .mapInArrow(extract, "grade int, slots binary, share binary").collect())
     rows.sort(key=lambda r: (r.slots, r.share, r.grade))
-    features = [(np.frombuffer(r.slots, np.uint32).astype(np.int64), np.frombuffer(r.share, np.float32).astype(float))
-                for r in rows]
+    features = [(np.frombuffer(r.slots, np.uint32), np.frombuffer(r.share, np.float32)) for r in rows]
     return fit_grades(features, np.array([r.grade for r in rows], np.int64), n_grades)
 
 

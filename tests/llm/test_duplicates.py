@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from shelfscope.llm import exact_dedup, ngram_join, substring_dedup
+from shelfscope.llm import common, components, exact_dedup, ngram_join, substring_dedup
 from shelfscope.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, digest string"
@@ -92,6 +92,19 @@ def test_near_copies_of_repeated_and_missing_ids(spark):
     assert sorted(r.doc_id or 0 for r in ngram_join.keep_one_per_group(df).collect()) == [0, 0, 0, 3, 3, 5, 5, 9]
 
 
+def test_a_round_of_components_reads_its_links_few_times(spark, monkeypatch):
+    reads = []
+
+    def stored(df, name):
+        reads.append(df._jdf.queryExecution().executedPlan().toString().count("FileScan parquet"))
+        return common.stored(df, name)
+
+    monkeypatch.setattr(components, "stored", stored)
+    edges = spark.createDataFrame([(1, 2), (3, 2), (5, 4)], "a long, b long")
+    assert sorted(map(tuple, connected_components(edges).collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
+    assert 0 < max(reads) <= 4
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100), (60, 50), (50, 60)]
     random.Random(1).shuffle(edges)
